@@ -1,0 +1,44 @@
+"""A table that takes a stream's changed rows without being rewritten for every batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotflow.sinks.tables import StoredTable
+
+
+class UpsertTable:
+    """Each batch adds its changed rows, and a reader sees the newest row of each key.
+
+    After `compact_after` batches the parts are folded into one, which keeps reading cheap.
+    """
+
+    def __init__(self, table: StoredTable, keys: Sequence[str], compact_after: int = 24):
+        self._table = table
+        self._keys = list(keys)
+        self._compact_after = compact_after
+
+    @property
+    def last_batch(self) -> int:
+        """The id of the latest batch applied; -1 before the first."""
+        return self._table.progress.get("batch_id", -1)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Apply rows that are unique by key. Applying a batch again changes nothing."""
+        if len(self._table.parts) >= self._compact_after:
+            self._table.replace(self._newest())
+        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._table.put(f"batch-{batch_id}", stamped, batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest().drop("batch_id")
+
+    def _newest(self) -> DataFrame:
+        rows = self._table.read()
+        if len(self._table.parts) == 1:
+            return rows
+        values = [name for name in rows.columns if name not in self._keys]
+        newest = [F.max_by(name, "batch_id").alias(name) for name in values]
+        return rows.groupBy(*self._keys).agg(*newest).select(*rows.columns)
