@@ -2,7 +2,16 @@
 
 CENTRAL = "'4500 - Central Depot'"
 
-SALES = "SELECT * REPLACE (if(isnan(quantity), NULL, quantity) AS quantity) FROM sales_journal"
+
+def number(column: str) -> str:
+    """A double column with NaN as null.
+
+    The test is on the text, since DuckDB drops `isnan` when Parquet statistics show no NaN.
+    """
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
+SALES = f"SELECT * REPLACE ({number('quantity')} AS quantity) FROM sales_journal"
 
 BRANCH_SALES = f"SELECT * FROM ({SALES}) JOIN branch_warehouses USING (warehouse)"
 
@@ -10,10 +19,10 @@ BRANCHES = "SELECT DISTINCT branch FROM branch_warehouses"
 
 BLOCKED = "SELECT DISTINCT code FROM blocked_codes WHERE code IS NOT NULL"
 
-LABELLED_REPORT = """
+LABELLED_REPORT = f"""
 SELECT * REPLACE (
     last_value(warehouse IGNORE NULLS) OVER (ORDER BY row_no) AS warehouse,
-    if(isnan(quantity), NULL, quantity) AS quantity)
+    {number("quantity")} AS quantity)
 FROM closing_stock
 """
 
@@ -29,9 +38,9 @@ FROM inventory_history
 WHERE snapshot_year BETWEEN 1 AND 9999 AND snapshot_month BETWEEN 1 AND 12
 """
 
-RATING_ROWS = """
-SELECT code, abc, xyz, if(isnan(dsi), NULL, dsi) AS dsi, if(isnan(doh), NULL, doh) AS doh,
-       if(isnan(margin), NULL, margin) AS margin
+RATING_ROWS = f"""
+SELECT code, abc, xyz, {number("dsi")} AS dsi, {number("doh")} AS doh,
+       {number("margin")} AS margin
 FROM evaluation WHERE code IS NOT NULL
 """
 
@@ -39,22 +48,22 @@ RATINGS = f"""
 SELECT * FROM (SELECT DISTINCT * FROM ({RATING_ROWS})) QUALIFY count(*) OVER (PARTITION BY code) = 1
 """
 
-BOX_ROWS = """
-SELECT code, if(isnan(box_quant), NULL, box_quant) AS box_quant FROM box_sizes WHERE code IS NOT NULL
+BOX_ROWS = f"""
+SELECT code, {number("box_quant")} AS box_quant FROM box_sizes WHERE code IS NOT NULL
 """
 
 BOXES = f"""
 SELECT * FROM (SELECT DISTINCT * FROM ({BOX_ROWS})) QUALIFY count(*) OVER (PARTITION BY code) = 1
 """
 
-PENDING_ROWS = """
-SELECT sku, code, system_balance, balance, if(isnan(in_transit), NULL, in_transit) AS in_transit,
-       if(isnan(reserved), NULL, reserved) AS reserved
-FROM reserves WHERE system_balance > balance AND NOT isnan(system_balance)
+PENDING_ROWS = f"""
+SELECT sku, code, system_balance, balance, {number("in_transit")} AS in_transit,
+       {number("reserved")} AS reserved
+FROM reserves WHERE {number("system_balance")} > {number("balance")}
 """
 
-ENTRIES = """
+ENTRIES = f"""
 SELECT DISTINCT request_id, entered_at, branch, code,
-       if(isnan(requested_qty), NULL, requested_qty) AS requested_qty
+       {number("requested_qty")} AS requested_qty
 FROM requests
 """

@@ -9,6 +9,7 @@ from depotflow.queries.inputs_sql import (
     PENDING_ROWS,
     RATING_ROWS,
     SALES,
+    number,
 )
 
 _OUTSIDE = f"warehouse <> {CENTRAL} AND warehouse NOT IN (SELECT warehouse FROM branch_warehouses)"
@@ -39,10 +40,10 @@ SELECT warehouse, outcome, count(*) AS stock_rows, coalesce(sum(quantity), 0) AS
 FROM judged GROUP BY ALL
 """
 
-REPORT_SUBTOTAL_CHECK = """
+REPORT_SUBTOTAL_CHECK = f"""
 WITH report AS (
     SELECT row_no, warehouse, code, count(warehouse) OVER (ORDER BY row_no) AS block,
-           coalesce(if(isnan(quantity), NULL, quantity), 0) AS quantity,
+           coalesce({number("quantity")}, 0) AS quantity,
            coalesce(cogs, 0)::DECIMAL(18, 2) AS cogs
     FROM closing_stock)
 SELECT h.row_no, h.warehouse, h.quantity AS stated_qty, h.cogs AS stated_cogs,
