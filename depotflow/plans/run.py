@@ -67,7 +67,11 @@ def run_replenishment(
 
 
 def resume_forms(
-    flow: Replenishment, store: Store, branches_per_step: int = 50, max_steps: int | None = None
+    flow: Replenishment,
+    store: Store,
+    branches_per_step: int = 50,
+    max_steps: int | None = None,
+    labels: Mapping[str, str] | None = None,
 ) -> BranchForms:
     """Write the forms that `store` still lacks, a group of branches at a time.
 
@@ -75,7 +79,7 @@ def resume_forms(
     figures even if the inputs have moved on. `max_steps` ends an attempt early, for instance to
     fit a maintenance window.
     """
-    forms = BranchForms(flow.spark, store.path("forms"))
+    forms = BranchForms(flow.spark, store.path("forms"), labels)
     pending = [branch for branch in flow.chain.branch_names if branch not in forms.finished]
     attempt = max(forms.finished.values(), default=0) + 1
     lines = store.table("form_lines")

@@ -12,6 +12,7 @@ from depotflow.operators.branches import branch_labels
 from depotflow.operators.form import FORM_COLUMNS
 from depotflow.operators.sequences import number_as_read
 from depotflow.operators.stock import PRODUCT
+from depotflow.sinks.labels import display_labels
 from depotflow.sinks.tables import Manifest
 from depotflow.sources.chain import Chain
 
@@ -42,11 +43,6 @@ def volume_of(line_no: Column, lines_per_volume: int) -> Column:
     return F.floor((line_no - 1) / lines_per_volume) + 1
 
 
-def display_labels(columns: Sequence[str], labels: Mapping[str, str] | None) -> list[str]:
-    """The heading of each column: its entry in `labels`, or else its name."""
-    return [(labels or {}).get(name, name) for name in columns]
-
-
 class BranchForms:
     """A folder of forms, laid out as `<version>/file_label=…/branch=…/volume=…/*.csv`.
 

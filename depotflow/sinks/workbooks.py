@@ -25,7 +25,8 @@ from depotflow.operators.joins import lookup
 from depotflow.operators.orders import order_totals, without_orders
 from depotflow.rules import PRIORITIES, Rules
 from depotflow.session import materialize
-from depotflow.sinks.forms import PRINTED_COLUMNS, TEXT_COLUMNS, display_labels, volume_of
+from depotflow.sinks.forms import PRINTED_COLUMNS, TEXT_COLUMNS, volume_of
+from depotflow.sinks.labels import display_labels
 from depotflow.sinks.tables import Manifest
 from depotflow.sinks.xlsx import Style, workbook_bytes
 from depotflow.sources.chain import Chain

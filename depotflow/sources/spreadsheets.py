@@ -73,7 +73,7 @@ def _filled_cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple
     column = -1
     for cell in row:
         column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v") or None
         if kind == "inlineStr":
             value = "".join(map(_text, cell.findall(f"{namespace}is")))
         elif value and kind == "s":
@@ -81,7 +81,7 @@ def _filled_cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple
         elif value and kind == "n":
             # Fifteen digits without an exponent is the number as a spreadsheet shows it.
             value = format(Decimal(f"{float(value):.15g}"), "f")
-        if value:
+        if value is not None:
             yield column, value
 
 

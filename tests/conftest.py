@@ -1,12 +1,12 @@
 """Fixtures shared by all tests. Sample tables are found through TEST_DATA_DIR."""
 
 import os
-from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from depotflow import build_session
+from depotflow import Store, build_session
 from tests import messy_chain, small_chain
 from tests.tables import write_tables
 
@@ -27,21 +27,23 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark: SparkSession) -> SparkSession:
+    """A second session, in which small tables are split and shuffled the way large ones are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
 @pytest.fixture
-def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session set up so that small tables are split and shuffled the way large ones are."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.maxPartitionBytes": "4096",
-        "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in settings:
-        spark.conf.unset(key)
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    """An empty output folder."""
+    return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow import Replenishment, Rules, Tables
-from depotflow.sources.tables import MONEY, SCHEMAS
+from depotflow.sources.tables import MONEY, SCHEMAS, schema_of
 
 Rows = dict[str, list[tuple]]
 
@@ -35,7 +35,7 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """The rows as a DataFrame in the schema of the input table `name`."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), schema_of(name))
 
 
 def flow_over(spark: SparkSession, tables: Rows, rules: Rules | None = None) -> Replenishment:

@@ -1,25 +1,46 @@
-"""Every query with an exact result gives the same rows and types as its DuckDB statement."""
+"""Every query with an exact result gives the same rows and types as its DuckDB statement.
+
+A query on small tables mostly waits, so the selected cases are run ahead in a few threads.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from depotflow.queries.catalog import QUERIES
 from tests.compare import STATEMENTS, assert_matches_sql
 
+CASES = [(tables, name) for tables in ("sample", "messy", "empty") for name in STATEMENTS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cluster_like, sample_dir, messy_dir, empty_dir):
+    settings = {
+        "sample": (spark, sample_dir),
+        "messy": (cluster_like, messy_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(tables, name):
+        session, data_dir = settings[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_messy_tables_split_like_large_ones(cluster_like, messy_dir, name):
-    assert_matches_sql(QUERIES[name](cluster_like, messy_dir), STATEMENTS[name], messy_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.count() == (2 if name == "resume_replenishment_run" else 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
+    rows_per_branch = name == "resume_replenishment_run"
+    assert QUERIES[name](spark, empty_dir).count() == 2 * rows_per_branch
