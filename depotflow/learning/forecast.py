@@ -37,7 +37,10 @@ def forecast_demand(monthly: DataFrame) -> DataFrame:
 
 
 def _examples(monthly: DataFrame) -> DataFrame:
-    """One row per series and predicted month, with features drawn from earlier months only."""
+    """One row per series and predicted month, with features drawn from earlier months only.
+
+    A code has at most a row per branch and month, so one shuffle by code serves all steps.
+    """
     age, units = F.col("age"), F.col("quantity")
     is_past = age > 0
     logged = _log_units(units)
@@ -50,6 +53,7 @@ def _examples(monthly: DataFrame) -> DataFrame:
     product = Window.partitionBy("months_back", "code")
     return (
         with_month_numbers(monthly)
+        .repartition("code")
         .withColumn("months_back", F.explode(F.lit(list(range(TRAINING_MONTHS + 1)))))
         .withColumn("age", F.col("last_month") - F.col("months_back") - F.col("month"))
         .groupBy("months_back", "branch", "code")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.operators.joins import lookup
+from depotflow.operators.sequences import number_rows
 from depotflow.session import materialize
 
 _LINKS = "code string, parent string"
@@ -33,6 +34,34 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
     return lookup(members.select("code", "group_code"), sizes, ["group_code"], "inner")
 
 
+def barcode_handovers(sales: DataFrame) -> DataFrame:
+    """Each time a barcode began to sell under another code, with the code that had it before.
+
+    `overlaps` says that the earlier code went on selling, so the barcode is shared, not passed on.
+    """
+    day = F.col("sold_at").cast("date")
+    tenures = (
+        sales.dropna(subset=["sku", "code", "sold_at"])
+        .groupBy("sku", "code")
+        .agg(F.min(day).alias("first_sold_on"), F.max(day).alias("last_sold_on"))
+    )
+    numbered = number_rows(tenures, "turn", ["sku"], ["first_sold_on", "code"])
+    earlier = numbered.select(
+        "sku",
+        (F.col("turn") + 1).alias("turn"),
+        F.col("code").alias("previous_code"),
+        F.col("last_sold_on").alias("previous_last_sold_on"),
+    )
+    return numbered.join(earlier, ["sku", "turn"]).select(
+        "sku",
+        "code",
+        "first_sold_on",
+        "previous_code",
+        "previous_last_sold_on",
+        (F.col("previous_last_sold_on") > F.col("first_sold_on")).alias("overlaps"),
+    )
+
+
 def lowest_linked_code(links: DataFrame) -> DataFrame:
     """Rewire links from a code to a lower `parent` until each code points at its group's lowest."""
     while True:

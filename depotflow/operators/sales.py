@@ -21,6 +21,7 @@ from depotflow.functions.numbers import (
 from depotflow.operators.branches import assign_branch
 from depotflow.operators.joins import lookup
 from depotflow.rules import Rules
+from depotflow.session import materialize
 from depotflow.sources.chain import Chain
 
 # The columns that identify a sale; a row that repeats all of them was sent twice.
@@ -43,7 +44,11 @@ def warehouse_sales(sales: DataFrame, central: str) -> DataFrame:
 
 
 def warehouse_share(totals: DataFrame, rules: Rules) -> DataFrame:
-    """Add each warehouse's rounded share of the cogs in `totals`; null if they add up to 0."""
+    """Add each warehouse's rounded share of the cogs in `totals`; null if they add up to 0.
+
+    The totals are needed twice, so they are materialized to keep it to one pass over the journal.
+    """
+    totals = materialize(totals)
     scale = 10**rules.share_digits
     steps = whole_quotient(cents(F.col("cogs")) * scale, cents(F.col("chain_cogs")))
     return (

@@ -9,7 +9,7 @@ first: their bounds come from a sample and must not move between the two passes.
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.numbers import zero_if_null
@@ -71,9 +71,9 @@ def fill_down(
     """
     if not group_by:
         labelled = rows.where(F.col(column).isNotNull()).select(order_by, column)
-        labels = labelled.orderBy(order_by).limit(MAX_BROADCAST_LABELS + 1).collect()
-        if 0 < len(labels) <= MAX_BROADCAST_LABELS:
-            return _fill_from_labels(rows, column, order_by, labels)
+        labels = labelled.limit(MAX_BROADCAST_LABELS + 1).toArrow()
+        if 0 < labels.num_rows <= MAX_BROADCAST_LABELS:
+            return _fill_from_labels(rows, column, order_by, labels.sort_by(order_by))
     label = F.when(F.col(column).isNotNull(), F.struct(order_by, column))
     latest = F.greatest("_before", "_within")
     return (
@@ -107,19 +107,19 @@ def _fold_in_ranges(
     return lookup(folded, broadcast_if_small(carried), keys).drop("_range")
 
 
-def _fill_from_labels(rows: DataFrame, column: str, order_by: str, labels: list[Row]) -> DataFrame:
+def _fill_from_labels(rows: DataFrame, column: str, order_by: str, labels: pa.Table) -> DataFrame:
     """Join each row to the span of positions that one label covers.
 
     Positions are cut into equal stripes and a span is listed under every stripe it touches, which
     turns the range lookup into a hash join.
     """
-    starts = [label[order_by] for label in labels]
+    starts, texts = labels[order_by].to_pylist(), labels[column].to_pylist()
     ends = [start - 1 for start in starts[1:]] + [_LAST_POSITION]
     stripe_bits = ((starts[-1] - starts[0]) // (4 * len(starts))).bit_length()
     last_stripe = starts[-1] >> stripe_bits
     spans = [
-        {"_stripe": stripe, "filled_from": start, "_end": end, column: label[column]}
-        for label, start, end in zip(labels, starts, ends, strict=True)
+        {"_stripe": stripe, "filled_from": start, "_end": end, column: text}
+        for text, start, end in zip(texts, starts, ends, strict=True)
         for stripe in range(start >> stripe_bits, min(end >> stripe_bits, last_stripe) + 1)
     ]
     position = F.col(order_by)

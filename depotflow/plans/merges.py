@@ -79,22 +79,21 @@ def merge_snapshots(store: Store, snapshots: DataFrame, source: str) -> DataFram
 def merge_monthly_sales(table: StoredTable, journal: DataFrame, chain: Chain) -> DataFrame:
     """Add the journal's loads that are newer than the last one merged to the monthly totals.
 
-    A load must be complete when it is offered. Returns the table with what the latest merge that
-    found new loads did to each row.
+    A load must be complete when it is offered. Returns the table with what this call did to each
+    row.
     """
     loaded_at = F.col("loaded_at")
     if merged_until := table.progress.get("merged_until"):
         journal = journal.where(loaded_at > F.lit(merged_until).cast("timestamp_ntz"))
-    newest_load = journal.agg(F.max(loaded_at).cast("string")).first()[0]
-    if newest_load is not None or not table.exists:
-        added = [
-            F.sum("sale_rows").alias("sale_rows"),
-            F.sum("quantity").alias("quantity"),
-            money_total("cogs").alias("cogs"),
-        ]
-        monthly = sales.monthly_sales(sales.branch_sales(journal, chain))
-        keys = ["branch", "month_start", "code"]
-        _merge_by_month(table, monthly, keys, added, merged_until=newest_load)
+    merged_until = journal.agg(F.max(loaded_at).cast("string")).first()[0] or merged_until
+    added = [
+        F.sum("sale_rows").alias("sale_rows"),
+        F.sum("quantity").alias("quantity"),
+        money_total("cogs").alias("cogs"),
+    ]
+    monthly = sales.monthly_sales(sales.branch_sales(journal, chain))
+    keys = ["branch", "month_start", "code"]
+    _merge_by_month(table, monthly, keys, added, merged_until=merged_until)
     return _with_change_kind(table, "updated")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators import central, cover, form, history, lookups, orders, sales, stock
-from depotflow.operators.joins import lookup
 from depotflow.rules import Rules
 from depotflow.sources.chain import Chain
 from depotflow.sources.tables import Tables
@@ -188,11 +187,15 @@ class Replenishment:
         positions = self.orderable.drop("on_hand_cogs")
         return cover.stock_cover(sales.attach_demand(positions, self.demand), self.rules)
 
+    @cached_property
+    def goods(self) -> DataFrame:
+        """Each code's central_qty and box_quant, as far as they are known."""
+        return self.supply.join(self.box_sizes, "code", "full")
+
     @cached_property
     def shortfalls(self) -> DataFrame:
-        """The cover rows that are short, with the code's central_qty and box_quant, if known."""
-        goods = self.supply.join(self.box_sizes, "code", "full")
-        return lookup(self.cover.where(F.col("shortfall_qty") > 0), goods, ["code"])
+        """The cover rows that are short, with their `goods`."""
+        return self.cover.where(F.col("shortfall_qty") > 0).join(self.goods, "code", "left")
 
     def _offer(self, positions: DataFrame) -> DataFrame:
         return form.offer(positions, self.master, self.supply, self.branch_shares, self.rules)

@@ -58,8 +58,7 @@ def run_replenishment(
             partial(forms.publish, flow.form, flow.chain),
         )
         if workbooks:
-            folder = write_workbooks(flow.form, flow.chain, flow.rules, store.path("workbooks"), labels)
-            log.info("workbooks are complete in %s", folder)
+            write_workbooks(flow.form, flow.chain, flow.rules, store.path("workbooks"), labels)
     except Exception:
         log.exception("replenishment run on %s failed", input_folder)
         raise

@@ -12,7 +12,7 @@ from depotflow.plans.run import resume_forms, run_replenishment
 from depotflow.session import scratch_folder
 from depotflow.sinks.forms import BranchForms
 from depotflow.sinks.tables import Store
-from depotflow.sinks.workbooks import read_workbooks, write_workbooks
+from depotflow.sinks.workbooks import write_workbooks
 from depotflow.sources.files import unpack_archive
 from depotflow.sources.tables import Tables
 
@@ -67,10 +67,9 @@ def write_branch_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_branch_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each branch's form as a spreadsheet and return the lines as read back."""
+    """Publish each branch's form as a spreadsheet and list the workbooks that were written."""
     flow = Replenishment.open(spark, data_dir)
-    folder = write_workbooks(flow.form, flow.chain, flow.rules, scratch_folder(spark, "workbooks"))
-    return read_workbooks(spark, folder).drop("requested_qty")
+    return write_workbooks(flow.form, flow.chain, flow.rules, scratch_folder(spark, "workbooks"))
 
 
 def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:

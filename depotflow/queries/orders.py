@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators import allocation, capacity, order_plan, order_reports, orders
+from depotflow.operators import allocation, capacity, order_plan, order_reports, orders, purchasing
 from depotflow.operators.branches import capacity_band
 from depotflow.operators.central import attach_allocation
+from depotflow.operators.lookups import attach_evaluation, with_priority
 from depotflow.operators.sales import attach_demand
 from depotflow.plans.replenishment import Replenishment
 
@@ -98,3 +99,16 @@ def target_mix_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = Replenishment.open(spark, data_dir)
     cells = attach_demand(flow.cells, flow.demand)
     return order_plan.target_mix_order_plan(cells, capacity_band(flow.chain, flow.rules), flow.rules)
+
+
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety stock and reorder level per branch and code, and whether an order is due."""
+    flow = Replenishment.open(spark, data_dir)
+    positions = with_priority(attach_evaluation(flow.orderable, flow.evaluation), flow.rules)
+    return purchasing.reorder_points(flow.sold, positions)
+
+
+def central_purchase_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What central must buy in so that every branch can hold two months of demand."""
+    flow = Replenishment.open(spark, data_dir)
+    return purchasing.purchase_needs(flow.cover, flow.goods)

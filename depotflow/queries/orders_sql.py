@@ -1,8 +1,8 @@
 """The results of the order queries, stated in DuckDB SQL."""
 
-from depotflow.queries.forms_sql import CENTRAL_ALLOCATION, REPLENISHMENT_FORM
+from depotflow.queries.forms_sql import CENTRAL_ALLOCATION, PRODUCT_PRIORITY, REPLENISHMENT_FORM
 from depotflow.queries.inputs_sql import BLOCKED, BOXES, BRANCHES, CENTRAL, CLEAN_STOCK, ENTRIES
-from depotflow.queries.sales_sql import BRANCH_SHARES
+from depotflow.queries.sales_sql import BRANCH_DAILY_SALES, BRANCH_SHARES
 from depotflow.queries.stock_sql import CENTRAL_SUPPLY, INVENTORY_PEAKS, STOCK_COVER
 
 STANDING_ENTRIES = f"""
@@ -197,3 +197,32 @@ walk AS (
     FROM walk w JOIN costed c ON c.branch = w.branch AND c.step = w.step + 1)
 SELECT costed.* EXCLUDE (step), is_taken, room_left FROM costed JOIN walk USING (branch, step)
 """
+
+REORDER_POINTS = f"""
+WITH days AS (SELECT *, (max(sold_on) OVER () - sold_on) // 7 AS week FROM ({BRANCH_DAILY_SALES})),
+weeks AS (
+    SELECT branch, code, on_hand_qty, week, coalesce(sum(quantity), 0) AS units
+    FROM (SELECT *, unnest(range(26)) AS week FROM ({STOCK_COVER}))
+    LEFT JOIN days USING (branch, code, week) GROUP BY ALL),
+series AS (
+    SELECT branch, code, coalesce(p.priority, 'C') AS priority, on_hand_qty,
+           avg(units) AS weekly_qty, stddev_pop(units) AS spread
+    FROM weeks LEFT JOIN ({PRODUCT_PRIORITY}) p USING (code) GROUP BY ALL)
+SELECT * EXCLUDE (spread),
+       CASE priority WHEN 'A' THEN 2.053748910632 WHEN 'B' THEN 1.644853626951
+                     WHEN 'C' THEN 1.281551565545 ELSE 0.841621233573 END * spread * sqrt(2)
+           AS safety_qty,
+       2 * weekly_qty + safety_qty AS reorder_point, on_hand_qty <= reorder_point AS is_due
+FROM series WHERE weekly_qty > 0
+"""
+
+CENTRAL_PURCHASE_NEEDS = f"""
+WITH needs AS (
+    SELECT code, count(*) AS branches, sum(2 * avg_monthly_qty - on_hand_qty) AS needed_qty
+    FROM ({STOCK_COVER}) WHERE months_of_cover < 2 GROUP BY code)
+SELECT needs.*, greatest(central_qty, 0) AS supply_qty, box_quant,
+       CASE WHEN box_quant > 0 THEN ceil((needed_qty - supply_qty) / box_quant) * box_quant
+            ELSE needed_qty - supply_qty END AS purchase_qty
+FROM needs LEFT JOIN ({CENTRAL_SUPPLY}) USING (code) LEFT JOIN ({BOXES}) USING (code)
+WHERE needed_qty > supply_qty
+"""

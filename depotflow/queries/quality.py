@@ -51,3 +51,8 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sold, stocked = (tables[name].select("code", "sku") for name in ("sales_journal", "closing_stock"))
     return identity.identity_groups(sold.unionByName(stocked))
+
+
+def barcode_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each barcode began to sell under another code, and whether the old one still used it."""
+    return identity.barcode_handovers(Tables(spark, data_dir)["sales_journal"])

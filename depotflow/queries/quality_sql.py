@@ -110,3 +110,13 @@ sizes AS (
     FROM members JOIN seen USING (code) GROUP BY group_code)
 SELECT code, group_code, group_codes, group_skus FROM members JOIN sizes USING (group_code)
 """
+
+BARCODE_HANDOVERS = """
+SELECT sku, code, first_sold_on, lag(code) OVER w AS previous_code,
+       lag(last_sold_on) OVER w AS previous_last_sold_on,
+       previous_last_sold_on > first_sold_on AS "overlaps"
+FROM (SELECT sku, code, min(sold_at)::DATE AS first_sold_on, max(sold_at)::DATE AS last_sold_on
+      FROM sales_journal WHERE sku IS NOT NULL AND code IS NOT NULL AND sold_at IS NOT NULL
+      GROUP BY ALL)
+WINDOW w AS (PARTITION BY sku ORDER BY first_sold_on, code) QUALIFY previous_code IS NOT NULL
+"""

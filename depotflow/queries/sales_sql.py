@@ -147,3 +147,22 @@ means AS (
 SELECT *, CASE WHEN avg(avg_qty) OVER c > 0 THEN avg_qty / avg(avg_qty) OVER c END AS season_index
 FROM means WINDOW c AS (PARTITION BY category)
 """
+
+SEASONAL_DEMAND = f"""
+WITH monthly AS (
+    SELECT *, (max(month_start) OVER () + INTERVAL 1 MONTH)::DATE AS coming
+    FROM ({BRANCH_MONTHLY_SALES})),
+seasons AS (
+    SELECT code, month_of_year, season_index
+    FROM (SELECT code, arg_min(category, row_no) AS category FROM ({CLEAN_STOCK}) GROUP BY code)
+    JOIN ({CATEGORY_SEASONALITY}) USING (category) WHERE season_index > 0)
+SELECT branch, m.code, coming AS month_start,
+       round_even(sum(quantity) / count(*), 0) + 0.0 AS avg_monthly_qty,
+       coalesce(max(ahead.season_index), 1) AS season_index,
+       sum(quantity) / sum(coalesce(past.season_index, 1)) * coalesce(max(ahead.season_index), 1)
+           AS seasonal_qty
+FROM monthly m
+LEFT JOIN seasons past ON past.code = m.code AND past.month_of_year = month(m.month_start)
+LEFT JOIN seasons ahead ON ahead.code = m.code AND ahead.month_of_year = month(coming)
+GROUP BY branch, m.code, coming
+"""

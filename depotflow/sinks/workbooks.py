@@ -5,10 +5,10 @@ Spark renders the rows, and each task zips and saves whole workbooks. A form lon
 with the orders typed into that volume.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping
-from functools import partial
 from string import ascii_uppercase
 from typing import Any
 from xml.sax.saxutils import escape, quoteattr
@@ -33,6 +33,8 @@ from depotflow.sources.chain import Chain
 from depotflow.sources.files import path_below
 from depotflow.sources.spreadsheets import SUFFIX, sheet_rows, workbook_files
 
+log = logging.getLogger(__name__)
+
 LINES_PER_WORKBOOK = 100_000
 BRANCH_ROW = 2
 HEADING_ROW = 10
@@ -52,6 +54,7 @@ CAPTIONS = {
 
 _COLUMNS = (*PRINTED_COLUMNS, "updated_qty")
 _LETTER = dict(zip(_COLUMNS, ascii_uppercase))
+_RECEIPT = "branch string, volume bigint, file_name string, line_count bigint, size_bytes bigint"
 _UNSAFE_IN_FILE_NAME = re.compile(r'[\x00-\x1f"%*/:<>?\\|]|^[._]')
 
 
@@ -62,8 +65,8 @@ def write_workbooks(
     path: str,
     labels: Mapping[str, str] | None = None,
     lines_per_volume: int = LINES_PER_WORKBOOK,
-) -> str:
-    """Write all branches' workbooks to a new folder under `path`, and return that folder."""
+) -> DataFrame:
+    """Publish all branches' workbooks under `path`; return each one's name, lines and size."""
     spark = form.sparkSession
     manifest = Manifest(spark, path)
     version = manifest.new_folder()
@@ -74,13 +77,13 @@ def write_workbooks(
         .join(capacity_band(chain, rules), "branch")
         .join(branch_labels(chain), "branch")
     )
-    save = partial(
-        _save_volume,
-        uri=re.sub("^s3a:", "s3:", folders.qualified_uri(spark, folder)),
-        headers={row["branch"]: row.asDict() for row in headers.collect()},
-        texts=CAPTIONS | dict(labels or {}),
-        rules=rules,
-    )
+    by_branch = {row["branch"]: row.asDict() for row in headers.collect()}
+    uri = re.sub("^s3a:", "s3:", folders.qualified_uri(spark, folder))
+    texts = CAPTIONS | dict(labels or {})
+
+    def save(lines: pa.Table) -> pa.Table:
+        return _save_volume(lines, uri, by_branch, texts, rules)
+
     row_no = (F.col("line_no") - 1) % lines_per_volume + HEADING_ROW + 1
     rows = form.withColumn("row_no", row_no).select(
         "branch",
@@ -88,9 +91,15 @@ def write_workbooks(
         "line_no",
         _line_xml().alias("xml"),
     )
-    saved = rows.groupBy("branch", "volume").applyInArrow(lambda lines: save(lines), "name string")
-    manifest.commit(parts={"all": version}, workbooks=saved.count())
-    return folder
+    receipts = materialize(rows.groupBy("branch", "volume").applyInArrow(save, _RECEIPT))
+    manifest.commit(parts={"all": version})
+    log.info("workbooks are complete in %s", folder)
+    return receipts
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the workbooks that were last published under `path`."""
+    return f"{path}/{Manifest(spark, path).state['parts']['all']}"
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,12 +157,14 @@ def _save_volume(
     header = {**headers[first["branch"]], "first_line": first["line_no"]}
     stem = f"{header['file_label']} - {header['branch']} - {first['volume']}"
     name = _UNSAFE_IN_FILE_NAME.sub(lambda found: f"%{ord(found[0]):02X}", stem) + SUFFIX
+    content = workbook_bytes(_sheet(lines["xml"].to_pylist(), header, texts, rules))
     system, folder = FileSystem.from_uri(uri)
     draft = f"{folder}/_{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
-        stream.write(workbook_bytes(_sheet(lines["xml"].to_pylist(), header, texts, rules)))
+        stream.write(content)
     system.move(draft, f"{folder}/{name}")
-    return pa.table({"name": [name]})
+    receipt = {"branch": first["branch"], "volume": first["volume"], "file_name": name}
+    return pa.Table.from_pylist([receipt | {"line_count": len(lines), "size_bytes": len(content)}])
 
 
 def _sheet(rows: list[str], header: Mapping[str, Any], texts: Mapping[str, str], rules: Rules) -> str:

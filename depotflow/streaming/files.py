@@ -16,16 +16,17 @@ from depotflow.streaming.running import checkpointed
 
 def sales_files_job(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Load a `line_stream` into tables `sales` and `sales_receipts` and quarantine `lines`."""
+    sales, quarantine = store.table("sales"), store.quarantine("lines")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery(number_lines(batch))
-        accepted, rejected, part = delivery.accepted("sales"), delivery.rejected, f"batch-{batch_id}"
+        delivery, part = Delivery(number_lines(batch)), f"batch-{batch_id}"
         side_by_side(
             store.spark,
-            partial(store.table("sales").put, part, accepted),
-            partial(store.quarantine("lines").put, part, rejected),
+            partial(sales.put, part, delivery.accepted("sales")),
+            partial(quarantine.put, part, delivery.rejected),
         )
-        store.table("sales_receipts").put(part, receipts(accepted, rejected))
+        written = receipts(sales.read([part]), quarantine.read([part]))
+        store.table("sales_receipts").put(part, written)
 
     sales_lines = lines.where(folder_of_file() == "sales")
     return checkpointed(sales_lines, "append", store, "sales_files").foreachBatch(load)

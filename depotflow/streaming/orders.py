@@ -27,12 +27,18 @@ _PUBLISHED_TOTALS = (
 
 
 def verdicts_job(entries: DataFrame, store: Store, cells: DataFrame) -> DataStreamWriter:
-    """Append one verdict per request_id to table `verdicts`."""
+    """Append each entry once to table `entries`, and its verdict to table `verdicts`.
+
+    The entries are judged as read back. Inside a stateful stream Spark turns adaptive execution
+    off, and a cell that is typed over again and again would fall to one task.
+    """
     cells = _fixed_cells(store, cells)
-    verdicts = store.table("verdicts")
+    logged, verdicts = store.table("entries"), store.table("verdicts")
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        verdicts.put(f"batch-{batch_id}", orders.judge_entries(batch, cells))
+    def answer(new_entries: DataFrame, batch_id: int) -> None:
+        part = f"batch-{batch_id}"
+        logged.put(part, new_entries)
+        verdicts.put(part, orders.judge_entries(logged.read([part]), cells))
 
     return checkpointed(first_sightings(entries), "update", store, "verdicts").foreachBatch(answer)
 

@@ -8,8 +8,14 @@ from depotflow.sinks.tables import Store
 from depotflow.sources.files import locate_lines
 from depotflow.sources.tables import schema_of, without_nan
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept off the heap and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -37,12 +43,12 @@ def drain(spark: SparkSession, job: DataStreamWriter) -> None:
 
     State is kept in RocksDB, off the heap, unless the session has chosen a state store.
     """
-    unchosen = spark.conf.get(_STATE_STORE, None) is None
-    if unchosen:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unchosen = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
+        for key in unchosen:
+            spark.conf.set(key, _STATE_SETTINGS[key])
         query = job.trigger(availableNow=True).start()
     finally:
-        if unchosen:
-            spark.conf.unset(_STATE_STORE)
+        for key in unchosen:
+            spark.conf.unset(key)
     query.awaitTermination()

@@ -57,7 +57,7 @@ def warehouse_shares_job(journal: DataFrame, store: Store, rules: Rules) -> Data
     table = store.table("warehouse_shares")
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        table.replace(sales.warehouse_share(materialize(totals), rules), batch_id=batch_id)
+        table.replace(sales.warehouse_share(totals, rules), batch_id=batch_id)
 
     totals = sales.warehouse_sales(journal, rules.central)
     return checkpointed(totals, "complete", store, "warehouse_shares").foreachBatch(publish)

@@ -84,8 +84,12 @@ def test_a_load_is_merged_once_without_the_earlier_sales(spark, flow, store, com
     with stopped_at_commit(1, committed):
         merges.merge_monthly_sales(store.table("monthly"), load, flow.chain)
     merged = merges.merge_monthly_sales(store.table("monthly"), load, flow.chain)
-    expected = [("north", date(2024, 1, 1), "P1", 3, 55, 275, "updated")]
-    assert rows_of(merged.where("change_kind != 'kept'")) == expected
+    assert rows_of(merged) == [
+        ("north", date(2024, 1, 1), "P1", 3, 55, 275, "kept" if committed else "updated"),
+        ("north", date(2024, 1, 1), "P2", 1, 5, 300, "kept"),
+        ("north", date(2024, 3, 1), "P1", 1, 43, 150, "kept"),
+        ("south", date(2024, 2, 1), "P1", 1, 8, 250, "kept"),
+    ]
 
 
 @pytest.mark.parametrize("stop", [1, 2, 3])
