@@ -36,7 +36,7 @@ def predict_abc_class(stock: DataFrame, sales: DataFrame, evaluation: DataFrame)
         stock_totals(stock, "code")
         .join(sold, "code", "left")
         .join(known, "code", "left")
-        .select("code", "known_abc", *[_logged(value).alias(name) for name, value in amounts.items()])
+        .withColumns({name: _logged(amount) for name, amount in amounts.items()})
     )
     examples = VectorAssembler(inputCols=list(amounts), outputCol="features").transform(codes)
     model = LogisticRegression(regParam=1e-3, maxIter=25)
@@ -67,12 +67,13 @@ def predict_category(report: DataFrame, chain: Chain) -> DataFrame:
 def _classify(
     examples: DataFrame, known: str, predicted: str, model: Classifier, default: str | None
 ) -> DataFrame:
-    """Hold some codes out, learn `known` from the `features` of the rest, and predict it for all."""
+    """Hold some codes out, learn `known` from the others' `features`, and predict it for all."""
     marked = mark_held_out(examples, known, ["code"])
     training = training_rows(marked, known)
     classes = sorted(row[known] for row in training.select(known).distinct().collect())
     if len(classes) < 2:
-        return marked.withColumn(predicted, F.lit(classes[0] if classes else default).cast("string"))
+        only = classes[0] if classes else default
+        return marked.withColumn(predicted, F.lit(only).cast("string"))
     names = F.lit(classes)
     fitted = model.fit(training.withColumn("label", F.array_position(names, F.col(known)) - 1))
     return fitted.transform(marked).withColumn(predicted, names[F.col("prediction").cast("int")])

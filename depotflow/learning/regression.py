@@ -12,13 +12,11 @@ _MIN_ROWS_PER_FEATURE = 10
 _WEIGHT_DIGITS = 6
 
 
-def fit_linear(
-    examples: DataFrame, features: Sequence[str], label: str, fallback: Column
-) -> Column:
-    """Learn `label` from the feature columns in one pass; give `fallback` if examples are too few."""
-    if examples.count() < _MIN_ROWS_PER_FEATURE * len(features):
+def fit_linear(rows: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
+    """Learn `label` from the feature columns; give `fallback` if there are too few rows."""
+    if rows.count() < _MIN_ROWS_PER_FEATURE * len(features):
         return fallback
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     model = LinearRegression(labelCol=label, solver="normal", regParam=1e-3).fit(assembled)
     terms = [
         F.col(name) * round(float(weight), _WEIGHT_DIGITS)

@@ -30,7 +30,7 @@ def seasonal_clusters(sold: DataFrame, clusters: int = 5, min_units: float = 60)
     )
     assigned = _assign_clusters(profiles, clusters)
     centres = assigned.groupBy("cluster_no").agg(
-        F.array(*[F.avg(F.element_at("profile", month)) for month in MONTHS_OF_YEAR]).alias("centre")
+        F.array(*[F.avg(F.element_at("profile", m)) for m in MONTHS_OF_YEAR]).alias("centre")
     )
     gaps = F.zip_with("profile", "centre", lambda own, mean: own - mean)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
@@ -45,9 +45,9 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     if count == 0:
         return profiles.withColumn("cluster_no", F.lit(0))
     # Seeding depends on how the rows lie, so they are laid out by their content alone.
-    points = materialize(
-        profiles.repartition(count // _PROFILES_PER_PARTITION + 1, "code").sortWithinPartitions("code")
-    ).withColumn("features", array_to_vector("profile"))
+    spread = profiles.repartition(count // _PROFILES_PER_PARTITION + 1, "code")
+    laid_out = materialize(spread.sortWithinPartitions("code"))
+    points = laid_out.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
         kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")
         model = kmeans.fit(points)

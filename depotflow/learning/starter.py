@@ -11,6 +11,8 @@ from depotflow.sources.chain import Chain
 
 # An effect is estimated as if it also had this many observations of no effect.
 _SHRINKAGE = 0.5
+# Sums differ in their last bits with the order of tasks; rounding keeps that out of the estimates.
+_DIGITS = 6
 
 
 def estimate_starter_demand(demand: DataFrame, chain: Chain) -> DataFrame:
@@ -40,6 +42,7 @@ def estimate_starter_demand(demand: DataFrame, chain: Chain) -> DataFrame:
         .agg(_effect(F.col("log_qty") - mean - F.col("branch_effect")).alias("code_effect"))
     )
     estimate = F.exp(mean + zero_if_null("branch_effect") + zero_if_null("code_effect"))
+    repeatable = F.greatest(F.round(estimate, _DIGITS), F.lit(10.0**-_DIGITS))
     return (
         known.select("code")
         .distinct()
@@ -48,7 +51,7 @@ def estimate_starter_demand(demand: DataFrame, chain: Chain) -> DataFrame:
         .join(branch_effects, "branch", "left")
         .join(marked, ["branch", "code"], "left")
         .fillna({"held_out": False})
-        .select(*marked.columns, F.greatest(F.round(estimate, 6), F.lit(1e-6)).alias("estimated_qty"))
+        .select(*marked.columns, repeatable.alias("estimated_qty"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Stock held against demand: what is short, what is surplus, what has run out and what lies idle."""
+"""Stock against demand: what is short, what is surplus, what has run out and what lies idle."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +66,9 @@ def sold_out_products(sold: DataFrame, assortment: DataFrame, supply: DataFrame)
     )
 
 
-def dead_stock(stock: DataFrame, sales: DataFrame, chain: Chain, idle_limit: int = 180) -> DataFrame:
+def dead_stock(
+    stock: DataFrame, sales: DataFrame, chain: Chain, idle_limit: int = 180
+) -> DataFrame:
     """Branch stock unsold there for more than `idle_limit` days, as of the journal's last day.
 
     selling_branches tells whether the goods would still sell somewhere else.

@@ -42,10 +42,20 @@ def offer(
     return _apply_terms(attach_allocation(lines, branch_shares, rules))
 
 
+def form_lines(offered: DataFrame, demand: DataFrame, rules: Rules) -> DataFrame:
+    """Complete offered products with demand and a recommendation. A code may have many variants."""
+    averages = demand.select("branch", "code", "avg_monthly_qty")
+    return recommend(lookup(offered, averages, ["branch", "code"]), rules)
+
+
 def recommend(lines: DataFrame, rules: Rules) -> DataFrame:
     """Add recommended_qty to offered lines that carry their demand."""
     recommended = recommend_quantity(
-        F.col("avg_monthly_qty"), F.col("on_hand_qty"), F.col("box_quant"), F.col("allocated"), rules
+        demand=F.col("avg_monthly_qty"),
+        on_hand=F.col("on_hand_qty"),
+        box=F.col("box_quant"),
+        allocated=F.col("allocated"),
+        rules=rules,
     )
     return lines.withColumn("recommended_qty", recommended).select(
         "branch", *FORM_COLUMNS, "allocated", "is_fallback"
@@ -70,7 +80,7 @@ def revise(lines: DataFrame, master: DataFrame, rules: Rules) -> DataFrame:
 
 
 def form_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The old lines that are 'removed', or 'changed' in priority, recommendation or availability."""
+    """Old lines that are 'removed', or 'changed' in priority, recommendation or availability."""
     line = ["branch", *PRODUCT]
 
     def side(form: DataFrame, name: str) -> DataFrame:

@@ -27,7 +27,8 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
     # A barcode is counted with its lowest code, and so once in its group.
     codes = owned.groupBy("code").agg(F.count_if(F.col("parent") == F.col("code")).alias("skus"))
     roots = lowest_linked_code(owned.where(F.col("parent") < F.col("code")))
-    members = codes.join(roots, "code", "left").withColumn("group_code", F.coalesce("parent", "code"))
+    group_code = F.coalesce("parent", "code")
+    members = codes.join(roots, "code", "left").withColumn("group_code", group_code)
     sizes = members.groupBy("group_code").agg(
         F.count("*").alias("group_codes"), F.sum("skus").alias("group_skus")
     )

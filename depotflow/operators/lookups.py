@@ -23,7 +23,7 @@ def agreed(values: Column | str) -> Column:
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key. If its rows differ, `is_conflict` is set and its values are null."""
+    """One row per non-null key. Where rows differ, `is_conflict` is set and the values are null."""
     values = F.struct(*[name for name in rows.columns if name != key])
     settled = rows.where(F.col(key).isNotNull()).groupBy(key).agg(agreed(values).alias("agreed"))
     return settled.select(key, "agreed.*", F.isnull("agreed").alias("is_conflict"))
@@ -35,7 +35,7 @@ def undisputed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_keys(lookups: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """The keys that occur more than once, each called 'repeated' or, if its rows differ, 'conflict'.
+    """The keys that occur more than once: 'repeated' if their rows are equal, else 'conflict'.
 
     `lookups` maps a table's name to its rows and its key column.
     """
@@ -106,13 +106,13 @@ def attach_box_size(rows: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def attach_evaluation(rows: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add the columns of a table with one rating per code; null for an unrated product."""
-    return lookup(rows, ratings, ["code"])
+    """Add one rating per code to rows summed by code, or by branch and code; null if unrated."""
+    return rows.join(ratings, "code", "left")
 
 
 def exclude_blocked(rows: DataFrame, blocked_codes: DataFrame) -> DataFrame:
-    """Drop the rows of blocked products."""
-    return lookup(rows, blocked_set(blocked_codes), ["code"], "left_anti")
+    """Drop blocked products from rows that are summed by code, or by branch and code."""
+    return rows.join(blocked_set(blocked_codes), "code", "left_anti").select(*rows.columns)
 
 
 def with_priority(rated: DataFrame, rules: Rules) -> DataFrame:

@@ -64,7 +64,8 @@ def _slots(cells: DataFrame, band: DataFrame, rules: Rules) -> DataFrame:
     targets = F.map_from_arrays(F.lit(list(PRIORITIES)), F.lit(list(map(float, rules.target_mix))))
     units, value = F.sum("on_hand_qty"), F.sum("on_hand_cogs")
     mean_cost = F.coalesce(
-        unit_cost(value.over(branch), units.over(branch)), cells.agg(unit_cost(value, units)).scalar()
+        unit_cost(value.over(branch), units.over(branch)),
+        cells.agg(unit_cost(value, units)).scalar(),
     )
     middle = (F.col("min_value") + F.col("max_value")) / 2
     want = F.coalesce(middle / F.col("mean_cost") - units.over(branch), F.sum("short").over(branch))
@@ -90,7 +91,8 @@ def _spread(slots: DataFrame, cap: Column) -> DataFrame:
     """
 
     def taken(slot: Column, level: Column) -> Column:
-        return F.least(at_least_zero(level * slot["target_share"] - slot["on_hand_qty"]), slot["cap"])
+        gap = level * slot["target_share"] - slot["on_hand_qty"]
+        return F.least(at_least_zero(gap), slot["cap"])
 
     def bends(slot: Column) -> Column:
         ends = (slot["on_hand_qty"], slot["on_hand_qty"] + slot["cap"])
@@ -100,13 +102,14 @@ def _spread(slots: DataFrame, cap: Column) -> DataFrame:
         units = F.aggregate("slots", F.lit(0.0), lambda so_far, slot: so_far + taken(slot, level))
         return F.struct(level.alias("level"), units.alias("units"))
 
+    levels = F.array_compact(F.flatten(F.transform("slots", bends)))
     want, below, above = F.col("branch_want"), F.col("below"), F.col("above")
     slope = (above["level"] - below["level"]) / (above["units"] - below["units"])
     level = below["level"] + zero_if_null((want - below["units"]) * slope)
     return (
         slots.withColumn("slot", F.struct("on_hand_qty", "target_share", cap.alias("cap")))
         .withColumn("slots", F.collect_list("slot").over(Window.partitionBy("branch")))
-        .withColumn("curve", F.transform(F.array_compact(F.flatten(F.transform("slots", bends))), point))
+        .withColumn("curve", F.transform(levels, point))
         .withColumn("below", F.array_max(F.filter("curve", lambda bend: bend["units"] <= want)))
         .withColumn("above", F.array_min(F.filter("curve", lambda bend: bend["units"] > want)))
         .withColumn("want", taken(F.col("slot"), level))

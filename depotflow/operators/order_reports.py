@@ -110,7 +110,12 @@ def request_exceptions(
         .join(blocked_set(blocked_codes).withColumn("is_blocked", F.lit(True)), "code", "left")
         .join(cells, list(CELL), "left")
         .select(
-            *CELL, "request_id", "requested_qty", "available_qty", "box_quant", reason.alias("reason")
+            *CELL,
+            "request_id",
+            "requested_qty",
+            "available_qty",
+            "box_quant",
+            reason.alias("reason"),
         )
         .where(F.col("reason").isNotNull())
         .withColumn("was_accepted", F.col("reason").isin("negative", "broken_box"))

@@ -1,4 +1,4 @@
-"""The managers' orders: which entry stands, whether the form allows it, and what it does to stock."""
+"""The managers' orders: which entry stands, whether the form allows it, and its effect on stock."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,9 +88,9 @@ def order_totals(updated: DataFrame, chain: Chain) -> DataFrame:
     The priorities' units are in on_hand_a to on_hand_d and after_a to after_d.
     """
     by_priority = [
-        total(F.when(F.col("priority") == priority, F.col(units))).alias(f"{name}_{priority.lower()}")
+        total(F.when(F.col("priority") == p, F.col(units))).alias(f"{name}_{p.lower()}")
         for name, units in (("on_hand", "on_hand_qty"), ("after", "updated_qty"))
-        for priority in PRIORITIES
+        for p in PRIORITIES
     ]
     totals = updated.groupBy("branch").agg(
         F.count_if("is_valid").alias("accepted_lines"),

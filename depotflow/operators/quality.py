@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.functions.numbers import money_total, total, unit_cost, zero_if_null
+from depotflow.functions.numbers import is_true, money_total, total, unit_cost, zero_if_null
 from depotflow.operators.central import not_removed
 from depotflow.operators.joins import lookup
 from depotflow.operators.lookups import blocked_set, one_row_per_key
@@ -22,7 +22,7 @@ def stock_outcomes(labelled: DataFrame, blocked_codes: DataFrame, chain: Chain)
         F.when(F.col("code").isNull(), "no_code")
         .when(F.col("warehouse").isNull(), "no_warehouse")
         .when(~in_chain(chain), "other_warehouse")
-        .when(F.col("category").isNull() | ~F.col("category").isin(chain.categories), "other_category")
+        .when(~is_true(F.col("category").isin(chain.categories)), "other_category")
         .when(~is_described(), "incomplete")
         .when(F.col("is_blocked"), "blocked")
         .otherwise("kept")
@@ -95,9 +95,8 @@ def unit_cost_outliers(stock: DataFrame, factor: float = 2.0, min_rows: int = 3)
     Spark's own median gathers a group's values in one task. Here the rows are ranked in ranges
     and the middle ranks are picked out, so one code may hold any part of the report.
     """
-    priced = stock.select(
-        "row_no", "warehouse", "code", unit_cost(F.col("cogs"), F.col("quantity")).alias("unit_cost")
-    ).dropna(subset=["unit_cost"])
+    cost = unit_cost(F.col("cogs"), F.col("quantity")).alias("unit_cost")
+    priced = stock.select("row_no", "warehouse", "code", cost).dropna(subset=["unit_cost"])
     ranked = number_rows(priced, "rank", ["code"], ["unit_cost", "row_no"])
     sizes = ranked.groupBy("code").agg(F.count("*").alias("priced_rows"))
     in_middle = (F.col("rank") * 2 - F.col("priced_rows")).between(0, 2)

@@ -19,7 +19,6 @@ from depotflow.functions.numbers import (
     zero_if_null,
 )
 from depotflow.operators.branches import assign_branch
-from depotflow.operators.joins import lookup
 from depotflow.rules import Rules
 from depotflow.session import materialize
 from depotflow.sources.chain import Chain
@@ -126,8 +125,8 @@ def monthly_averages(totals: DataFrame) -> DataFrame:
 
 
 def attach_demand(rows: DataFrame, demand: DataFrame) -> DataFrame:
-    """Add avg_monthly_qty by branch and code; null for a product the branch never sold."""
-    return lookup(rows, demand.select("branch", "code", "avg_monthly_qty"), ["branch", "code"])
+    """Add avg_monthly_qty to rows unique by branch and code; null if the branch never sold it."""
+    return rows.join(demand.select("branch", "code", "avg_monthly_qty"), ["branch", "code"], "left")
 
 
 def with_month_numbers(dated: DataFrame) -> DataFrame:

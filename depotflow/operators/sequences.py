@@ -67,13 +67,15 @@ def fill_down(
     `order_by` is a whole-number column that is unique within a group. The added column
     `filled_from` holds its value in the row that supplied the text.
 
-    A report has few labels, so normally they are broadcast and the report is not shuffled at all.
+    Neither a report with few labels nor a table with nothing to fill is shuffled.
     """
     if not group_by:
         labelled = rows.where(F.col(column).isNotNull()).select(order_by, column)
         labels = labelled.limit(MAX_BROADCAST_LABELS + 1).toArrow()
         if 0 < labels.num_rows <= MAX_BROADCAST_LABELS:
             return _fill_from_labels(rows, column, order_by, labels.sort_by(order_by))
+    if rows.where(F.isnull(column)).isEmpty():
+        return rows.withColumn("filled_from", F.col(order_by))
     label = F.when(F.col(column).isNotNull(), F.struct(order_by, column))
     latest = F.greatest("_before", "_within")
     return (
@@ -90,7 +92,7 @@ def _fold_in_ranges(
     group_by: Sequence[str],
     order_by: Order,
 ) -> DataFrame:
-    """Add `_within`, the running fold inside the row's range, and `_before`, that of earlier ones."""
+    """Add `_within`, the running fold in the row's range, and `_before`, that of earlier ranges."""
     ranged = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id())
     )

@@ -40,7 +40,7 @@ def products_sold(sold: DataFrame) -> DataFrame:
 
 def sale_size_quantiles(sales: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the quantity and the value of a till line, per warehouse."""
-    used = sales.where(F.col("warehouse").isNotNull() & (F.col("quantity") > 0) & (F.col("cogs") > 0))
+    used = sales.where("warehouse IS NOT NULL AND quantity > 0 AND cogs > 0")
     estimates = used.groupBy("warehouse").agg(
         F.count("*").alias("sale_rows"),
         _quantiles("quantity", percentiles).alias("quantities"),
@@ -67,7 +67,11 @@ def metric_quantiles(
         .agg(F.count("*").alias("products"), _quantiles("value", percentiles).alias("values"))
     )
     return _per_percentile(estimates, percentiles).select(
-        "category", "metric", "percentile_no", "products", F.get("values", "index").alias("estimate")
+        "category",
+        "metric",
+        "percentile_no",
+        "products",
+        F.get("values", "index").alias("estimate"),
     )
 
 

@@ -115,9 +115,12 @@ def stock_matrix(assortment: DataFrame) -> DataFrame:
     """A branch's stock of each product, split into its first, second and other warehouses."""
     position = F.col("list_position")
     places = {"first": position == 0, "second": position == 1, "other": ~position.isin(0, 1)}
-    quantities = [total(F.when(at, F.col("quantity"))).alias(f"{p}_qty") for p, at in places.items()]
-    values = [money_total(F.when(at, F.col("cogs"))).alias(f"{p}_cogs") for p, at in places.items()]
-    return assortment.where(is_described()).groupBy("branch", *PRODUCT).agg(*quantities, *values)
+    cells = [
+        summed(F.when(in_place, F.col(measure))).alias(f"{place}_{suffix}")
+        for summed, measure, suffix in ((total, "quantity", "qty"), (money_total, "cogs", "cogs"))
+        for place, in_place in places.items()
+    ]
+    return assortment.where(is_described()).groupBy("branch", *PRODUCT).agg(*cells)
 
 
 def pivot_stock(stock: DataFrame, warehouses: Sequence[str], measure: str) -> DataFrame:

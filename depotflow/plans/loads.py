@@ -1,4 +1,4 @@
-"""Jobs that load delivered files into tables. Each file is loaded once, however often it is offered."""
+"""Jobs that load delivered files into tables, each file once however often it is offered."""
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,7 @@ def load_folder(store: Store, delivery: Delivery, folder: str) -> DataFrame:
 
 
 def _add_new_files(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """Each table remembers its own files, so a stop between two tables loses and doubles nothing."""
+    """Each table knows its own files, so a stop between two tables loses and doubles nothing."""
     if table.exists:
         rows = lookup(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
     table.append(rows)

@@ -37,7 +37,7 @@ def delivered_master(master: DataFrame, delivery: Delivery) -> DataFrame:
 
 
 def upsert_product_master(table: StoredTable, delivery: Delivery) -> DataFrame:
-    """Apply delivered ratings, box sizes and blocks; return the master with each row's change_kind."""
+    """Apply delivered ratings, box sizes and blocks; return the master with a change_kind."""
     before = table.read()
     after = table.replace(delivered_master(before, delivery))
     values = F.struct(*lookups.MASTER_VALUES)
@@ -65,12 +65,13 @@ def merge_snapshots(store: Store, snapshots: DataFrame, source: str) -> DataFram
     """
     dated = with_month_start(snapshots)
     unkeyed = dated.where(" OR ".join(f"{name} IS NULL" for name in _POSITION))
-    summed = dated.dropna(subset=_POSITION).groupBy(*_POSITION).agg(money_total("cogs").alias("cogs"))
-    table = store.table("snapshots")
+    keyed = dated.dropna(subset=_POSITION)
+    summed = keyed.groupBy(*_POSITION).agg(money_total("cogs").alias("cogs"))
+    table, quarantine = store.table("snapshots"), store.quarantine("snapshots")
     newest = [F.max_by("cogs", "last_merge").alias("cogs")]
     side_by_side(
         store.spark,
-        lambda: store.quarantine("snapshots").put(source, unkeyed.select(*SCHEMAS["inventory_history"])),
+        lambda: quarantine.put(source, unkeyed.select(*SCHEMAS["inventory_history"])),
         lambda: _merge_by_month(table, summed, _POSITION, newest),
     )
     return _with_change_kind(table, "restated")
@@ -135,7 +136,8 @@ def post_pick_list(table: StoredTable, picks: DataFrame, chain: Chain, name: str
     """
     if name in table.progress["posted"]:
         return table.read()
-    doors = chain.warehouses.groupBy("branch").agg(F.min_by("warehouse", "list_position").alias("door"))
+    first_warehouse = F.min_by("warehouse", "list_position")
+    doors = chain.warehouses.groupBy("branch").agg(first_warehouse.alias("door"))
     shipped = F.col("shipped_qty")
     legs = F.array(
         F.struct(F.lit(chain.central).alias("warehouse"), (-shipped).alias("moved_qty")),
@@ -176,7 +178,7 @@ def _merge_by_month(
     if table.exists:
         stamped = materialize(merged)
         months = stamped.select(F.col("month_start").cast("string")).distinct().collect()
-        stamps = [F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")]
+        stamps = F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")
         touched = table.read(row["month_start"] for row in months)
         merged = touched.unionByName(stamped).groupBy(*keys).agg(*combined, *stamps)
     table.put_partitioned(F.col("month_start"), merged, merges=merge_no, **progress)

@@ -51,7 +51,7 @@ def write_central_audit(flow: Replenishment, store: Store) -> DataFrame:
 
 
 def prepare_inputs(flow: Replenishment, store: Store) -> Replenishment:
-    """Check the inputs, replace the prepared tables, and return a dataflow that starts from them."""
+    """Check the inputs, replace the prepared tables, and return a dataflow that reads them."""
     flow.tables.check_schemas(_INPUTS)
     undated = with_month_start(flow.tables["inventory_history"]).where("month_start IS NULL")
     side_by_side(

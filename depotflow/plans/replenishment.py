@@ -139,8 +139,7 @@ class Replenishment:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of all forms, not yet in order."""
-        offered = self._offer(self.positions)
-        return form.recommend(sales.attach_demand(offered, self.demand), self.rules)
+        return form.form_lines(self._offer(self.positions), self.demand, self.rules)
 
     @cached_property
     def form(self) -> DataFrame:
@@ -183,9 +182,13 @@ class Replenishment:
 
     @cached_property
     def cover(self) -> DataFrame:
-        """How long each branch's stock of each code lasts."""
-        positions = self.orderable.drop("on_hand_cogs")
-        return cover.stock_cover(sales.attach_demand(positions, self.demand), self.rules)
+        """How long each branch's stock of each code lasts, without blocked products.
+
+        Demand is attached first, while both sides still lie by branch and code.
+        """
+        positions = sales.attach_demand(self.code_positions.drop("on_hand_cogs"), self.demand)
+        orderable = lookups.exclude_blocked(positions, self.tables["blocked_codes"])
+        return cover.stock_cover(orderable, self.rules)
 
     @cached_property
     def goods(self) -> DataFrame:

@@ -73,7 +73,7 @@ def write_branch_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the archived delivery, run the whole job on its files, and return the written forms."""
+    """Unpack the archived delivery, run the whole job on its files, and read back the forms."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "run")
     unpack_archive(tables["export_lines"], f"{folder}/delivery")
     return form_columns(run_replenishment(f"{folder}/delivery", f"{folder}/output", tables).read())

@@ -1,14 +1,7 @@
 """The results of the form queries, stated in DuckDB SQL."""
 
 from depotflow.queries.delivery_sql import DELIVERED_TABLES
-from depotflow.queries.inputs_sql import (
-    BLOCKED,
-    BOXES,
-    BRANCHES,
-    CLEAN_STOCK,
-    RATING_ROWS,
-    RATINGS,
-)
+from depotflow.queries.inputs_sql import BLOCKED, BOXES, CLEAN_STOCK, RATING_ROWS, RATINGS
 from depotflow.queries.sales_sql import BRANCH_DEMAND, BRANCH_SHARES
 from depotflow.queries.stock_sql import BRANCH_STOCK_POSITIONS, CENTRAL_SUPPLY
 

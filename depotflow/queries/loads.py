@@ -16,7 +16,7 @@ _LOOKUP_FOLDERS = ("evaluation", "boxes", "blocked")
 
 
 def prepare_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check and clean the inputs, write the seven prepared tables, and count their rows and keys."""
+    """Check and clean the inputs, write the seven prepared tables, and count what they hold."""
     flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "prepared")
     return prepare.prepared_counts(prepare.prepare_inputs(flow, store))
 

@@ -98,7 +98,8 @@ def target_mix_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-box orders for all branches that aim at the target mix and each capacity band."""
     flow = Replenishment.open(spark, data_dir)
     cells = attach_demand(flow.cells, flow.demand)
-    return order_plan.target_mix_order_plan(cells, capacity_band(flow.chain, flow.rules), flow.rules)
+    band = capacity_band(flow.chain, flow.rules)
+    return order_plan.target_mix_order_plan(cells, band, flow.rules)
 
 
 def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from depotflow.sources.tables import Tables
 
 
 def validate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and conflicting keys in ratings, box sizes and reserves; bad rows are quarantined."""
+    """Repeated and conflicting keys in ratings, box sizes and reserves, with a quarantine."""
     flow = Replenishment.open(spark, data_dir)
     quarantine_lookups(flow, Store.scratch(spark, "lookups"))
     return lookups.repeated_keys(flow.keyed_lookups)
@@ -49,7 +49,8 @@ def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of product codes that shared barcodes link, in sales or in stock."""
     tables = Tables(spark, data_dir)
-    sold, stocked = (tables[name].select("code", "sku") for name in ("sales_journal", "closing_stock"))
+    sold = tables["sales_journal"].select("code", "sku")
+    stocked = tables["closing_stock"].select("code", "sku")
     return identity.identity_groups(sold.unionByName(stocked))
 
 

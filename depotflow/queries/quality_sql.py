@@ -103,7 +103,8 @@ WITH RECURSIVE seen AS MATERIALIZED (
 reach(code, other) AS (
     SELECT DISTINCT code, code FROM seen
     UNION
-    SELECT r.code, b.code FROM reach r JOIN seen a ON a.code = r.other JOIN seen b ON b.sku = a.sku),
+    SELECT r.code, b.code
+    FROM reach r JOIN seen a ON a.code = r.other JOIN seen b ON b.sku = a.sku),
 members AS (SELECT code, min(other) AS group_code FROM reach GROUP BY code),
 sizes AS (
     SELECT group_code, count(DISTINCT code) AS group_codes, count(DISTINCT sku) AS group_skus

@@ -131,9 +131,13 @@ FROM ranked r LEFT JOIN ranked p
 WHERE r.sales_rank <= 20
 """
 
+_CATEGORIES = f"""
+SELECT code, arg_min(category, row_no) AS category FROM ({CLEAN_STOCK}) GROUP BY code
+"""
+
 CATEGORY_SEASONALITY = f"""
 WITH monthly AS (SELECT *, month(month_start)::INT AS month_of_year FROM ({BRANCH_MONTHLY_SALES})),
-categories AS (SELECT code, arg_min(category, row_no) AS category FROM ({CLEAN_STOCK}) GROUP BY code),
+categories AS ({_CATEGORIES}),
 sold AS (
     SELECT category, month_of_year, sum(quantity) AS units
     FROM monthly JOIN categories USING (code) GROUP BY ALL),
@@ -154,7 +158,7 @@ WITH monthly AS (
     FROM ({BRANCH_MONTHLY_SALES})),
 seasons AS (
     SELECT code, month_of_year, season_index
-    FROM (SELECT code, arg_min(category, row_no) AS category FROM ({CLEAN_STOCK}) GROUP BY code)
+    FROM ({_CATEGORIES})
     JOIN ({CATEGORY_SEASONALITY}) USING (category) WHERE season_index > 0)
 SELECT branch, m.code, coming AS month_start,
        round_even(sum(quantity) / count(*), 0) + 0.0 AS avg_monthly_qty,

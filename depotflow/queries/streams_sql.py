@@ -54,7 +54,8 @@ FROM ({ENTRIES}) LEFT JOIN cells USING (branch, code)
 
 STREAM_ORDER_TOTALS = f"""
 WITH orders AS (
-    SELECT branch, count(*) FILTER (is_valid) AS accepted, count(*) FILTER (NOT is_valid) AS refused,
+    SELECT branch, count(*) FILTER (is_valid) AS accepted,
+           count(*) FILTER (NOT is_valid) AS refused,
            sum(accepted_qty) AS units
     FROM ({REVIEW_BRANCH_ORDERS}) GROUP BY branch)
 SELECT branch, coalesce(accepted, 0) AS accepted_lines, coalesce(refused, 0) AS refused_lines,

@@ -13,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,8 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, laid out so that a filter on `column` reads only the rows it wants."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at once, so that small ones fill the cores a large one leaves."""
+    """Run independent Spark actions at once, so small ones fill the cores a large one leaves."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in started:

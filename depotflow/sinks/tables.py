@@ -46,7 +46,8 @@ class Manifest:
         in_use = {folder.partition("/")[0] for folder in self.state["parts"].values()}
         names = folders.list_names(self._spark, self._path)
         in_progress = f"{self.version + 1:08d}"
-        return [f"{self._path}/{name}" for name in names if name < in_progress and name not in in_use]
+        older = [name for name in names if name < in_progress]
+        return [f"{self._path}/{name}" for name in older if name not in in_use]
 
     def _file(self, version: int) -> str:
         return f"{self._path}/_manifests/{version:08d}.json"

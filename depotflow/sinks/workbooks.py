@@ -167,7 +167,9 @@ def _save_volume(
     return pa.Table.from_pylist([receipt | {"line_count": len(lines), "size_bytes": len(content)}])
 
 
-def _sheet(rows: list[str], header: Mapping[str, Any], texts: Mapping[str, str], rules: Rules) -> str:
+def _sheet(
+    rows: list[str], header: Mapping[str, Any], texts: Mapping[str, str], rules: Rules
+) -> str:
     """The sheet: header, table, protection and the check on the order column. Costs are hidden."""
     first, last = HEADING_ROW + 1, HEADING_ROW + len(rows)
     spans = {name: f"{letter}{first}:{letter}{last}" for name, letter in _LETTER.items()}

@@ -9,7 +9,7 @@ from depotflow.functions.text import matches, parse_sale_date, split_record, unq
 from depotflow.operators.joins import lookup
 from depotflow.operators.sequences import fill_down, number_rows
 from depotflow.operators.stock import drop_blank_codes
-from depotflow.session import materialize
+from depotflow.session import materialize_by
 from depotflow.sources.layouts import KIND_PATTERNS, KIND_TYPES, LAYOUTS, Layout
 
 LINE = ("file_name", "line_no")
@@ -28,12 +28,12 @@ class Delivery:
     """
 
     def __init__(self, lines: DataFrame):
-        self._checked = materialize(check_lines(lines))
+        self._checked = materialize_by(check_lines(lines), "accepted_in")
 
     @property
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, with reason 'header', 'malformed' or 'value'."""
-        return self._checked.where(F.col("reason").isNotNull()).select(*LINE, "line_text", "reason")
+        return self._checked.where(F.isnull("accepted_in")).select(*LINE, "line_text", "reason")
 
     def accepted(self, folder: str) -> DataFrame:
         """A folder's good lines as typed columns. Codes and barcodes stay text, zeros and all."""
@@ -41,8 +41,7 @@ class Delivery:
             F.get("values", index).try_cast(KIND_TYPES[field.kind]).alias(field.column)
             for index, field in enumerate(LAYOUTS[folder].fields)
         ]
-        good = self._checked.where((folder_of_file() == folder) & F.col("reason").isNull())
-        return good.select(*LINE, *typed)
+        return self._checked.where(F.col("accepted_in") == folder).select(*LINE, *typed)
 
     def stock_rows(self) -> DataFrame:
         """The product rows of the stock reports, each with the warehouse of its block."""
@@ -57,7 +56,7 @@ class Delivery:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: its `reason` and text if it is rejected, else its required `values`.
+    """One row per data line: `reason` and line_text if rejected, else `values` and `accepted_in`.
 
     Each file's header is joined to its lines, so files with different column orders, and the
     splits of one long file, are all checked in the same stage.
@@ -81,14 +80,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
             reason,
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
             F.when(reason.isNull(), F.col("values")).alias("values"),
+            F.when(reason.isNull(), folder_of_file()).alias("accepted_in"),
         )
     )
 
 
 def _usable_headers(header_lines: DataFrame) -> DataFrame:
-    """For each file that names every required header once: where those fields are, and the width."""
+    """For each file that names every required header once: its width and where those fields are."""
     names = F.col("names")
-    unmarked = F.regexp_replace("line_text", "^﻿", "")
+    unmarked = F.regexp_replace("line_text", "^\ufeff", "")
     required = _per_folder(lambda layout: [field.header for field in layout.fields])
 
     def occurs_once(header: Column) -> Column:

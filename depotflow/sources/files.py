@@ -50,7 +50,8 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
 
 def number_lines(located: DataFrame) -> DataFrame:
     """Number `locate_lines` rows within their files, without moving them between tasks."""
-    counted = number_as_read(located, "place", ["file_name", "lines_before"], [F.col("split_start")])
+    piece = ["file_name", "lines_before"]
+    counted = number_as_read(located, "place", piece, [F.col("split_start")])
     line_no = F.col("lines_before") + F.col("place")
     return counted.select("file_name", line_no.alias("line_no"), "line_text")
 
@@ -58,7 +59,8 @@ def number_lines(located: DataFrame) -> DataFrame:
 def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The plain path, relative to `folder`, of a file URI as Spark's file metadata gives it."""
     depth = urlsplit(folders.qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    return _percent_decoded(F.regexp_extract(uri, f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1))
+    below = f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)"
+    return _percent_decoded(F.regexp_extract(uri, below, 1))
 
 
 def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -95,5 +95,6 @@ def _column_index(address: str) -> int:
 def _text(item: ElementTree.Element) -> str:
     """The text of a plain or a formatted string, without its phonetic hints."""
     runs = (run for run in item if not run.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    nodes = (node for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    text = "".join(node.text or "" for node in nodes)
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)

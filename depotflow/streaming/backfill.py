@@ -17,7 +17,7 @@ Job = Callable[[DataFrame, Store], DataStreamWriter]
 
 
 def with_arrival(rows: DataFrame, position: Column, arrivals: int) -> DataFrame:
-    """Add `arrival`, from 1, by cutting the range of the numeric `position` into equal stretches."""
+    """Add `arrival`, from 1, by cutting the range of a numeric `position` into equal stretches."""
     first, last = rows.agg(F.min(position), F.max(position)).first()
     stretch = F.width_bucket(position, F.lit(first), F.lit(last), arrivals)
     return rows.withColumn("arrival", F.least(stretch, F.lit(arrivals)))
@@ -58,5 +58,6 @@ def _feed(store: Store, job: DataStreamWriter) -> None:
     """
     arrivals = folders.list_names(store.spark, store.path("backlog"))
     for arrival in sorted(arrivals, key=lambda name: int(name.removeprefix("arrival="))):
-        folders.move(store.spark, store.path(f"backlog/{arrival}"), store.path(f"landing/{arrival}"))
+        waiting, landed = store.path(f"backlog/{arrival}"), store.path(f"landing/{arrival}")
+        folders.move(store.spark, waiting, landed)
         drain(store.spark, job)

@@ -55,14 +55,15 @@ def order_totals_job(
         F.sum("on_hand_qty").alias("on_hand_qty"), money_total("on_hand_cogs").alias("on_hand_cogs")
     )
     before_orders = materialize(orders.without_orders(stock))
-    limits = cells.select(*orders.CELL, "priority", "available_qty", F.lit(0.0).alias("on_hand_qty"))
+    limits = cells.select(*orders.CELL, "priority", "available_qty")
     standing = UpsertTable(store.table("standing_entries"), orders.CELL)
     published = store.table("order_totals")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         standing.upsert(changed, batch_id)
         typed = orders.validate_requests(limits, standing.read()).dropna(subset=["requested_qty"])
-        rows = before_orders.unionByName(orders.updated_stock(typed), allowMissingColumns=True)
+        added = orders.updated_stock(typed.withColumn("on_hand_qty", F.lit(0.0)))
+        rows = before_orders.unionByName(added, allowMissingColumns=True)
         outlook = orders.order_outlook(orders.order_totals(rows, chain), chain, rules)
         published.replace(outlook.select(*_PUBLISHED_TOTALS), batch_id=batch_id)
 

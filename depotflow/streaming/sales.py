@@ -112,7 +112,7 @@ def reorder_signals_job(
 
 
 def _tally_loads(lines: DataFrame, boxes: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """After each load: units and boxes sold so far, the rise over the record, and the new record."""
+    """After each load: units and boxes sold so far, the rise over the record, the new record."""
     loads = lines.groupBy(*_SERIES, "loaded_at").agg(total("quantity").alias("quantity"))
     loads = attach_box_size(loads, boxes).where(F.col("box_quant").isNotNull())
     if earlier is None:

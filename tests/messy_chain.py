@@ -1,6 +1,6 @@
 """A made-up chain whose tables are deliberately corrupted for the tests.
 
-A third of the rows share one code. There are nulls, NaN, empty and padded texts, repeats, conflicts,
+A third of the rows share one code. There are nulls, NaN, empty and padded texts, repeated keys,
 gaps in row and line numbers, awkward names, and delivered files that are broken in every way.
 """
 
@@ -27,8 +27,19 @@ BRANCH_WAREHOUSES = [
 ]
 CATEGORIES = ["Home", "Toys ", "Café", ""]
 CODES = ["", " ", "007", "7", "P1 ", "\U0001f600", "ｚ", *[f"P{n}" for n in range(40)]]
-NAMES = ["Mug", 'Pan 12", red', " padded ", "two\nlines\r\n", "back\\slash", "", "<a & b>", "_x0041_\x07"]
-WAREHOUSES = [row[0] for row in BRANCH_WAREHOUSES[:-1]] + [CENTRAL, CENTRAL, "10 - Twin ", "99 - Web"]
+NAMES = [
+    "Mug",
+    'Pan 12", red',
+    " padded ",
+    "two\nlines\r\n",
+    "back\\slash",
+    "",
+    "<a & b>",
+    "_x0041_\x07",
+]
+OUTSIDE = ["10 - Twin ", "99 - Web"]
+WAREHOUSES = [*[row[0] for row in BRANCH_WAREHOUSES[:-1]], CENTRAL, CENTRAL, *OUTSIDE]
+MINIMUMS = [(5, "Twin", 3100.5), (2, "Shop", 5000), (7, "Cellar", 1), (1, ".", 9)]
 
 GOOD_FIELDS = {
     "number": ["1", "2", "6", "12", "40", "95.5", "300", "-3", "0", "007", "54.47"],
@@ -58,8 +69,8 @@ class _Maker:
 
     def tables(self, size: int) -> Rows:
         made = {
-            "branch_warehouses": list(BRANCH_WAREHOUSES),
-            "branch_minimums": [(5, "Twin", 3100.5), (2, "Shop", 5000), (7, "Cellar", 1), (1, ".", 9)],
+            "branch_warehouses": BRANCH_WAREHOUSES,
+            "branch_minimums": MINIMUMS,
             "kept_categories": [(name,) for name in CATEGORIES],
             "closing_stock": self.report(size),
             "sales_journal": self.with_repeats([self.sale() for _ in range(size * 5)]),
@@ -131,7 +142,7 @@ class _Maker:
         return (*keys, self.sku(code), self.units(), self.money(), loaded_at)
 
     def snapshot(self) -> tuple:
-        year = self.pick([0, 1, 9999, 10_000, None]) if self.chance(0.03) else self.pick([2023, 2024])
+        year = self.pick([0, 1, 9999, 10_000, None] if self.chance(0.03) else [2023, 2024])
         month = self.maybe(self.pick([0, 1, 2, 4, 11, 12, 13]))
         return (year, month, self.maybe(self.pick(WAREHOUSES)), self.sku(self.code()), self.money())
 
@@ -161,16 +172,21 @@ class _Maker:
         rows = [("notes/1.csv", 1, "a"), ("notes/1.csv", 2, "b"), ("sales", 2, "no folder")]
         for folder, layout in LAYOUTS.items():
             fields = list(layout.fields)
-            variants = {"1.csv": fields, "2 +%41é.csv": fields, "3.csv": fields[1:], "4.csv": fields * 2}
+            variants = {
+                "1.csv": fields,
+                "2 +%41é.csv": fields,
+                "3.csv": fields[1:],
+                "4.csv": fields * 2,
+            }
             for name, present in variants.items():
                 columns = self.random.sample([*present, ("note", "note", "text")], len(present) + 1)
                 header = ",".join(self.quoted(column[0]) for column in columns)
                 lines = ['A "title', ""][: layout.header_line - 1] + [header]
-                lines[0] = self.pick(["", "﻿"]) + lines[0]
-                count = length if present == fields else 3
-                lines += [self.line(columns, header) for _ in range(4 if folder == "blocked" else count)]
+                lines[0] = self.pick(["", "\ufeff"]) + lines[0]
+                count = length if present == fields and folder != "blocked" else 4
+                lines += [self.line(columns, header) for _ in range(count)]
                 numbers = [n + (n > 20) * 5 for n in range(1, len(lines) + 1)]
-                rows += [(f"{folder}/{name}", n, text) for n, text in zip(numbers, lines, strict=True)]
+                rows += [(f"{folder}/{name}", *line) for line in zip(numbers, lines, strict=True)]
         return rows
 
     def line(self, columns: list[tuple], header: str) -> str:

@@ -50,7 +50,11 @@ TABLES: Rows = LAYOUT | {
         ("P5", "B", "Y", 30, 30, 70),
     ],
     "box_sizes": [("P1", 12), ("P2", 6), ("P3", 1), ("P5", 4), ("P6", 2)],
-    "reserves": [("S1", "P1", 100, 60, 50, 10), ("S2", "P2", 60, 60, 9, 0), ("S4", "P4", 13, 10, 0, 2)],
+    "reserves": [
+        ("S1", "P1", 100, 60, 50, 10),
+        ("S2", "P2", 60, 60, 9, 0),
+        ("S4", "P4", 13, 10, 0, 2),
+    ],
     "blocked_codes": [("P6",)],
     "inventory_history": [
         (2024, 1, DEPOT, "S1", 100),

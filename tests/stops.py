@@ -11,7 +11,7 @@ from depotflow.sinks.tables import Manifest
 
 @contextmanager
 def stopped_at_commit(number: int, committed: bool) -> Iterator[None]:
-    """Expect the body to die at its `number`th commit, just after or just before it takes effect."""
+    """Expect the body to die at its `number`th commit, just after or before that takes effect."""
     calls, commit = count(1), Manifest.commit
 
     def commit_or_stop(manifest: Manifest, **state: object) -> None:

@@ -65,7 +65,7 @@ def test_fair_allocation_passes_on_what_a_branch_does_not_need(spark, shortfalls
         left = supply = max(needs[0].central_qty or 0, 0)
         while waiting:
             factor = left / sum(SHARES[need.branch] for need in waiting)
-            filled = [need for need in waiting if need.shortfall_qty <= factor * SHARES[need.branch]]
+            filled = [n for n in waiting if n.shortfall_qty <= factor * SHARES[n.branch]]
             for need in filled or list(waiting):
                 granted = min(need.shortfall_qty, factor * SHARES[need.branch])
                 expected.append((*need[:2], need.shortfall_qty, supply, granted))

@@ -1,4 +1,4 @@
-"""Reading, checking and loading delivered files. All broken lines here are made up for the tests."""
+"""Reading, checking and loading delivered files. The broken lines are made up for the tests."""
 
 import gzip
 import zipfile
@@ -33,7 +33,7 @@ def test_each_rejected_line_gets_the_first_reason_that_applies(spark):
         SALES_HEADER: "value",
     }
     files = {
-        "sales/1.csv": ["﻿" + SALES_HEADER, *reasons],
+        "sales/1.csv": ["\ufeff" + SALES_HEADER, *reasons],
         "sales/2.csv": [SALES_HEADER + ",code", '"'],
         "sales/3.csv": [SALES_HEADER.upper(), "x"],
         "staff/1.csv": [SALES_HEADER, "x"],
@@ -56,7 +56,8 @@ def test_lines_keep_their_numbers_across_splits_line_ends_and_compression(cluste
     (folder / "stock/windows.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     (folder / "stock/z.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     names = ["stock/a+b é.csv", "stock/windows.csv", "stock/z.csv.gz"]
-    assert rows_of(read_delivery(cluster_like, str(folder))) == archived(dict.fromkeys(names, lines))
+    read = read_delivery(cluster_like, str(folder))
+    assert rows_of(read) == archived(dict.fromkeys(names, lines))
 
 
 def test_an_archive_unpacked_in_pieces_reads_back_the_same(cluster_like, tmp_path):

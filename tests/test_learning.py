@@ -35,7 +35,7 @@ def root_mean_square(errors):
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_messy_tables_give_the_same_rows_however_they_are_split(spark, cluster_like, messy_dir, model):
+def test_messy_tables_give_the_same_rows_however_split(spark, cluster_like, messy_dir, model):
     rows = rows_of(model(spark, messy_dir))
     assert rows and all(row[-1] is not None and row[-1] == row[-1] for row in rows)
     assert_same_rows(rows_of(model(cluster_like, messy_dir)), rows)
@@ -78,7 +78,8 @@ def test_starter_estimates_beat_a_constant_on_pairs_they_never_saw(flow):
     assert error <= 0.9 * np.log(held.known_qty).std(ddof=0)
 
     altered = F.when(F.col("held_out"), 999.0).otherwise(F.col("known_qty"))
-    again = starter.estimate_starter_demand(estimated.withColumn("avg_monthly_qty", altered), flow.chain)
+    demand = estimated.withColumn("avg_monthly_qty", altered)
+    again = starter.estimate_starter_demand(demand, flow.chain)
     assert_same_rows(rows_of(again.drop("known_qty")), rows_of(estimated.drop("known_qty")))
 
 

@@ -121,7 +121,8 @@ def test_odd_lookup_rows(spark):
 
 
 def test_a_branch_may_have_any_number_of_warehouses(spark):
-    lines = lines_with(spark, branch_warehouses=[*TABLES["branch_warehouses"], (CLOSED, "north", 2)])
+    layout = [*TABLES["branch_warehouses"], (CLOSED, "north", 2)]
+    lines = lines_with(spark, branch_warehouses=layout)
     assert (lines["north", "P1"].on_hand_qty, lines["north", "P1"].on_hand_cogs) == (15, 75)
 
 

@@ -70,7 +70,8 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
 def test_a_large_summary_is_not_broadcast(cluster_like, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     for size in (10, 11):
-        joined = cluster_like.range(99).join(joins.broadcast_if_small(cluster_like.range(size)), "id")
+        summary = joins.broadcast_if_small(cluster_like.range(size))
+        joined = cluster_like.range(99).join(summary, "id")
         assert ("Broadcast" in plan_of(joined), joined.count()) == (size == 10, size)
 
 

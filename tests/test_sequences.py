@@ -52,11 +52,12 @@ def test_running_total(session):
     assert rows_of(summed) == in_order(expected)
 
 
-@pytest.mark.parametrize("labelled_share", [0, 0.02, 0.7])
+@pytest.mark.parametrize("labelled_share", [0, 0.02, 0.7, 1])
 def test_fill_down_with_gaps_in_the_order(session, labelled_share):
     dice = random.Random(1)
     positions = sorted({-(2**63), 2**63 - 1, *range(-50, 100), *dice.sample(range(10**15), 100)})
-    report = [(at, dice.choice(["", "a"]) if dice.random() < labelled_share else None) for at in positions]
+    labels = [dice.choice(["", "a"]) if dice.random() < labelled_share else None for _ in positions]
+    report = list(zip(positions, labels, strict=True))
     expected, carried = [], (None, None)
     for at, label in report:
         carried = carried if label is None else (label, at)

@@ -33,7 +33,8 @@ def test_products_sold(spark, data_dir):
         GROUP BY CUBE (branch, month)
     """
     truth = {row[:2]: row[2:] for row in exact(data_dir, statement)}
-    for grain, branch, month, rows, estimate in rows_of(estimates.approx_products_sold(spark, data_dir)):
+    result = rows_of(estimates.approx_products_sold(spark, data_dir))
+    for grain, branch, month, rows, estimate in result:
         true_rows, codes = truth.pop((branch, month))
         used = [name for name, value in (("branch", branch), ("month", month)) if value is not None]
         assert (grain, rows) == ("_".join(used) or "chain", true_rows)
@@ -48,7 +49,7 @@ def test_sale_size_quantiles(spark, data_dir):
     """
     truth = {row[0]: row[1:] for row in exact(data_dir, statement)}
     result = rows_of(estimates.approx_sale_size_quantiles(spark, data_dir))
-    assert [row[:2] for row in result] == [(name, p) for name in sorted(truth) for p in (50, 90, 99)]
+    assert [row[:2] for row in result] == [(key, p) for key in sorted(truth) for p in (50, 90, 99)]
     for warehouse, percentile, rows, *found in result:
         for estimate, ordered in zip(found, truth[warehouse], strict=True):
             assert rows == len(ordered)
@@ -75,7 +76,8 @@ def test_frequent_products(spark, data_dir):
         SELECT branch, code, count(*), sum(count(*)) OVER (PARTITION BY branch)
         FROM ({BRANCH_SALES}) WHERE code IS NOT NULL GROUP BY branch, code
     """
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_frequent_products(spark, data_dir))}
+    result = rows_of(estimates.approx_frequent_products(spark, data_dir))
+    found = {row[:2]: row[2:] for row in result}
     for branch, code, rows, branch_rows in exact(data_dir, statement):
         if (branch, code) in found:
             stated_rows, estimate = found.pop((branch, code))

@@ -31,7 +31,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     failing = spark.range(99).where(F.assert_true(F.col("id") < 98).isNull())
     with pytest.raises(Exception, match="is not true"):
         store.table("numbers").replace(failing, step=2)
-    assert (store.table("numbers").read().count(), store.table("numbers").progress) == (3, {"step": 1})
+    reopened = store.table("numbers")
+    assert (reopened.read().count(), reopened.progress) == (3, {"step": 1})
 
 
 def test_a_second_writer_is_refused(spark, store):
@@ -95,6 +96,6 @@ def test_the_audit_quarantines_conflicting_reserves(spark, store):
 def test_missing_and_mistyped_columns_are_all_reported_before_anything_is_written(spark, store):
     boxes = spark.createDataFrame([(1,)], "code int")
     flow = Replenishment(flow_over(spark, TABLES).tables.replacing(box_sizes=boxes))
-    with pytest.raises(SchemaError, match="code should be string but is int; .*box_quant .* missing"):
+    with pytest.raises(SchemaError, match="code should be string but is int;.*box_quant.*missing"):
         prepare_inputs(flow, store)
     assert not Path(store.folder).exists()

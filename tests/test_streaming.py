@@ -16,7 +16,7 @@ from tests.small_chain import LOADED, SHOP, SOUTH, TABLES, TYPED
 from tests.stops import stopped_at_commit
 from tests.tables import flow_over, frame
 
-# For each query: its input, its job, the job's other arguments, and how to read what it maintains.
+# For each query: its input table, how to make its job, and how to open the table it maintains.
 JOBS = {
     "stream_sales_files": (
         "export_lines",
