@@ -10,6 +10,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def storable_name(spark: SparkSession, name: str) -> str:
+    """The name itself, or its ASCII spelling if Java's locale cannot put it in a file path."""
+    if name.isascii() or _path_encoding(spark) == "UTF-8":
+        return name
+    return "xn--" + name.encode("punycode").decode()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, except those that Spark hides; none if it does not exist."""
     system, located = _locate(spark, folder)
@@ -54,6 +61,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _path_encoding(spark: SparkSession) -> str:
+    return getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -18,16 +18,17 @@ from depotflow.session import materialize
 
 MAX_BROADCAST_LABELS = 2_000
 _LAST_POSITION = 2**63 - 1
+_ONE_GROUP = "_group"
 
 Order = Sequence[Column | str]
 
 
 def number_rows(rows: DataFrame, name: str, group_by: Sequence[str], order_by: Order) -> DataFrame:
     """Number each group's rows from 1 in column `name`. `order_by` must leave no ties."""
-    ordered = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(
-        *group_by, *order_by
-    )
-    return number_as_read(ordered, name, group_by, [F.spark_partition_id()])
+    rows, group_by = _grouped(rows, group_by)
+    order = [*group_by, *order_by]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_as_read(ordered, name, group_by, [F.spark_partition_id()]).drop(_ONE_GROUP)
 
 
 def number_as_read(
@@ -85,6 +86,11 @@ def fill_down(
     )
 
 
+def _grouped(rows: DataFrame, group_by: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Make ungrouped rows one group. Spark would else warn about the window over the summaries."""
+    return (rows, group_by) if group_by else (rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP])
+
+
 def _fold_in_ranges(
     rows: DataFrame,
     fold: Callable[[Column], Column],
@@ -93,6 +99,7 @@ def _fold_in_ranges(
     order_by: Order,
 ) -> DataFrame:
     """Add `_within`, the running fold in the row's range, and `_before`, that of earlier ranges."""
+    rows, group_by = _grouped(rows, group_by)
     ranged = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id())
     )
@@ -106,7 +113,7 @@ def _fold_in_ranges(
         .where(F.col("_before").isNotNull())
     )
     folded = ranged.withColumn("_within", fold(value).over(within))
-    return lookup(folded, broadcast_if_small(carried), keys).drop("_range")
+    return lookup(folded, broadcast_if_small(carried), keys).drop("_range", _ONE_GROUP)
 
 
 def _fill_from_labels(rows: DataFrame, column: str, order_by: str, labels: pa.Table) -> DataFrame:

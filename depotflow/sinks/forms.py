@@ -1,12 +1,14 @@
 """Order forms as headed CSV, one output per branch."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow import folders
 from depotflow.functions.numbers import MONEY_TOTAL
 from depotflow.operators.branches import branch_labels
 from depotflow.operators.form import FORM_COLUMNS
@@ -22,6 +24,10 @@ LINES_PER_VOLUME = 250_000
 PRINTED_COLUMNS = (*FORM_COLUMNS, "requested_qty")
 TEXT_COLUMNS = (*PRODUCT, "priority")
 
+_PLACE = ("file_label", "branch", "volume")
+_NAMES = pa.schema(
+    dict.fromkeys(("branch_name", "label", "branch", "file_label", "folder"), pa.string())
+)
 _TYPES = (
     dict.fromkeys(PRINTED_COLUMNS, "double")
     | dict.fromkeys(TEXT_COLUMNS, "string")
@@ -65,38 +71,46 @@ class BranchForms:
     @property
     def finished(self) -> dict[str, int]:
         """The branches whose form is complete, each with the attempt that completed it."""
-        return self.manifest.state.get("attempts", {})
+        return {branch: entry["attempt"] for branch, entry in self._entries.items()}
 
     def publish(self, form: DataFrame, chain: Chain) -> None:
         """Write the forms of all branches; they replace all earlier ones at once."""
         self.publish_branches(form, chain, chain.branch_names, attempt=1)
 
     def publish_branches(
-        self, form: DataFrame, chain: Chain, branches: Sequence[str], attempt: int
+        self, form: DataFrame, chain: Chain, branches: Collection[str], attempt: int
     ) -> None:
         """Write the forms of some branches and leave those of the chain's others untouched."""
         folder = self.manifest.new_folder()
-        place = ["file_label", "branch", "volume"]
+        written = {
+            row.branch: {
+                "branch_name": row.branch,
+                "label": row.file_label,
+                "branch": folders.storable_name(self._spark, row.branch),
+                "file_label": folders.storable_name(self._spark, row.file_label),
+                "folder": folder,
+                "attempt": attempt,
+            }
+            for row in branch_labels(chain).collect()
+            if row.branch in branches
+        }
         (
-            form.where(F.col("branch").isin(list(branches)))
-            .join(F.broadcast(branch_labels(chain)), "branch")
+            form.withColumnRenamed("branch", "branch_name")
+            .join(self._as_table(written.values()), "branch_name")
             .withColumn("volume", volume_of(F.col("line_no"), self._lines_per_volume))
             .withColumn("requested_qty", F.lit(None).cast("double"))
             .repartition("branch", "volume")
-            .sortWithinPartitions(*place, "line_no")
-            .select(*place, *PRINTED_COLUMNS)
-            .toDF(*place, *self._headings)
-            .write.partitionBy(*place)
+            .sortWithinPartitions(*_PLACE, "line_no")
+            .select(*_PLACE, *PRINTED_COLUMNS)
+            .toDF(*_PLACE, *self._headings)
+            .write.partitionBy(*_PLACE)
             .csv(f"{self._path}/{folder}", **_CSV_DIALECT)
         )
-        parts = self.manifest.state["parts"] | dict.fromkeys(branches, folder)
-        attempts = self.finished | dict.fromkeys(branches, attempt)
-        current = [branch for branch in chain.branch_names if branch in parts]
-        self.manifest.commit(
-            parts={branch: parts[branch] for branch in current},
-            attempts={branch: attempts[branch] for branch in current},
-        )
-        for branch in branches:
+        known = self._entries | written
+        current = {branch: known[branch] for branch in chain.branch_names if branch in known}
+        parts = {branch: entry["folder"] for branch, entry in current.items()}
+        self.manifest.commit(parts=parts, forms=current)
+        for branch in sorted(written):
             log.info("form of branch %s is complete in %s/%s", branch, self._path, folder)
 
     def read(self) -> DataFrame:
@@ -105,14 +119,21 @@ class BranchForms:
         reader = self._spark.read.schema(schema).options(
             multiLine=True, nullValue=_NEVER_WRITTEN, **_CSV_DIALECT
         )
-        parts = self.manifest.state["parts"]
-        written = [
-            reader.csv(f"{self._path}/{folder}")
-            .fillna("", ["file_label", "branch"])
-            .where(F.col("branch").isin([branch for branch in parts if parts[branch] == folder]))
-            for folder in sorted(set(parts.values()))
-        ]
-        lines = reduce(DataFrame.unionByName, written or [reader.csv([])])
-        return number_as_read(lines, "line_no", ["branch"], [F.col("volume")]).select(
-            "branch", "file_label", "line_no", *PRINTED_COLUMNS
+        lines = self._spark.createDataFrame([], f"{schema}, folder string").limit(0)
+        for folder in sorted(set(self.manifest.state["parts"].values())):
+            written = reader.csv(f"{self._path}/{folder}").withColumn("folder", F.lit(folder))
+            lines = lines.unionByName(written.fillna("", ["branch"]))
+        return (
+            number_as_read(lines, "line_no", ["folder", "branch"], [F.col("volume")])
+            .join(self._as_table(self._entries.values()), ["folder", "branch"])
+            .select("branch_name", "label", "line_no", *PRINTED_COLUMNS)
+            .withColumnsRenamed({"branch_name": "branch", "label": "file_label"})
         )
+
+    @property
+    def _entries(self) -> dict[str, dict[str, Any]]:
+        """Per complete form: its true branch_name and label, and the names under which it lies."""
+        return self.manifest.state.get("forms", {})
+
+    def _as_table(self, entries: Iterable[dict[str, Any]]) -> DataFrame:
+        return F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(list(entries), _NAMES)))

@@ -15,7 +15,7 @@ from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import folders
@@ -76,8 +76,9 @@ def write_workbooks(
         order_totals(without_orders(form), chain)
         .join(capacity_band(chain, rules), "branch")
         .join(branch_labels(chain), "branch")
+        .collect()
     )
-    by_branch = {row["branch"]: row.asDict() for row in headers.collect()}
+    by_branch = {row.branch: row.asDict() | {"stem": _stem(spark, row)} for row in headers}
     uri = re.sub("^s3a:", "s3:", folders.qualified_uri(spark, folder))
     texts = CAPTIONS | dict(labels or {})
 
@@ -122,6 +123,12 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stem(spark: SparkSession, header: Row) -> str:
+    """A branch's file name without the volume. The branch keeps equal file labels apart."""
+    stem = folders.storable_name(spark, f"{header.file_label} - {header.branch}")
+    return _UNSAFE_IN_FILE_NAME.sub(lambda found: f"%{ord(found[0]):02X}", stem)
+
+
 def _line_xml() -> Column:
     """A form line as a sheet row."""
 
@@ -155,8 +162,7 @@ def _save_volume(
     lines = lines.sort_by("line_no")
     first = lines.slice(0, 1).to_pylist()[0]
     header = {**headers[first["branch"]], "first_line": first["line_no"]}
-    stem = f"{header['file_label']} - {header['branch']} - {first['volume']}"
-    name = _UNSAFE_IN_FILE_NAME.sub(lambda found: f"%{ord(found[0]):02X}", stem) + SUFFIX
+    name = f"{header['stem']} - {first['volume']}{SUFFIX}"
     content = workbook_bytes(_sheet(lines["xml"].to_pylist(), header, texts, rules))
     system, folder = FileSystem.from_uri(uri)
     draft = f"{folder}/_{uuid.uuid4().hex}"
