@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from pathlib import Path
 
 from depotflow.plans.replenishment import Replenishment
@@ -26,18 +26,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    layout = Tables(build_session(), arguments.layout)
+    rules = _rules(layout, arguments)
     run_replenishment(
-        arguments.input,
-        arguments.output,
-        rules=_rules(arguments),
-        layout=Tables(build_session(), arguments.layout),
-        labels=arguments.labels,
-        workbooks=arguments.workbooks,
+        arguments.input, arguments.output, layout, rules, arguments.labels, arguments.workbooks
     )
 
 
 def _forms(arguments: argparse.Namespace) -> None:
-    flow = Replenishment.open(build_session(), arguments.tables, _rules(arguments))
+    tables = Tables(build_session(), arguments.tables)
+    flow = Replenishment(tables, _rules(tables, arguments))
     resume_forms(flow, Store(flow.spark, arguments.output), labels=arguments.labels)
 
 
@@ -83,22 +81,22 @@ def _parser() -> argparse.ArgumentParser:
 def _add_form_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder that receives the forms")
     parser.add_argument("--labels", type=_labels, help="'georgian', or a JSON file of headings")
-    group = parser.add_argument_group("rules")
+    group = parser.add_argument_group("rules", "These override rules.json in the tables' folder.")
     for rule in fields(Rules):
         several = isinstance(rule.default, tuple)
         group.add_argument(
             f"--{rule.name.replace('_', '-')}",
             type=float if several else type(rule.default),
             nargs=len(rule.default) if several else None,
-            default=rule.default,
             metavar="VALUE",
-            help="default: %(default)s",
+            help=f"standard: {rule.default}",
         )
 
 
-def _rules(arguments: argparse.Namespace) -> Rules:
-    given = {rule.name: getattr(arguments, rule.name) for rule in fields(Rules)}
-    return Rules(**given | {"target_mix": tuple(arguments.target_mix)})
+def _rules(tables: Tables, arguments: argparse.Namespace) -> Rules:
+    values = {rule.name: getattr(arguments, rule.name) for rule in fields(Rules)}
+    given = {name: value for name, value in values.items() if value is not None}
+    return replace(tables.stored_rules(), **given)
 
 
 def _labels(choice: str) -> Mapping[str, str]:

@@ -17,6 +17,12 @@ def storable_name(spark: SparkSession, name: str) -> str:
     return "xn--" + name.encode("punycode").decode()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, except those that Spark hides; none if it does not exist."""
     system, located = _locate(spark, folder)

@@ -9,7 +9,8 @@ from depotflow.functions.numbers import at_least_zero
 from depotflow.operators.trends import MONTHS_OF_YEAR, yearly_profile
 from depotflow.session import materialize
 
-_PROFILES_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
+_PROFILES_PER_PARTITION = 100_000
 _SEEDS = range(5)
 
 
@@ -45,7 +46,7 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     if count == 0:
         return profiles.withColumn("cluster_no", F.lit(0))
     # Seeding depends on how the rows lie, so they are laid out by their content alone.
-    spread = profiles.repartition(count // _PROFILES_PER_PARTITION + 1, "code")
+    spread = profiles.repartition(_MIN_PARTITIONS + count // _PROFILES_PER_PARTITION, "code")
     laid_out = materialize(spread.sortWithinPartitions("code"))
     points = laid_out.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:

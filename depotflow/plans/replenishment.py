@@ -22,7 +22,7 @@ class Replenishment:
     def __init__(self, tables: Tables, rules: Rules | None = None):
         self.spark = tables.spark
         self.tables = tables
-        self.rules = rules or Rules()
+        self.rules = rules or tables.stored_rules()
         self.chain = Chain(tables, self.rules.central)
 
     @classmethod

@@ -34,7 +34,7 @@ def run_replenishment(
         output_folder: Receives `forms`, `form_headers`, `stock`, `central_audit` and `quarantine`.
             A second run replaces what the first one published.
         layout: Supplies branch_warehouses, branch_minimums and kept_categories.
-        rules: The business parameters.
+        rules: The business parameters; by default those stored with the layout.
         labels: Display labels for the forms' columns.
         workbooks: Whether to write the forms as spreadsheets too, under `workbooks`.
     """

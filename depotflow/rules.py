@@ -1,5 +1,6 @@
 """The tunable numbers behind the order forms."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 PRIORITIES = ("A", "B", "C", "D")
@@ -30,7 +31,7 @@ class Rules:
     dsi_limit: float = 90.0
     doh_limit: float = 180.0
     margin_limit: float = 54.47
-    target_mix: tuple[float, ...] = (0.2, 0.5, 0.2, 0.1)
+    target_mix: Sequence[float] = (0.2, 0.5, 0.2, 0.1)
     capacity_factor: float = 1.30
     surplus_months: float = 3.0
 

@@ -16,7 +16,7 @@ from depotflow.functions.text import join_record
 from depotflow.operators.sequences import number_as_read
 from depotflow.sources.spreadsheets import SUFFIX, sheet_rows, workbook_files
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 100_000
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,8 @@ _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The URI (`path`) and `content` of every workbook below a folder."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    """The URI (`path`) and `content` of every workbook below a folder, lock files aside."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"[!~]*{SUFFIX}")
     files = reader.load(folder, "binaryFile")
     return files.select(F.col("_metadata.file_path").alias("path"), "content")
 
@@ -38,7 +38,10 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
 def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            rows = _first_sheet(content.as_py())
+            try:
+                rows = _first_sheet(content.as_py())
+            except (zipfile.BadZipFile, ElementTree.ParseError, KeyError) as error:
+                raise ValueError(f"{path.as_py()} is not a readable workbook") from error
             width = max((max(row) + 1 for row in rows.values()), default=0)
             cells = [[row.get(column) for column in range(width)] for row in rows.values()]
             yield pa.record_batch([[path.as_py()] * len(rows), list(rows), cells], schema=_ROWS)

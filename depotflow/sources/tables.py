@@ -1,10 +1,13 @@
 """The chain's input tables and their declared schemas."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow import folders
 from depotflow.functions.numbers import nan_to_null
+from depotflow.rules import Rules
 
 MONEY = "decimal(18,2)"
 
@@ -105,6 +108,13 @@ class Tables:
             self._opened[name] = without_nan(rows)
         return self._opened[name]
 
+    def stored_rules(self) -> Rules:
+        """The standard rules, changed by `rules.json` in the folder if there is one."""
+        path = f"{self._folder}/rules.json"
+        if self._folder is None or not folders.exists(self.spark, path):
+            return Rules()
+        return Rules(**json.loads(folders.read_text(self.spark, path)))
+
     def replacing(self, **given: DataFrame) -> "Tables":
         """The same inputs with some tables swapped for others."""
         return Tables(self.spark, self._folder, **(self._given | given))

@@ -5,6 +5,8 @@ import zipfile
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from depotflow.plans.loads import load_folder
 from depotflow.sources.delivery import Delivery
 from depotflow.sources.files import read_delivery, unpack_archive
@@ -97,12 +99,19 @@ def test_a_stock_report_may_be_a_workbook(spark, tmp_path):
             "data.xml": f"<sheetData>{rows}</sheetData>",
         }.items():
             book.writestr(f"xl/{name}", f'<part xmlns="urn:sheet">{content}</part>')
+    (tmp_path / "stock/~$report.xlsx").write_text("lock")
     delivery = Delivery(read_delivery(spark, str(tmp_path)))
     values = ("A", "1001", "2105918673785", 'Pan 12", red', None, None, Decimal("34.93"), None)
     assert rows_of(delivery.stock_rows()) == [("stock/report.xlsx", 6, *values)]
     assert delivery.rejected.isEmpty()
 
 
+def test_an_unreadable_workbook_is_named_in_the_error(spark, tmp_path):
+    (tmp_path / "cut.xlsx").write_text("not a zip file")
+    with pytest.raises(Exception, match="cut.xlsx is not a readable workbook"):
+        read_delivery(spark, str(tmp_path)).count()
+
+
 def test_loading_a_file_again_adds_no_rows(spark, store):
     lines = [SALES_HEADER, "2025-01-05,W,P,S,1,2", "2025-01-05,W,P,S,1,2", "cut"]
     load_folder(store, delivery_of(spark, {"sales/1.csv": lines}), "sales")
