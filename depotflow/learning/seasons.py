@@ -30,8 +30,10 @@ def seasonal_clusters(sold: DataFrame, clusters: int = 5, min_units: float = 60)
         )
     )
     assigned = _assign_clusters(profiles, clusters)
+    # Decimal sums do not depend on the order of the rows, so neither do the distances.
+    shares = [F.element_at("profile", month).cast("decimal(18,17)") for month in MONTHS_OF_YEAR]
     centres = assigned.groupBy("cluster_no").agg(
-        F.array(*[F.avg(F.element_at("profile", m)) for m in MONTHS_OF_YEAR]).alias("centre")
+        F.array(*[F.avg(share).cast("double") for share in shares]).alias("centre")
     )
     gaps = F.zip_with("profile", "centre", lambda own, mean: own - mean)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
@@ -41,17 +43,18 @@ def seasonal_clusters(sold: DataFrame, clusters: int = 5, min_units: float = 60)
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add cluster_no. If a start leaves a cluster empty, the next seed is tried."""
-    count = profiles.count()
-    if count == 0:
+    """Add cluster_no. If a start leaves a cluster needlessly empty, the next seed is tried."""
+    count, shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if shapes < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     # Seeding depends on how the rows lie, so they are laid out by their content alone.
     spread = profiles.repartition(_MIN_PARTITIONS + count // _PROFILES_PER_PARTITION, "code")
     laid_out = materialize(spread.sortWithinPartitions("code"))
     points = laid_out.withColumn("features", array_to_vector("profile"))
+    # The block solver fails when seeding finds fewer centres than were asked for.
+    kmeans = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
     for seed in _SEEDS:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")
-        model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, count):
+        model = kmeans.setSeed(seed).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, shapes):
             break
     return model.transform(points)

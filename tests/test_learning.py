@@ -135,12 +135,13 @@ def test_every_code_lies_nearest_to_its_own_cluster_centre(flow):
     assert (distances.argmin(axis=1) == result.cluster_no).mean() >= 0.98
 
 
-def test_five_shapes_give_five_clusters_however_rare_four_of_them_are(spark):
-    month = F.when(F.col("id") < 4, F.col("id") + 1).otherwise(12)
+@pytest.mark.parametrize("shapes", [1, 2, 4, 5])
+def test_each_of_few_shapes_gets_a_cluster_however_rare_it_is(spark, shapes):
+    month = F.when(F.col("id") < shapes - 1, F.col("id") + 1).otherwise(12)
     sold = spark.range(500).select(
         F.col("id").cast("string").alias("code"),
         F.make_date(F.lit(2024), month, F.lit(1)).alias("month_start"),
         F.lit(60.0).alias("quantity"),
     )
     clusters = seasons.seasonal_clusters(sold).select("cluster_no", "distance").distinct()
-    assert rows_of(clusters) == [(number, 0) for number in range(5)]
+    assert rows_of(clusters) == [(number, 0) for number in range(shapes)]

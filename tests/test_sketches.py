@@ -1,5 +1,6 @@
 """The sketches stay within their stated errors of exact answers."""
 
+import random
 from bisect import bisect_left, bisect_right
 from itertools import combinations
 
@@ -8,9 +9,26 @@ import pytest
 from depotflow.queries import estimates
 from depotflow.queries.inputs_sql import BRANCH_SALES, CLEAN_STOCK, RATINGS, SALES
 from tests.compare import connect, rows_of
+from tests.small_chain import LOADED, SHOP, SOUTH, TABLES
+from tests.tables import write_tables
 
 
-@pytest.fixture(params=["large_sample_dir", "messy_dir"])
+@pytest.fixture(scope="module")
+def wide_range_dir(tmp_path_factory):
+    """A journal with far more codes than the sketches can hold exactly."""
+    dice = random.Random(0)
+
+    def sale():
+        shop = dice.choice([SHOP, SOUTH])
+        rare = dice.randrange(100_000) + 30_000 * (shop == SOUTH)
+        code = str(int(dice.paretovariate(0.5)) if dice.random() < 0.3 else rare)
+        return (LOADED, shop, code, None, dice.expovariate(0.1), dice.randint(1, 10**6), LOADED)
+
+    journal = {"sales_journal": [sale() for _ in range(200_000)]}
+    return write_tables(tmp_path_factory.mktemp("wide"), TABLES | journal)
+
+
+@pytest.fixture(params=["large_sample_dir", "messy_dir", "wide_range_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
