@@ -52,7 +52,7 @@ def _examples(monthly: DataFrame) -> DataFrame:
     spans["regularity"] = F.count_if(age.between(1, 6)) / 6
     product = Window.partitionBy("months_back", "code")
     return (
-        with_month_numbers(monthly)
+        with_month_numbers(monthly, "quantity")
         .repartition("code")
         .withColumn("months_back", F.explode(F.lit(list(range(TRAINING_MONTHS + 1)))))
         .withColumn("age", F.col("last_month") - F.col("months_back") - F.col("month"))

@@ -12,9 +12,8 @@ from depotflow.functions.numbers import (
     zero_if_null,
 )
 from depotflow.operators.branches import assign_branch
-from depotflow.operators.sales import with_month_numbers
 from depotflow.operators.stock import is_described, stock_totals
-from depotflow.operators.trends import is_recent
+from depotflow.operators.trends import RECENT_MONTHS
 from depotflow.rules import Rules
 from depotflow.sources.chain import Chain
 
@@ -47,9 +46,9 @@ def stock_cover(positions: DataFrame, rules: Rules) -> DataFrame:
 
 def sold_out_products(sold: DataFrame, assortment: DataFrame, supply: DataFrame) -> DataFrame:
     """Codes that a branch sold in the last three months and no longer holds."""
+    last_month = sold.agg(F.max("month_start")).scalar()
     recent = (
-        with_month_numbers(sold)
-        .where(is_recent())
+        sold.where(F.col("month_start") > F.add_months(last_month, -RECENT_MONTHS))
         .groupBy("branch", "code")
         .agg(total("quantity").alias("recent_qty"), money_total("cogs").alias("recent_cogs"))
         .where(F.col("recent_qty") > 0)

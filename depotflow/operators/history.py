@@ -6,10 +6,11 @@ The windows here run over monthly totals, so a group is never longer than the ca
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.months import month_from_number, month_number, month_of, month_start
+from depotflow.functions.months import month_from_number, month_number, month_start
 from depotflow.functions.numbers import MONEY_TOTAL, money_total, ratio_to_positive, zero_if_null
 from depotflow.operators.branches import assign_branch, for_all_branches
 from depotflow.operators.joins import broadcast_if_small
+from depotflow.operators.sales import with_month_numbers
 from depotflow.sources.chain import Chain
 
 
@@ -75,26 +76,27 @@ def inventory_turnover(snapshots: DataFrame, sold: DataFrame, chain: Chain) -> D
 
 def stock_spells(snapshots: DataFrame) -> DataFrame:
     """The unbroken runs of months in which a warehouse held a barcode."""
-    used = snapshots.dropna(subset=["warehouse", "sku"])
-    held = (
-        used.groupBy("warehouse", "sku", "month_start")
+    monthly = (
+        snapshots.dropna(subset=["warehouse", "sku"])
+        .groupBy("warehouse", "sku", "month_start")
         .agg(money_total("cogs").alias("cogs"))
-        .where(F.col("cogs") > 0)
     )
     position = Window.partitionBy("warehouse", "sku")
     # Within a run, the month and its rank rise together, so their difference names the run.
-    spell = month_number("month_start") - F.row_number().over(position.orderBy("month_start"))
+    spell = F.col("month") - F.row_number().over(position.orderBy("month"))
     return (
-        held.withColumn("spell", spell)
+        with_month_numbers(monthly, "cogs")
+        .where(F.col("cogs") > 0)
+        .withColumn("spell", spell)
         .groupBy("warehouse", "sku", "spell")
         .agg(
             F.min("month_start").alias("first_month"),
             F.max("month_start").alias("last_month"),
             F.count("*").cast("int").alias("held_months"),
             F.max("cogs").alias("peak_cogs"),
+            (F.col("spell") - F.lag("spell").over(position.orderBy("spell"))).alias("gap_months"),
+            F.bool_or(F.col("month") == F.col("last_month")).alias("is_current"),
         )
-        .withColumn("gap_months", F.col("spell") - F.lag("spell").over(position.orderBy("spell")))
-        .withColumn("is_current", F.col("last_month") == used.agg(F.max("month_start")).scalar())
         .drop("spell")
     )
 
@@ -118,7 +120,7 @@ def implied_receipts(snapshots: DataFrame, sales: DataFrame, chain: Chain) -> Da
         "branch",
         "sku",
         "cogs",
-        month_number(month_of(F.col("sold_at"))).alias("month"),
+        month_number(F.col("sold_at").cast("date")).alias("month"),
         F.lit("sold").alias("amount"),
     )
     counted_months = (

@@ -75,6 +75,7 @@ def _slots(cells: DataFrame, band: DataFrame, rules: Rules) -> DataFrame:
             units.alias("on_hand_qty"),
             money_total("on_hand_cogs").alias("on_hand_cogs"),
             F.sum(shortfall).alias("short"),
+            F.round(F.avg(_appeal()), 6).alias("mean_appeal"),
         )
         .join(F.broadcast(band), "branch")
         .withColumns({"target_share": targets[F.col("priority")], "mean_cost": mean_cost})
@@ -82,6 +83,11 @@ def _slots(cells: DataFrame, band: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _appeal() -> Column:
+    """How much a branch prefers a code. It grows slowly with demand and is never 0."""
+    return F.sqrt(1 + at_least_zero("avg_monthly_qty"))
+
+
 def _spread(slots: DataFrame, cap: Column) -> DataFrame:
     """Set `want`: the slot's part of branch_want, at most `cap`, filling the emptiest slots first.
 
@@ -127,7 +133,7 @@ def _reserve_boxes(cells: DataFrame, slots: DataFrame) -> DataFrame:
     earlier = code.orderBy("branch").rowsBetween(Window.unboundedPreceding, -1)
     supply = full_boxes(F.col("central_qty"), F.col("box_quant"))
     shift = (F.pmod(F.xxhash64("code"), F.lit(1000)) + 0.5) / 1000
-    sells = F.sqrt(1 + at_least_zero("avg_monthly_qty"))
+    sells = _appeal() / F.col("mean_appeal")
     before = zero_if_null(F.sum("claim").over(earlier))
 
     def cut_at(claims: Column) -> Column:
@@ -135,7 +141,7 @@ def _reserve_boxes(cells: DataFrame, slots: DataFrame) -> DataFrame:
 
     return (
         cells.where(supply > 0)
-        .join(F.broadcast(slots.select(*_SLOT, "want", "branch_want")), _SLOT)
+        .join(F.broadcast(slots.select(*_SLOT, "want", "branch_want", "mean_appeal")), _SLOT)
         .withColumn("claim", (F.col("want") + _SPARE_CLAIM * F.col("branch_want")) * sells)
         .where(F.col("claim") > 0)
         .withColumn("reserved", cut_at(before + F.col("claim")) - cut_at(before))

@@ -129,7 +129,13 @@ def attach_demand(rows: DataFrame, demand: DataFrame) -> DataFrame:
     return rows.join(demand.select("branch", "code", "avg_monthly_qty"), ["branch", "code"], "left")
 
 
-def with_month_numbers(dated: DataFrame) -> DataFrame:
-    """Add `month`, the number of the row's month_start, and `last_month`, the latest of any row."""
-    latest = dated.agg(month_number(F.max("month_start"))).scalar()
-    return dated.withColumns({"month": month_number("month_start"), "last_month": latest})
+def with_month_numbers(monthly: DataFrame, *amounts: str) -> DataFrame:
+    """Add `month`, the number of the row's month_start, and `last_month`, the latest of any row.
+
+    `amounts` names the totals that the caller goes on to use. The search for the latest month is
+    made to need the very same ones, so that Spark reuses their shuffle instead of reading the
+    input a second time.
+    """
+    latest = F.max(F.struct("month_start", *amounts))["month_start"]
+    last_month = monthly.agg(month_number(latest)).scalar()
+    return monthly.withColumns({"month": month_number("month_start"), "last_month": last_month})

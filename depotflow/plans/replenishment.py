@@ -14,9 +14,9 @@ from depotflow.sources.tables import Tables
 class Replenishment:
     """Every intermediate result of replenishment, each defined once and built on first use.
 
-    The properties are plans, not cached data, so a job pays only for what it reads. Assigning a
-    DataFrame to one before it is used makes all later steps start from that DataFrame; that is
-    how `plans.prepare` puts stored tables in the place of their derivations.
+    A job pays only for the results that it reads. Assigning a DataFrame to one of them before it
+    is used makes all later steps start from that DataFrame. That is how prepared tables, or the
+    demand and shares that the streaming jobs maintain, take the place of their derivations.
     """
 
     def __init__(self, tables: Tables, rules: Rules | None = None):

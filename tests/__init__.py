@@ -1,0 +1 @@
+"""Tests of depotflow, with the made-up chains and helpers that they share."""

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from depotflow.operators.allocation import pick_list
+from depotflow.operators.sales import avg_monthly_sales
 from depotflow.plans import merges
 from depotflow.sources.delivery import Delivery
 from tests.compare import rows_of
@@ -92,6 +93,11 @@ def test_a_load_is_merged_once_without_the_earlier_sales(spark, flow, store, com
     ]
 
 
+def test_demand_can_be_had_from_the_stored_monthly_totals(flow, store):
+    stored = merges.merge_monthly_sales(store.table("monthly"), flow.sales, flow.chain)
+    assert rows_of(avg_monthly_sales(stored)) == rows_of(flow.demand)
+
+
 @pytest.mark.parametrize("stop", [1, 2, 3])
 def test_late_and_resent_entries_never_undo_newer_ones(spark, store, stop):
     cleared = (5, TYPED + timedelta(hours=1), "north", "P1", None)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow import Replenishment
-from depotflow.operators import joins
+from depotflow.operators import joins, trends
 from depotflow.sources import chain
 from tests.small_chain import TABLES
 from tests.tables import flow_over
@@ -41,6 +41,15 @@ def test_demand_reads_four_columns_and_aggregates_before_any_shuffle(flow):
     assert "BroadcastHashJoin" in below_first_shuffle
 
 
+@pytest.mark.parametrize(
+    "series", [trends.calendar_demand, trends.smoothed_demand, trends.demand_backtest]
+)
+def test_finding_the_last_month_does_not_read_the_journal_again(flow, series):
+    result = series(flow.monthly_sales)
+    result.toArrow()
+    assert re.search(r"ReusedExchange .*Exchange hashpartitioning\(branch", plan_of(result))
+
+
 def test_cleaning_the_report_needs_no_shuffle(flow):
     assert not re.search(r"\bExchange", plan_of(flow.stock))
     assert re.search(r"PushedFilters: .*In\(category", plan_of(flow.stock, "formatted"))

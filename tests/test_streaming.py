@@ -123,6 +123,16 @@ def test_all_shares_move_when_one_warehouse_sells(spark, messy, store):
         assert [row[-1] for row in rows_of(store.table("warehouse_shares").read())] == shares
 
 
+def test_forms_need_no_journal_once_demand_and_shares_are_maintained(spark, store):
+    flow, live = flow_over(spark, TABLES), flow_over(spark, TABLES | {"sales_journal": []})
+    land(flow.sales, store, "all")
+    for name in ("stream_branch_demand", "stream_warehouse_shares"):
+        restart(JOBS[name][1](flow), store, "sales_journal")
+    live.demand = sales.demand_table(store).read()
+    live.shares = store.table("warehouse_shares").read()
+    assert rows_of(live.lines) == rows_of(flow.lines)
+
+
 def test_order_totals_fall_when_a_cell_is_typed_over(spark, store):
     job = JOBS["stream_order_totals"][1](flow_over(spark, TABLES))
     for request_id, minute, quantity, accepted in ((1, 0, 24, 24), (2, 9, 12, 12), (3, 5, 1, 12)):
