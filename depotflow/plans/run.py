@@ -80,6 +80,7 @@ def resume_forms(
     """
     forms = BranchForms(flow.spark, store.path("forms"), labels)
     pending = [branch for branch in flow.chain.branch_names if branch not in forms.finished]
+    log.info("%d forms are complete and %d are to be written", len(forms.finished), len(pending))
     attempt = max(forms.finished.values(), default=0) + 1
     lines = store.table("form_lines")
     try:

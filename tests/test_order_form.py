@@ -91,6 +91,24 @@ def test_central_block_may_come_first_and_null_blocks_nothing(spark):
     assert rows_of(flow_over(spark, TABLES | changed).form, *LINE_COLUMNS) == FORM
 
 
+def test_list_order_decides_the_labels_but_not_the_share(spark):
+    swapped = [(DEPOT, "north", 1), (SHOP, "north", 0)]
+    flow = flow_over(spark, TABLES | {"branch_warehouses": swapped})
+    assert rows_of(branches.branch_labels(flow.chain)) == [("north", "North Depot", "North")]
+    assert rows_of(flow.branch_shares, "sales_share") == [(0.3,)]
+
+
+def test_a_branch_that_matches_no_pattern_has_no_band(spark):
+    flow = flow_over(spark, TABLES | {"branch_minimums": [(0, "North", 1000), (1, "S.uth", 10)]})
+    band = branches.capacity_band(flow.chain, flow.rules)
+    assert rows_of(band) == [("north", 1000, 1300), ("south", None, None)]
+
+
+def test_a_branch_gets_the_same_form_alone_as_with_the_others(spark):
+    alone = flow_over(spark, TABLES | {"branch_warehouses": [(SOUTH, "south", 0)]})
+    assert rows_of(alone.form, *LINE_COLUMNS) == [line for line in FORM if line[0] == "south"]
+
+
 def test_an_undated_sale_counts_toward_shares_but_not_demand(spark):
     undated = (None, SOUTH, "P1", "S1", 500, 1000, LOADED)
     line = lines_with(spark, sales_journal=[*TABLES["sales_journal"], undated])["south", "P1"]

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from depotflow.operators.stock import PRODUCT
 from depotflow.queries.catalog import QUERIES
+from depotflow.queries.inputs_sql import CLEAN_STOCK
 from tests.compare import STATEMENTS, assert_matches_sql
 
 CASES = [(tables, name) for tables in ("sample", "messy", "empty") for name in STATEMENTS]
@@ -40,6 +42,21 @@ def test_query_matches_its_statement(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
+@pytest.mark.parametrize(
+    ("name", "measure"), [("pivot_stock_quantity", "quantity"), ("pivot_stock_cost", "cogs")]
+)
+def test_pivot_cells_equal_the_sums_per_warehouse(spark, messy_dir, name, measure):
+    statement = f"""
+        SELECT {", ".join(PRODUCT)}, warehouse, sum({measure})::DOUBLE AS amount
+        FROM ({CLEAN_STOCK}) JOIN branch_warehouses USING (warehouse)
+        WHERE product_name IS NOT NULL AND product_type IS NOT NULL GROUP BY ALL HAVING amount <> 0
+    """
+    wide = QUERIES[name](spark, messy_dir).drop("total")
+    cells = wide.unpivot(list(PRODUCT), None, "warehouse", "amount").where("amount != 0")
+    as_doubles = cells.withColumn("amount", cells["amount"].cast("double"))
+    assert_matches_sql(as_doubles, statement, messy_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
     rows_per_branch = name == "resume_replenishment_run"
