@@ -1,23 +1,13 @@
-"""Product codes that are linked, directly or in chains, by the barcodes they share.
+"""Product codes that are linked, directly or in chains, by the barcodes they share."""
 
-The groups are the connected components of the code and barcode graph. They are found with the
-large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), which take few passes even on long chains. Each step is an aggregate and a lookup, so a
-barcode or a group of any size is never gathered in one task.
-"""
-
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.operators.components import lowest_linked
 from depotflow.operators.joins import lookup
 from depotflow.operators.sequences import number_rows
 from depotflow.session import materialize
 
-_LINKS = "code string, parent string"
-
 
 def identity_groups(sightings: DataFrame) -> DataFrame:
     """Each code's group, named after its lowest code, from rows with a code and maybe a sku."""
@@ -26,7 +16,8 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
     owned = materialize(lookup(pairs, owners, ["sku"]).drop("sku"))
     # A barcode is counted with its lowest code, and so once in its group.
     codes = owned.groupBy("code").agg(F.count_if(F.col("parent") == F.col("code")).alias("skus"))
-    roots = lowest_linked_code(owned.where(F.col("parent") < F.col("code")))
+    links = owned.where(F.col("parent") < F.col("code")).withColumnRenamed("code", "node")
+    roots = lowest_linked(links).withColumnRenamed("node", "code")
     group_code = F.coalesce("parent", "code")
     members = codes.join(roots, "code", "left").withColumn("group_code", group_code)
     sizes = members.groupBy("group_code").agg(
@@ -61,60 +52,3 @@ def barcode_handovers(sales: DataFrame) -> DataFrame:
         "previous_last_sold_on",
         (F.col("previous_last_sold_on") > F.col("first_sold_on")).alias("overlaps"),
     )
-
-
-def lowest_linked_code(links: DataFrame) -> DataFrame:
-    """Rewire links from a code to a lower `parent` until each code points at its group's lowest."""
-    while True:
-        links = materialize(links.distinct().mapInArrow(_shortcut, _LINKS))
-        if _is_settled(links):
-            return links
-        links = _small_star(materialize(_large_star(links)))
-
-
-def _with_lowest_parent(links: DataFrame, of: str) -> DataFrame:
-    """Add `lowest`: the lowest parent of the code in column `of`, if it has one."""
-    lowest = links.groupBy("code").agg(F.min("parent").alias("lowest"))
-    return lookup(links, lowest.withColumnRenamed("code", of), [of])
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each code past its parent, at that parent's lowest parent."""
-    return _with_lowest_parent(links, "parent").select(
-        "code", F.coalesce("lowest", "parent").alias("parent")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each code its lowest parent only, and point its other parents at that one."""
-    child = F.when(F.col("parent") == F.col("lowest"), F.col("code")).otherwise(F.col("parent"))
-    return _with_lowest_parent(links, "code").select(
-        child.alias("code"), F.col("lowest").alias("parent")
-    )
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether each code with a parent occurs in no other link, as a child or as a parent."""
-    ends = links.select(F.posexplode(F.array("code", "parent")).alias("end", "code"))
-    counts = ends.groupBy("code").agg(F.min("end").alias("end"), F.count("*").alias("links"))
-    return counts.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
-
-
-def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each Arrow batch, point every code at the lowest one it reaches. This saves passes."""
-    for batch in batches:
-        parents: dict[str, str] = {}
-        for code, parent in zip(*batch.to_pydict().values(), strict=True):
-            low, high = sorted((_root(parents, code), _root(parents, parent)))
-            if low != high:
-                parents[high] = low
-        codes = list(parents)
-        roots = [_root(parents, code) for code in codes]
-        yield pa.record_batch([codes, roots], schema=batch.schema)
-
-
-def _root(parents: dict[str, str], code: str) -> str:
-    while code in parents:
-        parents[code] = parents.get(parents[code], parents[code])
-        code = parents[code]
-    return code

@@ -100,20 +100,22 @@ def _fold_in_ranges(
 ) -> DataFrame:
     """Add `_within`, the running fold in the row's range, and `_before`, that of earlier ranges."""
     rows, group_by = _grouped(rows, group_by)
+    # One struct is the key of both the window and the join, so the rows are shuffled only once.
+    own_range = F.struct(*group_by, F.spark_partition_id().alias("_number"))
     ranged = materialize(
-        rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*group_by, *order_by).withColumn("_range", own_range)
     )
-    keys = [*group_by, "_range"]
     start = Window.unboundedPreceding
-    earlier = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(start, -1)
-    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(start, Window.currentRow)
+    groups = Window.partitionBy(*(F.col("_range")[name] for name in group_by))
+    earlier = groups.orderBy("_range._number").rowsBetween(start, -1)
+    within = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(start, Window.currentRow)
     carried = (
-        ranged.groupBy(*keys)
-        .agg(fold(fold(value)).over(earlier).alias("_before"))
-        .where(F.col("_before").isNotNull())
+        ranged.groupBy("_range")
+        .agg(fold(value).alias("_whole"))
+        .select("_range", fold(F.col("_whole")).over(earlier).alias("_before"))
     )
     folded = ranged.withColumn("_within", fold(value).over(within))
-    return lookup(folded, broadcast_if_small(carried), keys).drop("_range", _ONE_GROUP)
+    return folded.join(carried, "_range").drop("_range", _ONE_GROUP)
 
 
 def _fill_from_labels(rows: DataFrame, column: str, order_by: str, labels: pa.Table) -> DataFrame:
