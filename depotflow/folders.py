@@ -1,8 +1,19 @@
 """Small file operations through Spark's own file systems, so any path that Spark reads will do."""
 
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from py4j.java_gateway import JavaObject
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# The option with which an object store itself refuses to create a file that exists.
+_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute, percent-encoded URI."""
@@ -10,6 +21,20 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def for_tasks(uri: str) -> str:
+    """A qualified URI as `pyarrow.fs`, through which Python tasks reach files, spells it."""
+    return re.sub("^s3a:", "s3:", uri)
+
+
+@contextmanager
+def whole_file(system: FileSystem, path: str) -> Iterator[NativeFile]:
+    """Let a task write a file that appears only when complete, so a repeated task does no harm."""
+    draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 def storable_name(spark: SparkSession, name: str) -> str:
     """The name itself, or its ASCII spelling if Java's locale cannot put it in a file path."""
     if name.isascii() or _path_encoding(spark) == "UTF-8":
@@ -50,21 +75,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)
-    stream = system.open(located)
-    try:
+    with closing(system.open(located)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. It must not exist yet."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file in one step, or fail if it exists.
+
+    A rename does that on a file system. On an object store it is a check and then a copy, so a
+    conditional write is used where the store has one.
+    """
     system, located = _locate(spark, path)
-    stream = system.create(located, False)
-    try:
+    if system.hasPathCapability(located, _IF_ABSENT):
+        with closing(system.createFile(located).must(_IF_ABSENT, True).build()) as stream:
+            stream.write(text.encode())
+        return
+    draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
+    with closing(system.create(_locate(spark, draft)[1], False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    move(spark, draft, path)
 
 
 def _path_encoding(spark: SparkSession) -> str:

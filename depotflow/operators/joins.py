@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,23 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     if head.num_rows > MAX_BROADCAST_ROWS:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large `table` whose text or whole-number `keys` occur in `batch`.
+
+    If the batch has few keys, the table is not shuffled, and their range reaches the scan. Stored
+    as `laid_out_by` gives it, the table is then read only within that range.
+    """
+    wanted = batch.select(*keys).dropna().distinct()
+    head = wanted.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(table.sparkSession.createDataFrame(head, wanted.schema))
+        for key in keys:
+            table = table.where(F.col(key).between(*pc.min_max(head[key]).as_py().values()))
+    return table.join(wanted, list(keys), "semi").select(*table.columns)
+
+
+def laid_out_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in key order, so that Parquet's statistics tell where a key lies."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

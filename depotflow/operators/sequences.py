@@ -23,11 +23,16 @@ _ONE_GROUP = "_group"
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, name: str, group_by: Sequence[str], order_by: Order) -> DataFrame:
-    """Number each group's rows from 1 in column `name`. `order_by` must leave no ties."""
+def number_rows(
+    rows: DataFrame, name: str, group_by: Sequence[str], order_by: Order, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 1 in column `name`. `order_by` must leave no ties.
+
+    The columns in `drop` serve only the order, and are gone before the rows are stored.
+    """
     rows, group_by = _grouped(rows, group_by)
     order = [*group_by, *order_by]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(*drop)
     return number_as_read(ordered, name, group_by, [F.spark_partition_id()]).drop(_ONE_GROUP)
 
 

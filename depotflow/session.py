@@ -59,9 +59,11 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at once, so small ones fill the cores a large one leaves."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so small ones fill the cores a large one leaves.
+
+    Returns their results in order.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]

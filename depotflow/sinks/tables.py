@@ -6,9 +6,11 @@ afterwards names the folders that count. Nothing is ever deleted; `Manifest.supe
 tells a retention job what is no longer in use. A table may have only one writer at a time.
 """
 
+import itertools
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,9 @@ from pyspark.sql.types import StructType
 from depotflow import folders
 from depotflow.session import scratch_folder
 
+PARTS_PER_MERGE = 8
+_MERGED = "merged-"
+
 
 class Manifest:
     """The current state of an output: `parts`, which maps names to folders, and any other notes."""
@@ -36,9 +41,8 @@ class Manifest:
 
     def commit(self, **state: Any) -> None:
         """Make `state` current. Fails if someone else has committed since this object last did."""
-        draft = f"{self._path}/_manifests/_{uuid.uuid4().hex}"
-        folders.write_text(self._spark, draft, json.dumps(state, ensure_ascii=False, indent=1))
-        folders.move(self._spark, draft, self._file(self.version + 1))
+        text = json.dumps(state, ensure_ascii=False, indent=1)
+        folders.publish_text(self._spark, self._file(self.version + 1), text)
         self.version, self.state = self.version + 1, state
 
     def superseded_folders(self) -> list[str]:
@@ -80,6 +84,11 @@ class StoredTable:
         """What the writers have recorded so far."""
         return self.manifest.state.get("progress", {})
 
+    @property
+    def last_batch(self) -> int:
+        """The id of the latest batch appended; -1 before the first."""
+        return self.progress.get("batch_id", -1)
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or those of the named parts that it has, as of now."""
         if not self.exists:
@@ -98,9 +107,26 @@ class StoredTable:
         """Add or replace one part. Repeating the call does not repeat the rows."""
         self._commit(rows, self.manifest.state["parts"] | {part: self._write(rows)}, progress)
 
-    def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add `rows` as a new part."""
-        self.put(f"added-{self.manifest.version + 1}", rows, **progress)
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> None:
+        """Add a batch of rows, by default the next. The latest batch may be added again.
+
+        Whenever `PARTS_PER_MERGE` earlier parts have been merged equally often, they go through
+        `merge` into one. The number of parts, and of rewrites of a row, thus grows only with the
+        logarithm of the number of batches.
+        """
+        batch_id = self.last_batch + 1 if batch_id is None else batch_id
+        if batch_id > self.last_batch:
+            self._merge_parts(merge)
+        self.put(f"batch-{batch_id}", rows, batch_id=batch_id)
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows that were appended last."""
+        return self.read([f"batch-{self.last_batch}"])
 
     def put_partitioned(self, part: Column, rows: DataFrame, **progress: Any) -> None:
         """Add or replace every part that `part`, a date or a number, names for some row."""
@@ -111,6 +137,15 @@ class StoredTable:
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         self._commit(rows, self.manifest.state["parts"] | written, progress)
 
+    def _merge_parts(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        for merges in itertools.count():
+            due = [name for name in self.parts if name.count(_MERGED) == merges]
+            if len(due) < PARTS_PER_MERGE:
+                return
+            rows, stored = merge(self.read(due)), self.manifest.state["parts"]
+            rest = {name: folder for name, folder in stored.items() if name not in due}
+            self._commit(rows, rest | {_MERGED + due[-1]: self._write(rows)}, {})
+
     def _write(self, rows: DataFrame) -> str:
         folder = self.manifest.new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
@@ -133,6 +168,23 @@ class Store:
         """A new, empty store in the shared folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    @classmethod
+    @contextmanager
+    def publishing(cls, spark: SparkSession, folder: str) -> Iterator["Store"]:
+        """A new store below `folder`. Only if the block succeeds does it replace the last one."""
+        manifest = Manifest(spark, folder)
+        version = manifest.new_folder()
+        yield cls(spark, f"{folder}/{version}")
+        manifest.commit(parts={"all": version})
+
+    @classmethod
+    def published(cls, spark: SparkSession, folder: str) -> "Store":
+        """The store that was last published below `folder`."""
+        manifest = Manifest(spark, folder)
+        if not manifest.version:
+            raise FileNotFoundError(f"nothing has been published at {folder}")
+        return cls(spark, f"{folder}/{manifest.state['parts']['all']}")
+
     def path(self, name: str) -> str:
         """Where the output of this name lies."""
         return f"{self.folder}/{name}"

@@ -42,6 +42,15 @@ def test_a_second_writer_is_refused(spark, store):
         other.append(spark.range(2))
 
 
+def test_appended_parts_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr("depotflow.sinks.tables.PARTS_PER_MERGE", 3)
+    for batch_id in (*range(13), 12):
+        store.table("numbers").append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    table = store.table("numbers")
+    assert rows_of(table.read()) == list(zip(range(13)))
+    assert [table.read([part]).count() for part in table.parts] == [9, 3, 1]
+
+
 def test_a_missing_table_is_an_error(store):
     with pytest.raises(FileNotFoundError):
         store.table("nothing").read()
