@@ -1,11 +1,11 @@
-"""Order forms as headed CSV, one output per branch."""
+"""Order forms and other lists as headed CSV, one output per branch."""
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import folders
@@ -20,21 +20,20 @@ from depotflow.sources.chain import Chain
 
 log = logging.getLogger(__name__)
 
-LINES_PER_VOLUME = 250_000
+LINES_PER_PART = 250_000
 PRINTED_COLUMNS = (*FORM_COLUMNS, "requested_qty")
 TEXT_COLUMNS = (*PRODUCT, "priority")
+PRINTED_TYPES = (
+    dict.fromkeys(PRINTED_COLUMNS, "double")
+    | dict.fromkeys(TEXT_COLUMNS, "string")
+    | {"on_hand_cogs": MONEY_TOTAL}
+)
 
-_PLACE = ("file_label", "branch", "volume")
+_FOLDERS = ("file_label", "branch")
 _NAMES = pa.schema(
     dict.fromkeys(("branch_name", "label", "branch", "file_label", "folder"), pa.string())
 )
-_TYPES = (
-    dict.fromkeys(PRINTED_COLUMNS, "double")
-    | dict.fromkeys(TEXT_COLUMNS, "string")
-    | {"on_hand_cogs": MONEY_TOTAL, "file_label": "string", "branch": "string", "volume": "bigint"}
-)
 _CSV_DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -44,28 +43,30 @@ _CSV_DIALECT = {
 _NEVER_WRITTEN = "\x00null"
 
 
-def volume_of(line_no: Column, lines_per_volume: int) -> Column:
-    """The number, from 1, of the file that holds a line. No task writes more than one volume."""
-    return F.floor((line_no - 1) / lines_per_volume) + 1
-
-
 class BranchForms:
-    """A folder of forms, laid out as `<version>/file_label=…/branch=…/volume=…/*.csv`.
+    """A folder of forms, laid out as `<version>/file_label=…/branch=…/part-*.csv`.
 
-    A branch's form counts only once the manifest lists it, so a half-written one is never shown.
+    A branch's parts, joined in name order, are one CSV text with one header, which is all that a
+    branch without lines gets. Several tasks write a long form, but no cut falls within a run of
+    `lines_per_part` lines. A form counts only once the manifest lists it, so a half-written one is
+    never shown.
     """
 
+    kind = "form"
+    types = PRINTED_TYPES
+    numbered_by = "line_no"
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         labels: Mapping[str, str] | None = None,
-        lines_per_volume: int = LINES_PER_VOLUME,
+        lines_per_part: int = LINES_PER_PART,
     ):
         self._spark = spark
         self._path = path
-        self._headings = display_labels(PRINTED_COLUMNS, labels)
-        self._lines_per_volume = lines_per_volume
+        self._headings = display_labels(list(self.types), labels)
+        self._lines_per_part = lines_per_part
         self.manifest = Manifest(spark, path)
 
     @property
@@ -80,7 +81,10 @@ class BranchForms:
     def publish_branches(
         self, form: DataFrame, chain: Chain, branches: Collection[str], attempt: int
     ) -> None:
-        """Write the forms of some branches and leave those of the chain's others untouched."""
+        """Write the forms of some branches and leave those of the chain's others untouched.
+
+        A printed column that `form` lacks, such as the order column, is left blank.
+        """
         folder = self.manifest.new_folder()
         written = {
             row.branch: {
@@ -94,16 +98,18 @@ class BranchForms:
             for row in branch_labels(chain).collect()
             if row.branch in branches
         }
+        place = self.numbered_by
+        form = form.withColumns({name: F.lit(None) for name in self.types.keys() - form.columns})
+        lines = form.select("branch", place, *(F.col(name).cast("string") for name in self.types))
+        headers = chain.branches.select("branch", F.lit(0), *map(F.lit, self._headings))
         (
-            form.withColumnRenamed("branch", "branch_name")
+            lines.union(headers)
+            .withColumnRenamed("branch", "branch_name")
             .join(self._as_table(written.values()), "branch_name")
-            .withColumn("volume", volume_of(F.col("line_no"), self._lines_per_volume))
-            .withColumn("requested_qty", F.lit(None).cast("double"))
-            .repartition("branch", "volume")
-            .sortWithinPartitions(*_PLACE, "line_no")
-            .select(*_PLACE, *PRINTED_COLUMNS)
-            .toDF(*_PLACE, *self._headings)
-            .write.partitionBy(*_PLACE)
+            .repartitionByRange("branch", F.floor(F.col(place) / self._lines_per_part))
+            .sortWithinPartitions(*_FOLDERS, place)
+            .select(*_FOLDERS, *self.types)
+            .write.partitionBy(*_FOLDERS)
             .csv(f"{self._path}/{folder}", **_CSV_DIALECT)
         )
         known = self._entries | written
@@ -111,23 +117,30 @@ class BranchForms:
         parts = {branch: entry["folder"] for branch, entry in current.items()}
         self.manifest.commit(parts=parts, forms=current)
         for branch in sorted(written):
-            log.info("form of branch %s is complete in %s/%s", branch, self._path, folder)
+            log.info("%s of branch %s is complete in %s/%s", self.kind, branch, self._path, folder)
 
     def read(self) -> DataFrame:
-        """The lines of all complete forms. line_no is a line's place in its branch's files."""
-        schema = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
+        """The lines of all complete forms, each numbered by its place below its form's header."""
+        schema = ", ".join(f"{name} string" for name in (*self.types, *_FOLDERS))
         reader = self._spark.read.schema(schema).options(
             multiLine=True, nullValue=_NEVER_WRITTEN, **_CSV_DIALECT
         )
-        lines = self._spark.createDataFrame([], f"{schema}, folder string").limit(0)
+        part = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
+        lines = self._spark.createDataFrame([], f"{schema}, folder string, part int").limit(0)
         for folder in sorted(set(self.manifest.state["parts"].values())):
-            written = reader.csv(f"{self._path}/{folder}").withColumn("folder", F.lit(folder))
-            lines = lines.unionByName(written.fillna("", ["branch"]))
+            written = reader.csv(f"{self._path}/{folder}")
+            located = written.withColumns({"folder": F.lit(folder), "part": part})
+            lines = lines.unionByName(located.fillna("", ["branch"]))
         return (
-            number_as_read(lines, "line_no", ["folder", "branch"], [F.col("volume")])
+            number_as_read(lines, "row_no", ["folder", "branch"], [F.col("part")])
+            .where(F.col("row_no") > 1)
             .join(self._as_table(self._entries.values()), ["folder", "branch"])
-            .select("branch_name", "label", "line_no", *PRINTED_COLUMNS)
-            .withColumnsRenamed({"branch_name": "branch", "label": "file_label"})
+            .select(
+                F.col("branch_name").alias("branch"),
+                F.col("label").alias("file_label"),
+                (F.col("row_no") - 1).alias(self.numbered_by),
+                *(F.col(name).try_cast(kind) for name, kind in self.types.items()),
+            )
         )
 
     @property
@@ -137,3 +150,25 @@ class BranchForms:
 
     def _as_table(self, entries: Iterable[dict[str, Any]]) -> DataFrame:
         return F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(list(entries), _NAMES)))
+
+
+class BranchConfirmations(BranchForms):
+    """What became of each branch's orders, stored like the forms."""
+
+    kind = "confirmation"
+    types = {
+        "code": "string",
+        "file_name": "string",
+        "entered_at": "timestamp_ntz",
+        "requested_qty": "double",
+        "line_no": "bigint",
+        "available_qty": "double",
+        "accepted_qty": "double",
+        "reason": "string",
+        "queue_no": "bigint",
+        "shipped_qty": "double",
+        "short_qty": "double",
+        "projected_value": "double",
+        "max_fill": "double",
+    }
+    numbered_by = "order_no"

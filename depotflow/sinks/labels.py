@@ -1,8 +1,8 @@
-"""Display labels for the columns of a form."""
+"""Display labels for the columns and captions of a form."""
 
 from collections.abc import Mapping, Sequence
 
-# The column headings that Georgian-speaking branch managers know.
+# The column headings and captions that Georgian-speaking branch managers know.
 GEORGIAN = {
     "code": "შიდა კოდი",
     "sku": "შტრიხკოდი",
@@ -18,6 +18,15 @@ GEORGIAN = {
     "available_qty": "ხელმისაწვდომი",
     "requested_qty": "შევსება",
     "updated_qty": "განახლებული",
+    "target_share": "რეკომენდაცია",
+    "current_share": "არსებული",
+    "updated_share": "განახლებული",
+    "min_value": "მინ რაოდენობა",
+    "max_value": "მაქს ტევადობა",
+    "projected_value": "განახლებული ნაშთი",
+    "min_fill": "მინ შესავსები",
+    "max_fill": "მაქს შესავსები",
+    "refusal": "მოთხოვნილი რაოდენობა ნაკლები ან ტოლი უნდა იყოს ხელმისაწვდომ რაოდენობაზე",
 }
 
 

@@ -1,14 +1,14 @@
 """Order forms as protected spreadsheets with one checked order column and a live header.
 
-Spark renders the rows, and each task zips and saves whole workbooks. A form longer than
-`lines_per_volume` is cut into several; the header of each shows the whole branch's stock together
-with the orders typed into that volume.
+Every branch gets one workbook. Spark renders the rows, each sheet is put together by a task of its
+own, and a last task streams a branch's finished sheets into the file. The header stands on every
+sheet and sums the orders of all of them.
 """
 
 import logging
 import re
-import uuid
 from collections.abc import Mapping
+from functools import partial
 from string import ascii_uppercase
 from typing import Any
 from xml.sax.saxutils import escape, quoteattr
@@ -19,25 +19,24 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import folders
-from depotflow.functions.numbers import MONEY_TOTAL
 from depotflow.operators.branches import branch_labels, capacity_band
 from depotflow.operators.joins import lookup
 from depotflow.operators.orders import order_totals, without_orders
 from depotflow.rules import PRIORITIES, Rules
-from depotflow.session import materialize
-from depotflow.sinks.forms import PRINTED_COLUMNS, TEXT_COLUMNS, volume_of
+from depotflow.session import materialize, scratch_folder
+from depotflow.sinks.forms import PRINTED_COLUMNS, PRINTED_TYPES, TEXT_COLUMNS
 from depotflow.sinks.labels import display_labels
-from depotflow.sinks.tables import Manifest
-from depotflow.sinks.xlsx import Style, workbook_bytes
+from depotflow.sinks.tables import Store
+from depotflow.sinks.xlsx import Style, sheet_name, sheet_part, zip_workbook
 from depotflow.sources.chain import Chain
 from depotflow.sources.files import path_below
-from depotflow.sources.spreadsheets import SUFFIX, sheet_rows, workbook_files
+from depotflow.sources.layouts import FORM_SHEET
+from depotflow.sources.spreadsheets import SUFFIX, column_index, sheet_rows, workbook_files
 
 log = logging.getLogger(__name__)
 
-LINES_PER_WORKBOOK = 100_000
+LINES_PER_SHEET = 100_000
 BRANCH_ROW = 2
-HEADING_ROW = 10
 
 # Texts outside the table. Like the column headings, each can be replaced through `labels`.
 CAPTIONS = {
@@ -53,9 +52,13 @@ CAPTIONS = {
 }
 
 _COLUMNS = (*PRINTED_COLUMNS, "updated_qty")
-_LETTER = dict(zip(_COLUMNS, ascii_uppercase))
-_RECEIPT = "branch string, volume bigint, file_name string, line_count bigint, size_bytes bigint"
-_UNSAFE_IN_FILE_NAME = re.compile(r'[\x00-\x1f"%*/:<>?\\|]|^[._]')
+_MARGIN = column_index(FORM_SHEET.code)
+_LETTER = dict(zip(_COLUMNS, ascii_uppercase[_MARGIN:]))
+_SHEET = "branch string, sheet_no bigint, line_count bigint, part string"
+_RECEIPT = "branch string, file_name string, sheets bigint, line_count bigint, size_bytes bigint"
+_UNSAFE_IN_FILE_NAME = re.compile(r'[\x00-\x1f"%*/:<>?\\|]|^[._~]')
+
+Header = Mapping[str, Any]
 
 
 def write_workbooks(
@@ -64,67 +67,80 @@ def write_workbooks(
     rules: Rules,
     path: str,
     labels: Mapping[str, str] | None = None,
-    lines_per_volume: int = LINES_PER_WORKBOOK,
+    lines_per_sheet: int = LINES_PER_SHEET,
 ) -> DataFrame:
-    """Publish all branches' workbooks under `path`; return each one's name, lines and size."""
+    """Publish all branches' workbooks under `path`; return each one's path, lines and size."""
     spark = form.sparkSession
-    manifest = Manifest(spark, path)
-    version = manifest.new_folder()
-    folder = f"{path}/{version}"
-    folders.make_folder(spark, folder)
-    headers = (
-        order_totals(without_orders(form), chain)
-        .join(capacity_band(chain, rules), "branch")
-        .join(branch_labels(chain), "branch")
-        .collect()
+    place = F.col("line_no") - 1
+    placed = form.withColumns(
+        {
+            "sheet_no": F.floor(place / lines_per_sheet) + 1,
+            "row_no": place % lines_per_sheet + FORM_SHEET.heading_row + 1,
+        }
     )
-    by_branch = {row.branch: row.asDict() | {"stem": _stem(spark, row)} for row in headers}
-    uri = re.sub("^s3a:", "s3:", folders.qualified_uri(spark, folder))
+    headers = _headers(placed, chain, rules)
     texts = CAPTIONS | dict(labels or {})
+    staging = _new_folder(spark, scratch_folder(spark, "sheets"))
 
-    def save(lines: pa.Table) -> pa.Table:
-        return _save_volume(lines, uri, by_branch, texts, rules)
+    def stage(lines: pa.Table) -> pa.Table:
+        return _stage_sheet(lines, staging, headers[lines["branch"][0].as_py()], texts, rules)
 
-    row_no = (F.col("line_no") - 1) % lines_per_volume + HEADING_ROW + 1
-    rows = form.withColumn("row_no", row_no).select(
-        "branch",
-        volume_of(F.col("line_no"), lines_per_volume).alias("volume"),
-        "line_no",
-        _line_xml().alias("xml"),
-    )
-    receipts = materialize(rows.groupBy("branch", "volume").applyInArrow(save, _RECEIPT))
-    manifest.commit(parts={"all": version})
-    log.info("workbooks are complete in %s", folder)
-    return receipts
+    lines = placed.select("branch", "sheet_no", "line_no", _line_xml().alias("xml"))
+    first_sheets = chain.branches.withColumn("sheet_no", F.lit(1))
+    sheets = lines.unionByName(first_sheets, allowMissingColumns=True).groupBy("branch", "sheet_no")
+    staged = sheets.applyInArrow(stage, _SHEET).repartition(max(1, len(headers)), "branch")
+    with Store.publishing(spark, path) as store:
+        uri = _new_folder(spark, store.folder)
 
+        def bind(sheets: pa.Table) -> pa.Table:
+            return _bind_sheets(sheets, staging, uri, headers[sheets["branch"][0].as_py()])
 
-def published_folder(spark: SparkSession, path: str) -> str:
-    """The folder of the workbooks that were last published under `path`."""
-    return f"{path}/{Manifest(spark, path).state['parts']['all']}"
+        receipts = materialize(staged.groupBy("branch").applyInArrow(bind, _RECEIPT))
+    log.info("workbooks are complete in %s", store.folder)
+    return receipts.withColumn("path", F.concat(F.lit(f"{store.folder}/"), "file_name"))
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the workbooks in a folder, with whatever was typed into requested_qty."""
-    rows = materialize(sheet_rows(workbook_files(spark, folder)))
+    """All lines of the workbooks that `write_workbooks` put in a folder, as they are now."""
+    rows, sheet = materialize(sheet_rows(workbook_files(spark, folder))), ["path", "sheet_no"]
     owners = rows.where(F.col("row_no") == BRANCH_ROW).select(
-        "path",
+        *sheet,
         F.get("cells", 0).alias("branch"),
         F.get("cells", 1).try_cast("bigint").alias("first_line"),
     )
-    types = dict.fromkeys(TEXT_COLUMNS, "string") | {"on_hand_cogs": MONEY_TOTAL}
-    return lookup(rows.where(F.col("row_no") > HEADING_ROW), owners, ["path"]).select(
+    below_headings = F.col("row_no") - FORM_SHEET.heading_row
+    return lookup(rows.where(below_headings > 0), owners, sheet).select(
         "branch",
         path_below(spark, folder, F.col("path")).alias("file_name"),
-        (F.col("first_line") + F.col("row_no") - HEADING_ROW - 1).alias("line_no"),
+        (F.col("first_line") + below_headings - 1).alias("line_no"),
         *[
-            F.get("cells", index).try_cast(types.get(name, "double")).alias(name)
-            for index, name in enumerate(PRINTED_COLUMNS)
+            F.get("cells", index).try_cast(kind).alias(name)
+            for index, (name, kind) in enumerate(PRINTED_TYPES.items(), _MARGIN)
         ],
     )
 
 
+def _new_folder(spark: SparkSession, folder: str) -> str:
+    folders.make_folder(spark, folder)
+    return folders.for_tasks(folders.qualified_uri(spark, folder))
+
+
+def _headers(placed: DataFrame, chain: Chain, rules: Rules) -> dict[str, Header]:
+    """Each branch's stock totals, capacity band, labels, number of sheets and file name."""
+    sheets = placed.groupBy("branch").agg(F.max("sheet_no").alias("sheets"))
+    headers = (
+        order_totals(without_orders(placed), chain)
+        .join(capacity_band(chain, rules), "branch")
+        .join(branch_labels(chain), "branch")
+        .join(sheets, "branch", "left")
+        .fillna({"sheets": 1})
+    )
+    spark = placed.sparkSession
+    return {row.branch: row.asDict() | {"stem": _stem(spark, row)} for row in headers.collect()}
+
+
 def _stem(spark: SparkSession, header: Row) -> str:
-    """A branch's file name without the volume. The branch keeps equal file labels apart."""
+    """A branch's file name without its suffix. The branch keeps equal file labels apart."""
     stem = folders.storable_name(spark, f"{header.file_label} - {header.branch}")
     return _UNSAFE_IN_FILE_NAME.sub(lambda found: f"%{ord(found[0]):02X}", stem)
 
@@ -147,42 +163,43 @@ def _line_xml() -> Column:
         for name in PRINTED_COLUMNS[:-1]
     ]
     updated = f"{_LETTER['on_hand_qty']}%1$d+{_LETTER['requested_qty']}%1$d"
-    template = f'<row r="%1$d">%2$s<c s="{Style.INPUT}"/><c><f>{updated}</f></c></row>'
-    return F.format_string(template, "row_no", F.concat(*filled))
+    cells = f'{"<c/>" * _MARGIN}%2$s<c s="{Style.INPUT}"/><c><f>{updated}</f></c>'
+    return F.format_string(f'<row r="%1$d">{cells}</row>', "row_no", F.concat(*filled))
 
 
-def _save_volume(
-    lines: pa.Table,
-    uri: str,
-    headers: Mapping[str, Mapping[str, Any]],
-    texts: Mapping[str, str],
-    rules: Rules,
+def _stage_sheet(
+    rows: pa.Table, uri: str, header: Header, texts: Mapping[str, str], rules: Rules
 ) -> pa.Table:
-    """Save one workbook. It is moved into place whole, so a repeated task does no harm."""
-    lines = lines.sort_by("line_no")
-    first = lines.slice(0, 1).to_pylist()[0]
-    header = {**headers[first["branch"]], "first_line": first["line_no"]}
-    name = f"{header['stem']} - {first['volume']}{SUFFIX}"
-    content = workbook_bytes(_sheet(lines["xml"].to_pylist(), header, texts, rules))
+    """Save one sheet as a file of its own. A row without a line only asks for the sheet."""
+    sheet_no, lines = rows["sheet_no"][0].as_py(), rows.drop_null().sort_by("line_no").to_pydict()
+    header = {**header, "first_line": min(lines["line_no"], default=1)}
     system, folder = FileSystem.from_uri(uri)
-    draft = f"{folder}/_{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, f"{folder}/{name}")
-    receipt = {"branch": first["branch"], "volume": first["volume"], "file_name": name}
-    return pa.Table.from_pylist([receipt | {"line_count": len(lines), "size_bytes": len(content)}])
+    part = f"{folder}/{header['stem']} - {sheet_no}.xml"
+    with folders.whole_file(system, part) as stream:
+        stream.write(sheet_part(_sheet(lines["xml"], header, texts, rules)))
+    staged = {"branch": header["branch"], "sheet_no": sheet_no, "line_count": len(lines["xml"])}
+    return pa.Table.from_pylist([staged | {"part": part}])
+
 
+def _bind_sheets(sheets: pa.Table, staging: str, uri: str, header: Header) -> pa.Table:
+    staged, (system, folder) = FileSystem.from_uri(staging)[0], FileSystem.from_uri(uri)
+    parts = sheets.sort_by("sheet_no")["part"].to_pylist()
+    name = header["stem"] + SUFFIX
+    with folders.whole_file(system, f"{folder}/{name}") as stream:
+        zip_workbook(stream, [partial(staged.open_input_stream, part) for part in parts])
+        sizes = {"line_count": sum(sheets["line_count"].to_pylist()), "size_bytes": stream.tell()}
+    receipt = {"branch": header["branch"], "file_name": name, "sheets": len(parts)}
+    return pa.Table.from_pylist([receipt | sizes])
 
-def _sheet(
-    rows: list[str], header: Mapping[str, Any], texts: Mapping[str, str], rules: Rules
-) -> str:
+
+def _sheet(rows: list[str], header: Header, texts: Mapping[str, str], rules: Rules) -> str:
     """The sheet: header, table, protection and the check on the order column. Costs are hidden."""
-    first, last = HEADING_ROW + 1, HEADING_ROW + len(rows)
+    first, last = FORM_SHEET.heading_row + 1, FORM_SHEET.heading_row + max(1, len(rows))
     spans = {name: f"{letter}{first}:{letter}{last}" for name, letter in _LETTER.items()}
     widths = "".join(
         f'<col min="{number}" max="{number}" width="{40 if name == "product_name" else 17}" '
         f'customWidth="1" hidden="{int(name == "on_hand_cogs")}"/>'
-        for number, name in enumerate(_COLUMNS, 1)
+        for number, name in enumerate(_COLUMNS, _MARGIN + 1)
     )
     top = "".join(
         f'<row r="{number}">{"".join(cells)}</row>'
@@ -191,7 +208,7 @@ def _sheet(
     return (
         f"<cols>{widths}</cols><sheetData>{top}{''.join(rows)}</sheetData>"
         '<sheetProtection sheet="1" autoFilter="0"/>'
-        f'<autoFilter ref="A{HEADING_ROW}:{_LETTER["updated_qty"]}{last}"/>'
+        f'<autoFilter ref="{_LETTER["code"]}{first - 1}:{_LETTER["updated_qty"]}{last}"/>'
         '<dataValidations count="1"><dataValidation type="custom" showErrorMessage="1" '
         f'error={quoteattr(texts["refusal"])} sqref="{spans["requested_qty"]}">'
         f"<formula1>{_LETTER['requested_qty']}{first}&lt;=N({_LETTER['available_qty']}{first})"
@@ -200,9 +217,13 @@ def _sheet(
 
 
 def _header_cells(
-    header: Mapping[str, Any], spans: Mapping[str, str], texts: Mapping[str, str], rules: Rules
+    header: Header, spans: Mapping[str, str], texts: Mapping[str, str], rules: Rules
 ) -> dict[int, list[str]]:
-    """The cells above the lines by row: the mix in columns A to D, the capacity band in F and G."""
+    """The cells above the lines by row: the mix in C4:F8 and the capacity band in C11:D15.
+
+    The hidden cells H5:H8 hold this sheet's orders by priority. Summing them through all sheets
+    keeps the formulas short, however many sheets there are.
+    """
 
     def text(value: str, style: Style = Style.HEADING) -> str:
         content = f'<t xml:space="preserve">{escape(value)}</t>'
@@ -211,26 +232,31 @@ def _header_cells(
     def formula(expression: str, style: Style) -> str:
         return f'<c s="{style}"><f>IFERROR({expression},"")</f></c>'
 
-    units = f"({header['on_hand_qty']}+SUM({spans['requested_qty']}))"
+    margin, all_sheets = "<c/>" * _MARGIN, f"'{sheet_name(1)}:{sheet_name(header['sheets'])}'"
+    if header["sheets"] == 1:
+        all_sheets = f"'{sheet_name(1)}'"
     mix_headings = ["priority", "target_share", "current_share", "updated_share"]
-    mix = [list(map(text, display_labels(mix_headings, texts)))]
-    for priority, target in zip(PRIORITIES, rules.target_mix, strict=True):
+    cells = {
+        1: [text(header["title"] or header["branch"], Style.TITLE)],
+        BRANCH_ROW: [text(header["branch"], Style.PLAIN), f"<c><v>{header['first_line']}</v></c>"],
+        4: [margin, *map(text, display_labels(mix_headings, texts))],
+        FORM_SHEET.heading_row: [margin, *map(text, display_labels(_COLUMNS, texts))],
+    }
+    units = f"({header['on_hand_qty']}+SUM({all_sheets}!H5:H8))"
+    for row, (priority, target) in enumerate(zip(PRIORITIES, rules.target_mix, strict=True), 5):
         held = header[f"on_hand_{priority.lower()}"]
-        ordered = f'SUMIF({spans["priority"]},"{priority}",{spans["requested_qty"]})'
-        shares = [f"{target}", f"{held}/{header['on_hand_qty']}", f"({held}+{ordered})/{units}"]
-        mix.append([text(priority), *(formula(share, Style.PERCENT) for share in shares)])
+        after = f"({held}+SUM({all_sheets}!H{row}))/{units}"
+        shares = [f"{target}", f"{held}/{header['on_hand_qty']}", after]
+        ordered_here = f'SUMIF({spans["priority"]},"{priority}",{spans["requested_qty"]})'
+        cells[row] = [margin, text(priority), *(formula(share, Style.PERCENT) for share in shares)]
+        cells[row] += ["<c/>", formula(ordered_here, Style.PLAIN)]
     band = {
         "min_value": "NA()" if header["min_value"] is None else header["min_value"],
         "max_value": "NA()" if header["max_value"] is None else header["max_value"],
         "projected_value": f"{header['on_hand_cogs']}/{header['on_hand_qty']}*{units}",
-        "min_fill": "G4-G6",
-        "max_fill": "G5-G6",
-    }
-    cells = {
-        1: [text(header["title"] or header["branch"], Style.TITLE)],
-        BRANCH_ROW: [text(header["branch"], Style.PLAIN), f"<c><v>{header['first_line']}</v></c>"],
-        HEADING_ROW: list(map(text, display_labels(_COLUMNS, texts))),
+        "min_fill": "D11-D13",
+        "max_fill": "D12-D13",
     }
-    for row, (shares, (name, amount)) in enumerate(zip(mix, band.items(), strict=True), 4):
-        cells[row] = [*shares, "<c/>", text(texts[name]), formula(amount, Style.AMOUNT)]
+    for row, (name, amount) in enumerate(band.items(), 11):
+        cells[row] = [margin, text(texts[name]), formula(amount, Style.AMOUNT)]
     return cells

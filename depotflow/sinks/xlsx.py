@@ -1,9 +1,11 @@
-"""The fixed parts of a one-sheet XLSX file (ECMA-376), and the zipping of a sheet into one."""
+"""The fixed parts of an XLSX file (ECMA-376), and the zipping of finished sheets into one."""
 
-import io
 import re
+import shutil
 import zipfile
+from collections.abc import Callable, Sequence
 from enum import IntEnum
+from typing import BinaryIO
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SHEET_XMLNS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -24,26 +26,7 @@ class Style(IntEnum):
     INPUT = 5
 
 
-_FIXED_PARTS = {
-    "[Content_Types].xml": f"""<Types xmlns="{_PACKAGE}/content-types">
-<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
-<Default Extension="xml" ContentType="application/xml"/>
-<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>
-<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_MEDIA}.worksheet+xml"/>
-<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/>
-</Types>""",
-    "_rels/.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
-<Relationship Id="rId1" Type="{_RELATION}/officeDocument" Target="xl/workbook.xml"/>
-</Relationships>""",
-    "xl/workbook.xml": f"""<workbook xmlns="{_SHEET_XMLNS}" xmlns:r="{_RELATION}">
-<sheets><sheet name="Order" sheetId="1" r:id="rId1"/></sheets>
-<calcPr fullCalcOnLoad="1"/>
-</workbook>""",
-    "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
-<Relationship Id="rId1" Type="{_RELATION}/worksheet" Target="worksheets/sheet1.xml"/>
-<Relationship Id="rId2" Type="{_RELATION}/styles" Target="styles.xml"/>
-</Relationships>""",
-    "xl/styles.xml": f"""<styleSheet xmlns="{_SHEET_XMLNS}">
+_STYLES = f"""<styleSheet xmlns="{_SHEET_XMLNS}">
 <fonts count="3">
 <font><sz val="11"/><name val="Calibri"/></font>
 <font><b/><sz val="18"/><name val="Calibri"/></font>
@@ -65,16 +48,62 @@ _FIXED_PARTS = {
 <xf xfId="0" numFmtId="3" applyNumberFormat="1"/>
 <xf xfId="0" fillId="3" applyFill="1" applyProtection="1"><protection locked="0"/></xf>
 </cellXfs>
-</styleSheet>""",
-}
-
-
-def workbook_bytes(sheet_content: str) -> bytes:
-    """Zip the content of a `worksheet` element into a workbook. Equal input gives equal bytes."""
-    content = _NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", sheet_content)
-    sheet = {"xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_SHEET_XMLNS}">{content}</worksheet>'}
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as book:
-        for name, part in (_FIXED_PARTS | sheet).items():
-            book.writestr(zipfile.ZipInfo(name), _DECLARATION + part, zipfile.ZIP_DEFLATED)
-    return buffer.getvalue()
+</styleSheet>"""
+
+
+def sheet_name(number: int) -> str:
+    """The tab of a sheet, numbered from 1."""
+    return f"Order {number}"
+
+
+def sheet_part(content: str) -> bytes:
+    """The content of a `worksheet` element as a part of a workbook."""
+    content = _NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", content)
+    return f'{_DECLARATION}<worksheet xmlns="{_SHEET_XMLNS}">{content}</worksheet>'.encode()
+
+
+def zip_workbook(target: BinaryIO, sheets: Sequence[Callable[[], BinaryIO]]) -> None:
+    """Stream sheet parts, each opened in turn, into a workbook."""
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as book:
+        for name, part in _frame(range(1, len(sheets) + 1)).items():
+            with book.open(name, "w") as entry:
+                entry.write((_DECLARATION + part).encode())
+        for number, open_sheet in enumerate(sheets, 1):
+            with open_sheet() as sheet, book.open(f"xl/worksheets/sheet{number}.xml", "w") as entry:
+                shutil.copyfileobj(sheet, entry)
+
+
+def _frame(numbers: range) -> dict[str, str]:
+    """The parts that surround the sheets with these numbers."""
+
+    def per_sheet(template: str) -> str:
+        return "".join(template.replace("#", str(number)) for number in numbers)
+
+    kinds = per_sheet(
+        f'<Override PartName="/xl/worksheets/sheet#.xml" ContentType="{_MEDIA}.worksheet+xml"/>'
+    )
+    links = per_sheet(
+        f'<Relationship Id="rId#" Type="{_RELATION}/worksheet" Target="worksheets/sheet#.xml"/>'
+    )
+    tabs = "".join(f'<sheet name="{sheet_name(n)}" sheetId="{n}" r:id="rId{n}"/>' for n in numbers)
+    return {
+        "[Content_Types].xml": f"""<Types xmlns="{_PACKAGE}/content-types">
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+<Default Extension="xml" ContentType="application/xml"/>
+<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>
+<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/>
+{kinds}
+</Types>""",
+        "_rels/.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
+<Relationship Id="rId1" Type="{_RELATION}/officeDocument" Target="xl/workbook.xml"/>
+</Relationships>""",
+        "xl/workbook.xml": f"""<workbook xmlns="{_SHEET_XMLNS}" xmlns:r="{_RELATION}">
+<sheets>{tabs}</sheets>
+<calcPr fullCalcOnLoad="1"/>
+</workbook>""",
+        "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
+<Relationship Id="styles" Type="{_RELATION}/styles" Target="styles.xml"/>
+{links}
+</Relationships>""",
+        "xl/styles.xml": _STYLES,
+    }

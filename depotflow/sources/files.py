@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from depotflow import folders
 from depotflow.functions.numbers import zero_if_null
 from depotflow.functions.text import join_record
+from depotflow.operators.joins import lookup
 from depotflow.operators.sequences import number_as_read
+from depotflow.session import materialize
 from depotflow.sources.spreadsheets import SUFFIX, sheet_rows, workbook_files
 
 LINES_PER_PIECE = 100_000
@@ -26,12 +28,15 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     workbooks = workbook_files(spark, folder)
     if not workbooks.inputFiles():
         return lines
-    rows = sheet_rows(workbooks).select(
+    rows = materialize(sheet_rows(workbooks, first_only=True))
+    widths = rows.groupBy("path").agg(F.max(F.size("cells")).alias("width"))
+    blanks = F.array_repeat(F.lit(""), F.col("width") - F.size("cells"))
+    sheet_lines = lookup(rows, widths, ["path"]).select(
         path_below(spark, folder, F.col("path")).alias("file_name"),
         F.col("row_no").alias("line_no"),
-        join_record(F.col("cells")).alias("line_text"),
+        join_record(F.concat("cells", blanks)).alias("line_text"),
     )
-    return lines.unionByName(rows)
+    return lines.unionByName(sheet_lines)
 
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     pieced_name = F.nullif(F.regexp_extract(relative, "(?:^|/)file_name=([^/]+)/", 1), F.lit(""))
     lines_before = F.regexp_extract(relative, "/lines_before=([0-9]+)/", 1).try_cast("bigint")
     return text.where(~path.endswith(SUFFIX)).select(
-        F.coalesce(_percent_decoded(pieced_name), relative).alias("file_name"),
+        F.coalesce(percent_decoded(pieced_name), relative).alias("file_name"),
         zero_if_null(lines_before).alias("lines_before"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -60,7 +65,7 @@ def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The plain path, relative to `folder`, of a file URI as Spark's file metadata gives it."""
     depth = urlsplit(folders.qualified_uri(spark, folder)).path.rstrip("/").count("/")
     below = f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)"
-    return _percent_decoded(F.regexp_extract(uri, below, 1))
+    return percent_decoded(F.regexp_extract(uri, below, 1))
 
 
 def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -84,5 +89,6 @@ def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
     )
 
 
-def _percent_decoded(text: Column) -> Column:
+def percent_decoded(text: Column) -> Column:
+    """The text with its percent escapes undone. A plus sign stays what it is."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

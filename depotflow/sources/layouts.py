@@ -40,6 +40,16 @@ class Layout:
     header_line: int = 1
 
 
+class FormSheet(NamedTuple):
+    """Where a form's table lies on a sheet: its headings' row, and two of its columns."""
+
+    heading_row: int = 21
+    code: str = "C"
+    order: str = "O"
+
+
+FORM_SHEET = FormSheet()
+
 # Headers as the exporting systems write them. The reserves' barcode header really is one letter
 # shorter than the stock report's.
 LAYOUTS = {

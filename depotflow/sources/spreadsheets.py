@@ -1,23 +1,64 @@
-"""The cell values of XLSX workbooks, read by one task per file.
+"""The cell values of XLSX workbooks, read by one task per file, a row at a time.
 
 A zipped workbook cannot be split, but the format limits a sheet to about a million rows.
 """
 
 import io
+import itertools
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 SUFFIX = ".xlsx"
-
-_ROWS = pa.schema({"path": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())})
-_ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+ROWS_PER_BATCH = 10_000
+# What `read_sheets` raises for content that is no sound workbook.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    struct.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    RuntimeError,
+    ValueError,
+)
+
+_ROWS = pa.schema(
+    {
+        "path": pa.string(),
+        "sheet_no": pa.int32(),
+        "row_no": pa.int64(),
+        "cells": pa.list_(pa.string()),
+    }
+)
+_ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+
+
+class Cell(NamedTuple):
+    """A value, or a formula's stored result: a text, a number, or some `other` such as an error."""
+
+    text: str | None = None
+    number: float | None = None
+    other: str | None = None
+
+    def shown(self) -> str | None:
+        """The value as a spreadsheet shows it. A number has fifteen digits and no exponent."""
+        if self.number is not None:
+            return format(Decimal(f"{self.number:.15g}"), "f")
+        return self.other or self.text
+
+
+Sheet = Iterator[tuple[int, dict[int, Cell]]]
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,77 +68,94 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), "content")
 
 
-def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """The non-empty rows of each workbook's first sheet: path, row_no and `cells`, as text.
+def sheet_rows(workbooks: DataFrame, first_only: bool = False) -> DataFrame:
+    """The non-empty rows of the workbooks' sheets: path, sheet_no, row_no and `cells`, as text.
 
-    All rows of a sheet have the same number of cells, and an empty cell is null.
+    An empty cell is null, and a row ends with its last filled cell.
     """
-    return workbooks.mapInArrow(_read_workbooks, "path string, row_no bigint, cells array<string>")
-
-
-def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            try:
-                rows = _first_sheet(content.as_py())
-            except (zipfile.BadZipFile, ElementTree.ParseError, KeyError) as error:
-                raise ValueError(f"{path.as_py()} is not a readable workbook") from error
-            width = max((max(row) + 1 for row in rows.values()), default=0)
-            cells = [[row.get(column) for column in range(width)] for row in rows.values()]
-            yield pa.record_batch([[path.as_py()] * len(rows), list(rows), cells], schema=_ROWS)
-
-
-def _first_sheet(content: bytes) -> dict[int, dict[int, str]]:
-    """The filled cells by row number, from 1, and column index, from 0."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared = []
-        if "xl/sharedStrings.xml" in book.namelist():
-            shared = list(map(_text, ElementTree.fromstring(book.read("xl/sharedStrings.xml"))))
-        rows, row_no = {}, 0
-        for _, element in ElementTree.iterparse(book.open(_first_sheet_name(book))):
-            if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
-                if cells := dict(_filled_cells(element, shared)):
-                    rows[row_no] = cells
-                element.clear()
-        return rows
-
-
-def _first_sheet_name(book: zipfile.ZipFile) -> str:
-    sheet = ElementTree.fromstring(book.read("xl/workbook.xml")).find("{*}sheets/{*}sheet")
-    link = next(value for name, value in sheet.attrib.items() if name.endswith("}id"))
-    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    target = next(entry.get("Target") for entry in links if entry.get("Id") == link)
-    return target[1:] if target.startswith("/") else f"xl/{target}"
-
-
-def _filled_cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple[int, str]]:
-    namespace = row.tag.removesuffix("row")
-    column = -1
-    for cell in row:
-        column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v") or None
-        if kind == "inlineStr":
-            value = "".join(map(_text, cell.findall(f"{namespace}is")))
-        elif value and kind == "s":
-            value = shared[int(value)]
-        elif value and kind == "n":
-            # Fifteen digits without an exponent is the number as a spreadsheet shows it.
-            value = format(Decimal(f"{float(value):.15g}"), "f")
-        if value is not None:
-            yield column, value
 
-
-def _column_index(address: str) -> int:
+    def rows_of(path: str, content: bytes) -> Iterator[dict]:
+        try:
+            sheets = itertools.islice(read_sheets(content), 1 if first_only else None)
+            for sheet_no, sheet in enumerate(sheets, 1):
+                for row_no, row in sheet:
+                    cells = [row.get(column, Cell()).shown() for column in range(max(row) + 1)]
+                    yield {"path": path, "sheet_no": sheet_no, "row_no": row_no, "cells": cells}
+        except DAMAGE as error:
+            raise ValueError(f"{path} is not a readable workbook") from error
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file.as_py() for batch in batches for file in batch.to_struct_array())
+        return in_batches((row for file in files for row in rows_of(**file)), _ROWS)
+
+    return workbooks.mapInArrow(read, from_arrow_schema(_ROWS))
+
+
+def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows, a bounded number at a time."""
+    for batch in itertools.batched(rows, ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+def read_sheets(content: bytes) -> Iterator[Sheet]:
+    """Each tab in order, as its filled cells by row number, from 1, and column index, from 0."""
+    book, shared = zipfile.ZipFile(io.BytesIO(content)), []
+    targets = {}
+    for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+        target = link.attrib["Target"]
+        targets[link.get("Id")] = part = target[1:] if target.startswith("/") else f"xl/{target}"
+        if link.get("Type", "").endswith("/sharedStrings"):
+            targets["strings"] = part
+    if (strings := targets.get("strings", "xl/sharedStrings.xml")) in book.namelist():
+        shared = [_text(item) for item in _elements(book, strings, "si")]
+    for tab in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+        (link,) = (value for name, value in tab.attrib.items() if name.endswith("}id"))
+        yield _rows(book, targets[link], shared)
+
+
+def column_index(address: str) -> int:
+    """The column, from 0, of a cell address or of its letters alone."""
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
 
 
+def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    for _, element in ElementTree.iterparse(book.open(part)):
+        if element.tag.endswith("}" + name):
+            yield element
+            element.clear()
+
+
+def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Sheet:
+    row_no = 0
+    for row in _elements(book, part, "row"):
+        row_no = int(row.get("r", row_no + 1))
+        if cells := dict(_filled_cells(row, shared)):
+            yield row_no, cells
+
+
+def _filled_cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple[int, Cell]]:
+    namespace = row.tag.removesuffix("row")
+    column = -1
+    for cell in row:
+        column = column_index(cell.get("r")) if cell.get("r") else column + 1
+        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+        if kind == "inlineStr":
+            yield column, Cell(text="".join(map(_text, cell.findall(f"{namespace}is"))))
+        elif value and kind in ("s", "str"):
+            yield column, Cell(text=shared[int(value)] if kind == "s" else _unescaped(value))
+        elif value:
+            yield column, Cell(number=float(value)) if kind == "n" else Cell(other=value)
+
+
 def _text(item: ElementTree.Element) -> str:
     """The text of a plain or a formatted string, without its phonetic hints."""
     runs = (run for run in item if not run.tag.endswith("}rPh"))
     nodes = (node for run in runs for node in run.iter() if node.tag.endswith("}t"))
-    text = "".join(node.text or "" for node in nodes)
+    return _unescaped("".join(node.text or "" for node in nodes))
+
+
+def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
