@@ -1,33 +1,97 @@
-"""Jobs that load delivered files into tables, each file once however often it is offered."""
+"""Jobs that load delivered files into tables, each file once however often it is offered.
+
+One ledger, table `loaded_files`, has each file's name, a fingerprint of its content and the load
+that stored it. A stored line counts only if the ledger names its load, and the ledger is written
+last. A file's lines therefore enter and leave its table and the quarantine in one step.
+"""
+
+import logging
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from depotflow.operators.joins import lookup
-from depotflow.session import side_by_side
+from depotflow.functions.numbers import zero_if_null
+from depotflow.operators.joins import broadcast_if_small
+from depotflow.session import materialize, side_by_side
 from depotflow.sinks.tables import Store, StoredTable
-from depotflow.sources.delivery import Delivery
+from depotflow.sources.delivery import Delivery, folder_of_file
+
+log = logging.getLogger(__name__)
+
+_LEDGER = "loaded_files"
+
+
+class ChangedFileError(ValueError):
+    """A file whose rows were loaded has come again, under the same name, with other content."""
 
 
 def quarantine_rejected(store: Store, delivery: Delivery) -> DataFrame:
-    """Add the delivery's rejected lines to the quarantine table `lines`, and return that table."""
-    return _add_new_files(store.quarantine("lines"), delivery.rejected)
+    """Add the delivery's rejected lines to the quarantine, and return all that it holds."""
+    _load(store, delivery, None, replace=False)
+    return rejected_lines(store)
+
+
+def load_folder(store: Store, delivery: Delivery, folder: str, replace: bool = False) -> DataFrame:
+    """Add a folder's accepted rows to its table and the rest to the quarantine; return the table.
 
+    A file that was loaded before is skipped. New content under an old name takes the place of the
+    old in both tables. If that would take loaded rows away it needs `replace`, and otherwise raises
+    `ChangedFileError` before anything is written.
+    """
+    _load(store, delivery, folder, replace)
+    return loaded_rows(store, folder)
 
-def load_folder(store: Store, delivery: Delivery, folder: str) -> DataFrame:
-    """Add a folder's accepted rows to the table of the same name, and return that table."""
-    rows = delivery.stock_rows() if folder == "stock" else delivery.accepted(folder)
-    table = store.table(folder)
+
+def loaded_rows(store: Store, folder: str) -> DataFrame:
+    """The accepted rows of a folder's loaded files."""
+    return _current(store, store.table(folder))
+
+
+def rejected_lines(store: Store) -> DataFrame:
+    """The quarantined lines of all loaded files."""
+    return _current(store, store.quarantine("lines"))
+
+
+def _load(store: Store, delivery: Delivery, folder: str | None, replace: bool) -> None:
+    outputs = {store.quarantine("lines"): delivery.rejected}
+    if folder is not None:
+        rows = delivery.stock_rows() if folder == "stock" else delivery.accepted(folder)
+        outputs[store.table(folder)] = rows
+    ledger, load_id = store.table(_LEDGER), F.lit(uuid.uuid4().hex).alias("load_id")
+    loaded_lines = zero_if_null(F.when(folder_of_file() == folder, F.col("accepted_lines")))
+    files = delivery.files.select("file_name", "fingerprint", loaded_lines.alias("loaded"), load_id)
+    if ledger.exists:
+        files = _new_or_changed(files, ledger.read(), replace)
+        names = broadcast_if_small(files.select("file_name"))
+        outputs = {table: rows.join(names, "file_name", "semi") for table, rows in outputs.items()}
+        files = files.unionByName(ledger.read().join(names, "file_name", "left_anti"))
     side_by_side(
         store.spark,
-        lambda: quarantine_rejected(store, delivery),
-        lambda: _add_new_files(table, rows),
+        *(partial(table.append, rows.select("*", load_id)) for table, rows in outputs.items()),
     )
-    return table.read()
+    ledger.replace(files)
+
+
+def _new_or_changed(files: DataFrame, ledger: DataFrame, replace: bool) -> DataFrame:
+    known = ledger.select("file_name", F.struct("fingerprint", "loaded").alias("known"))
+    compared = materialize(files.join(known, "file_name", "left"))
+    differs = ~F.col("known.fingerprint").eqNullSafe(F.col("fingerprint"))
+    overwriting = compared.where(differs & (F.col("known.loaded") > 0))
+    count, example = overwriting.agg(F.count("*"), F.min("file_name")).first()
+    if count and not replace:
+        raise ChangedFileError(
+            f"{count} loaded files, such as {example}, have other content now; "
+            "rename them if they are new, or load with replace=True if they are corrections"
+        )
+    if count:
+        log.warning("replacing the rows of %d changed files, such as %s", count, example)
+    only_checked_so_far = F.col("loaded") > F.col("known.loaded")
+    return compared.where(differs | only_checked_so_far).drop("known")
 
 
-def _add_new_files(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """Each table knows its own files, so a stop between two tables loses and doubles nothing."""
-    if table.exists:
-        rows = lookup(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
-    table.append(rows)
-    return table.read()
+def _current(store: Store, table: StoredTable) -> DataFrame:
+    entry = ["file_name", "load_id"]
+    ledger = broadcast_if_small(store.table(_LEDGER).read().select(*entry))
+    return table.read().join(ledger, entry, "semi").drop("load_id")

@@ -83,7 +83,8 @@ DELIVERED_TABLES = f"""
 {CHECKED},
 sales_journal AS ({accepted("sales")}),
 closing_stock AS (
-    SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, * FROM ({STOCK_ROWS})),
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, * FROM ({STOCK_ROWS})
+    WHERE warehouse IS NOT NULL),
 evaluation AS ({accepted("evaluation")}),
 box_sizes AS ({accepted("boxes")}),
 reserves AS ({accepted("reserves")}),

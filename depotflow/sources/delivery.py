@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.text import matches, parse_sale_date, split_record, unquote
-from depotflow.operators.joins import lookup
-from depotflow.operators.sequences import fill_down, number_rows
+from depotflow.operators.joins import broadcast_if_small, lookup
+from depotflow.operators.sequences import fill_down
 from depotflow.operators.stock import drop_blank_codes
 from depotflow.session import materialize_by
 from depotflow.sources.layouts import KIND_PATTERNS, KIND_TYPES, LAYOUTS, Layout
 
 LINE = ("file_name", "line_no")
+_KINDS = {field.column: field.kind for layout in LAYOUTS.values() for field in layout.fields}
 
 
 def folder_of_file() -> Column:
@@ -35,28 +36,48 @@ class Delivery:
         """The lines that cannot be loaded, with reason 'header', 'malformed' or 'value'."""
         return self._checked.where(F.isnull("accepted_in")).select(*LINE, "line_text", "reason")
 
+    @property
+    def files(self) -> DataFrame:
+        """Each file that has data lines, with a `fingerprint` of them and its accepted_lines."""
+        return self._checked.groupBy("file_name").agg(
+            F.bit_xor("line_hash").alias("fingerprint"),
+            F.count("accepted_in").alias("accepted_lines"),
+        )
+
     def accepted(self, folder: str) -> DataFrame:
         """A folder's good lines as typed columns. Codes and barcodes stay text, zeros and all."""
-        typed = [
-            F.get("values", index).try_cast(KIND_TYPES[field.kind]).alias(field.column)
-            for index, field in enumerate(LAYOUTS[folder].fields)
-        ]
-        return self._checked.where(F.col("accepted_in") == folder).select(*LINE, *typed)
+        columns = [field.column for field in LAYOUTS[folder].fields]
+        return self._checked.where(F.col("accepted_in") == folder).select(*LINE, *columns)
 
     def stock_rows(self) -> DataFrame:
         """The product rows of the stock reports, each with the warehouse of its block."""
-        labelled = fill_down(self.accepted("stock"), "warehouse", "line_no", ["file_name"])
-        return drop_blank_codes(labelled).drop("filled_from")
+        return self._numbered_stock_rows().drop("row_no")
 
     def as_tables(self) -> dict[str, DataFrame]:
-        """The seven input tables that the delivery stands for."""
+        """The seven input tables that the delivery stands for.
+
+        A stock row above the first label of its own file belongs to no warehouse and is left out.
+        """
         tables = {layout.table: self.accepted(folder) for folder, layout in LAYOUTS.items()}
-        tables["closing_stock"] = number_rows(self.stock_rows(), "row_no", [], LINE)
+        tables["closing_stock"] = self._numbered_stock_rows().dropna(subset=["warehouse"])
         return {name: rows.drop(*LINE) for name, rows in tables.items()}
 
+    def _numbered_stock_rows(self) -> DataFrame:
+        """A row_no may leave gaps, so it is line_no plus the length of the earlier files."""
+        rows = self.accepted("stock")
+        by_name = Window.partitionBy(folder_of_file()).orderBy("file_name")
+        before = F.sum(F.max("line_no")).over(by_name) - F.max("line_no")
+        offsets = broadcast_if_small(rows.groupBy("file_name").agg(before.alias("offset")))
+        numbered = lookup(rows, offsets, ["file_name"], "inner").withColumn(
+            "row_no", F.col("offset") + F.col("line_no")
+        )
+        own_label = F.when(F.col("filled_from") > F.col("offset"), F.col("warehouse"))
+        labelled = fill_down(numbered, "warehouse", "row_no").withColumn("warehouse", own_label)
+        return drop_blank_codes(labelled).select(*rows.columns, "row_no")
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: `reason` and line_text if rejected, else `values` and `accepted_in`.
+    """One row per data line: `reason` and line_text if rejected, else typed values and accepted_in.
 
     Each file's header is joined to its lines, so files with different column orders, and the
     splits of one long file, are all checked in the same stage.
@@ -70,6 +91,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(fields.isNull() | (F.size(fields) != F.col("width")), "malformed")
         .when(F.array_contains(F.zip_with("values", "kinds", _fits_kind), False), "value")
     )
+    values = [
+        F.when(reason.isNull(), F.get("values", _index_of(column)).try_cast(KIND_TYPES[kind]))
+        for column, kind in _KINDS.items()
+    ]
     return (
         lookup(data, headers, ["file_name"])
         .withColumn("fields", split_record(F.col("line_text")))
@@ -79,12 +104,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
             *LINE,
             reason,
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-            F.when(reason.isNull(), F.col("values")).alias("values"),
+            F.xxhash64("line_no", "line_text", "width", "places").alias("line_hash"),
+            *(value.alias(column) for value, column in zip(values, _KINDS, strict=True)),
             F.when(reason.isNull(), folder_of_file()).alias("accepted_in"),
         )
     )
 
 
+def _index_of(column: str) -> Column:
+    """Where a column stands among the required fields of the row's folder; -1 if it has none."""
+    return F.array_position("columns", column).cast("int") - 1
+
+
 def _usable_headers(header_lines: DataFrame) -> DataFrame:
     """For each file that names every required header once: its width and where those fields are."""
     names = F.col("names")
@@ -105,6 +136,7 @@ def _usable_headers(header_lines: DataFrame) -> DataFrame:
             F.size(names).alias("width"),
             F.transform(required, place_of).alias("places"),
             _per_folder(lambda layout: [field.kind for field in layout.fields]).alias("kinds"),
+            _per_folder(lambda layout: [field.column for field in layout.fields]).alias("columns"),
         )
     )
 

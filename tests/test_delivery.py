@@ -7,11 +7,18 @@ from decimal import Decimal
 
 import pytest
 
-from depotflow.plans.loads import load_folder
+from depotflow.plans.loads import (
+    ChangedFileError,
+    load_folder,
+    loaded_rows,
+    quarantine_rejected,
+    rejected_lines,
+)
 from depotflow.sources.delivery import Delivery
 from depotflow.sources.files import read_delivery, unpack_archive
 from depotflow.sources.layouts import LAYOUTS
 from tests.compare import rows_of
+from tests.stops import stopped_at_commit
 from tests.tables import archived, frame
 
 SALES_HEADER = "date,warehouse,code,sku,quantity,cogs"
@@ -76,6 +83,9 @@ def test_warehouse_labels_fill_down_within_a_file_only(spark):
     delivery = delivery_of(spark, {"stock/1.csv": first, "stock/2.csv": [*top, ",P4,,,,,1,1"]})
     expected = [("P1", "A"), ("P3", "A"), ("P4", None)]
     assert rows_of(delivery.stock_rows(), "code", "warehouse") == expected
+    assert rows_of(
+        delivery.as_tables()["closing_stock"], "row_no", "code"
+    ) == [(5, "P1"), (7, "P3")]
 
 
 def test_a_stock_report_may_be_a_workbook(spark, tmp_path):
@@ -118,6 +128,38 @@ def test_loading_a_file_again_adds_no_rows(spark, store):
     both = delivery_of(spark, {"sales/1.csv": lines, "sales/2.csv": lines})
     for _ in range(2):
         loaded = rows_of(load_folder(store, both, "sales"), "file_name", "line_no")
-        rejected = rows_of(store.quarantine("lines").read(), "file_name", "line_no")
+        rejected = rows_of(rejected_lines(store), "file_name", "line_no")
         assert loaded == [(f"sales/{file}.csv", line) for file in (1, 2) for line in (2, 3)]
         assert rejected == [("sales/1.csv", 4), ("sales/2.csv", 4)]
+
+
+def codes_and_reasons(store):
+    return rows_of(loaded_rows(store, "sales"), "code"), rows_of(rejected_lines(store), "reason")
+
+
+@pytest.mark.parametrize("stop", [1, 2])
+def test_new_content_under_a_loaded_name_is_refused_or_replaces_in_one_step(spark, store, stop):
+    old = delivery_of(spark, {"sales/1.csv": [SALES_HEADER, ",W,old,S,1,2", "cut"]})
+    new = delivery_of(spark, {"sales/1.csv": [SALES_HEADER, ",W,P,S,x,2", ",W,new,S,1,2"]})
+    load_folder(store, old, "sales")
+    with pytest.raises(ChangedFileError, match="sales/1.csv"):
+        load_folder(store, new, "sales")
+    with stopped_at_commit(stop, committed=True):
+        load_folder(store, new, "sales", replace=True)
+    assert codes_and_reasons(store) == ([("old",)], [("malformed",)])
+    load_folder(store, new, "sales", replace=True)
+    assert codes_and_reasons(store) == ([("new",)], [("value",)])
+
+
+def test_a_file_with_a_mended_header_leaves_the_quarantine(spark, store):
+    for header in (SALES_HEADER.upper(), SALES_HEADER):
+        load_folder(store, delivery_of(spark, {"sales/1.csv": [header, ",W,P,S,1,2"]}), "sales")
+    assert codes_and_reasons(store) == ([("P",)], [])
+
+
+def test_a_file_that_was_only_checked_can_still_be_loaded(spark, store):
+    delivery = delivery_of(spark, {"sales/1.csv": [SALES_HEADER, ",W,P,S,1,2", "cut"]})
+    quarantine_rejected(store, delivery)
+    load_folder(store, delivery, "sales")
+    quarantine_rejected(store, delivery)
+    assert codes_and_reasons(store) == ([("P",)], [("malformed",)])
