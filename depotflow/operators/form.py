@@ -1,5 +1,7 @@
 """The order form: one line per branch and product, with what to order and how urgently."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,10 @@ def recommend(lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def form_order(lines: DataFrame) -> DataFrame:
+def form_order(lines: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     """Add line_no: per branch by priority, explicit before fallback, then by product."""
     order = ["priority", "is_fallback", *[F.asc_nulls_last(name) for name in PRODUCT]]
-    return number_rows(lines, "line_no", ["branch"], order)
+    return number_rows(lines, "line_no", ["branch"], order, drop)
 
 
 def form_columns(form: DataFrame) -> DataFrame:

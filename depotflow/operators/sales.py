@@ -101,11 +101,36 @@ def avg_monthly_sales(sold: DataFrame) -> DataFrame:
     Takes `branch_sales` rows or stored monthly totals. The mean needs only the totals and the
     number of months, so the months travel as bits, 64 to a row, rather than as a row each.
     """
+    return _demand(_fold_months(sold, "branch"))
+
+
+def warehouse_tallies(sales: DataFrame, central: str) -> DataFrame:
+    """The journal folded per warehouse and code, from which both shares and demand follow.
+
+    Rows without a code or a date keep tallies of their own, since they count toward the shares.
+    """
+    shops = sales.where(F.col("warehouse") != central)
+    return _fold_months(shops.withColumn("month_start", month_of(F.col("sold_at"))), "warehouse")
+
+
+def tallied_demand(tallies: DataFrame, chain: Chain) -> DataFrame:
+    """`avg_monthly_sales` from `warehouse_tallies`."""
+    in_branches = assign_branch(tallies.dropna(subset=["code", "months"]), chain)
+    return _demand(in_branches.repartition("branch", "code"))
+
+
+def _fold_months(rows: DataFrame, place: str) -> DataFrame:
     month = month_number("month_start")
     month_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(month, F.lit(64)))
+    stretch = F.shiftright(month, 6).alias("stretch")
+    months = F.bit_or(month_bit).alias("months")
+    return rows.groupBy(place, "code", stretch).agg(months, *sales_totals()).drop("sale_rows")
+
+
+def _demand(tallies: DataFrame) -> DataFrame:
     totals = (
-        sold.groupBy("branch", "code", F.shiftright(month, 6))
-        .agg(F.bit_or(month_bit).alias("months"), *sales_totals())
+        tallies.groupBy("branch", "code", "stretch")
+        .agg(F.bit_or("months").alias("months"), *sales_totals())
         .groupBy("branch", "code")
         .agg(F.sum(F.bit_count("months")).alias("active_months"), *sales_totals())
     )

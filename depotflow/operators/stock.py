@@ -47,13 +47,12 @@ def is_described() -> Column:
 
 def clean_stock(report: DataFrame, chain: Chain) -> DataFrame:
     """The report's product rows, each naming its warehouse, within the chain and its categories."""
-    return (
-        label_report(report)
-        .drop("filled_from")
-        .transform(drop_blank_codes)
-        .transform(filter_warehouses, chain)
-        .transform(filter_categories, chain)
-    )
+    return keep_orderable_rows(label_report(report).drop("filled_from"), chain)
+
+
+def keep_orderable_rows(labelled: DataFrame, chain: Chain) -> DataFrame:
+    """Of rows that name their warehouse, the products within the chain and its categories."""
+    return filter_categories(filter_warehouses(drop_blank_codes(labelled), chain), chain)
 
 
 def central_stock(stock: DataFrame, chain: Chain) -> DataFrame:

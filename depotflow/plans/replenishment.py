@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.operators import central, cover, form, history, lookups, orders, sales, stock
 from depotflow.rules import Rules
+from depotflow.session import materialize, side_by_side
 from depotflow.sources.chain import Chain
 from depotflow.sources.tables import Tables
 
@@ -139,6 +140,7 @@ class Replenishment:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of all forms, not yet in order."""
+        self.read_large_inputs_once()
         return form.form_lines(self._offer(self.positions), self.demand, self.rules)
 
     @cached_property
@@ -146,6 +148,11 @@ class Replenishment:
         """The numbered lines of all forms. Numbering computes them, into the shared folder."""
         return form.form_order(self.lines)
 
+    @cached_property
+    def figures(self) -> DataFrame:
+        """Like `form`, without the texts that describe a product and make up most of its size."""
+        return form.form_order(self.lines, drop=stock.VARIANT)
+
     @cached_property
     def cells(self) -> DataFrame:
         """What each branch may order of each code.
@@ -168,7 +175,7 @@ class Replenishment:
     @cached_property
     def ordered_lines(self) -> DataFrame:
         """The numbered lines with their checked orders."""
-        return orders.updated_stock(orders.validate_form(self.form, self.standing))
+        return orders.updated_stock(orders.validate_form(self.figures, self.standing))
 
     @cached_property
     def order_totals(self) -> DataFrame:
@@ -200,5 +207,25 @@ class Replenishment:
         """The cover rows that are short, with their `goods`."""
         return self.cover.where(F.col("shortfall_qty") > 0).join(self.goods, "code", "left")
 
+    def read_large_inputs_once(self) -> None:
+        """Keep the clean report and the folded journal in the shared folder, for all later steps.
+
+        This pays for a job that needs both shares and demand, and several views of the stock.
+        Results that are in use already, or were assigned, stay as they are.
+        """
+
+        def keep_stock() -> None:
+            if "stock" not in vars(self):
+                self.stock = materialize(self.stock)
+
+        def fold_journal() -> None:
+            if not {"shares", "demand", "sold"} & vars(self).keys():
+                tallies = materialize(sales.warehouse_tallies(self.sales, self.rules.central))
+                totals = sales.warehouse_sales(tallies, self.rules.central)
+                self.shares = sales.warehouse_share(totals, self.rules)
+                self.demand = sales.tallied_demand(tallies, self.chain)
+
+        side_by_side(self.spark, keep_stock, fold_journal)
+
     def _offer(self, positions: DataFrame) -> DataFrame:
         return form.offer(positions, self.master, self.supply, self.branch_shares, self.rules)

@@ -50,7 +50,7 @@ def priority_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form lines whose recommendation is not available, not needed, or negative."""
-    return order_reports.recommendation_conflicts(Replenishment.open(spark, data_dir).form)
+    return order_reports.recommendation_conflicts(Replenishment.open(spark, data_dir).figures)
 
 
 def form_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
