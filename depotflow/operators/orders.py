@@ -56,6 +56,15 @@ def validate_form(form: DataFrame, standing: DataFrame) -> DataFrame:
     return form.join(placed, ["branch", "line_no"], "left").withColumn("is_valid", within_limit())
 
 
+def form_cells(form: DataFrame) -> DataFrame:
+    """Numbered lines folded per branch and code, with the line_no that takes the order."""
+    return form.groupBy(*CELL, "priority", "box_quant", "available_qty").agg(
+        F.min("line_no").alias("line_no"),
+        F.sum("on_hand_qty").alias("on_hand_qty"),
+        money_total("on_hand_cogs").alias("on_hand_cogs"),
+    )
+
+
 def updated_stock(validated: DataFrame) -> DataFrame:
     """Add accepted_qty, which is 0 without a valid entry, and the stock after the order."""
     accepted = F.when(F.col("is_valid"), F.col("requested_qty")).otherwise(0.0)
@@ -82,10 +91,11 @@ def judge_entries(entries: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup(entries, limits, CELL).withColumn("verdict", verdict).drop("has_line")
 
 
-def order_totals(updated: DataFrame, chain: Chain) -> DataFrame:
+def order_totals(updated: DataFrame, chain: Chain, lines: Column | int = 1) -> DataFrame:
     """One row per branch that sums `updated_stock` rows, in all and for each priority.
 
-    The priorities' units are in on_hand_a to on_hand_d and after_a to after_d.
+    The priorities' units are in on_hand_a to on_hand_d and after_a to after_d. Each row stands for
+    so many `lines`.
     """
     by_priority = [
         total(F.when(F.col("priority") == p, F.col(units))).alias(f"{name}_{p.lower()}")
@@ -93,8 +103,8 @@ def order_totals(updated: DataFrame, chain: Chain) -> DataFrame:
         for p in PRIORITIES
     ]
     totals = updated.groupBy("branch").agg(
-        F.count_if("is_valid").alias("accepted_lines"),
-        F.count_if(~F.col("is_valid")).alias("refused_lines"),
+        total(F.when(F.col("is_valid"), lines)).alias("accepted_lines"),
+        total(F.when(~F.col("is_valid"), lines)).alias("refused_lines"),
         *[total(name).alias(name) for name in ("accepted_qty", "on_hand_qty", "updated_qty")],
         money_total("on_hand_cogs").alias("on_hand_cogs"),
         *by_priority,

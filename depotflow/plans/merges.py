@@ -1,6 +1,7 @@
 """Jobs that bring a stored table up to date. Each can be repeated after a stop without harm."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from depotflow.functions.numbers import money_total, total
 from depotflow.operators import form, lookups, orders, sales
 from depotflow.operators.history import with_month_start
+from depotflow.operators.joins import laid_out_by, narrow_to
 from depotflow.rules import Rules
 from depotflow.session import materialize, side_by_side
 from depotflow.sinks.tables import Store, StoredTable
+from depotflow.sinks.upserts import UpsertTable
 from depotflow.sources.chain import Chain
 from depotflow.sources.delivery import LINE, Delivery
 from depotflow.sources.tables import SCHEMAS
@@ -72,7 +75,7 @@ def merge_snapshots(store: Store, snapshots: DataFrame, source: str) -> DataFram
     side_by_side(
         store.spark,
         lambda: quarantine.put(source, unkeyed.select(*SCHEMAS["inventory_history"])),
-        lambda: _merge_by_month(table, summed, _POSITION, newest),
+        lambda: _merge_by_month(table, materialize(summed), _POSITION, newest),
     )
     return _with_change_kind(table, "restated")
 
@@ -80,42 +83,59 @@ def merge_snapshots(store: Store, snapshots: DataFrame, source: str) -> DataFram
 def merge_monthly_sales(table: StoredTable, journal: DataFrame, chain: Chain) -> DataFrame:
     """Add the journal's loads that are newer than the last one merged to the monthly totals.
 
-    A load must be complete when it is offered. Returns the table with what this call did to each
-    row.
+    `journal` is read once, and need hold only the new loads. A load must be complete when it is
+    offered. Returns the table with what this call did to each row.
     """
     loaded_at = F.col("loaded_at")
     if merged_until := table.progress.get("merged_until"):
         journal = journal.where(loaded_at > F.lit(merged_until).cast("timestamp_ntz"))
-    merged_until = journal.agg(F.max(loaded_at).cast("string")).first()[0] or merged_until
+    keys = ["branch", "month_start", "code"]
+    totals = [*sales.sales_totals(), F.max(loaded_at).alias("loaded_at")]
+    monthly = materialize(sales.branch_sales(journal, chain).groupBy(*keys).agg(*totals))
+    merged_until = monthly.agg(F.max(loaded_at).cast("string")).first()[0] or merged_until
     added = [
         F.sum("sale_rows").alias("sale_rows"),
         F.sum("quantity").alias("quantity"),
         money_total("cogs").alias("cogs"),
     ]
-    monthly = sales.monthly_sales(sales.branch_sales(journal, chain))
-    keys = ["branch", "month_start", "code"]
-    _merge_by_month(table, monthly, keys, added, merged_until=merged_until)
+    _merge_by_month(table, monthly.drop("loaded_at"), keys, added, merged_until=merged_until)
     return _with_change_kind(table, "updated")
 
 
+def standing_table(store: Store) -> UpsertTable:
+    """The table that `upsert_entries` maintains."""
+    return UpsertTable(store.table("standing_requests"), orders.CELL)
+
+
 def upsert_entries(store: Store, entries: DataFrame) -> DataFrame:
-    """Apply a batch of order entries to table `standing_requests`, and return that table.
+    """Apply a batch of order entries to `standing_table`, and return that table.
 
     New entries go to a log first. The log recognises an entry that is sent again in a later batch,
-    and lets the next call finish the work if this one stops halfway.
+    and lets the next call finish the work if this one stops halfway. Of both tables, only the rows
+    that the batch names are fetched.
     """
-    entry_log, standing = store.table("entry_log"), store.table("standing_requests")
+    entry_log, key = store.table("entry_log"), ["request_id"]
+    _apply_logged_entries(store, entry_log)
     unseen = entries.distinct()
     if entry_log.exists:
-        unseen = unseen.join(entry_log.read(), "request_id", "left_anti")
-    entry_log.append(unseen)
-    waiting = entry_log.parts[standing.progress.get("applied_parts", 0) :]
-    logged = entry_log.read(waiting)
-    store.quarantine("entries").put(waiting[0], logged.where(~orders.names_cell()))
+        seen = narrow_to(entry_log.read().select(*key), entries, key)
+        unseen = unseen.join(seen, key, "left_anti")
+    entry_log.append(unseen.sortWithinPartitions(*key), merge=partial(laid_out_by, keys=key))
+    _apply_logged_entries(store, entry_log)
+    return standing_table(store).read()
+
+
+def _apply_logged_entries(store: Store, entry_log: StoredTable) -> None:
+    """Bring the standing entries up to the log, which is never more than one batch ahead."""
+    standing, batch_id = standing_table(store), entry_log.last_batch
+    if standing.last_batch == batch_id:
+        return
+    logged = entry_log.read_last_batch()
+    store.quarantine("entries").append(logged.where(~orders.names_cell()), batch_id)
     counted = logged.where(orders.names_cell()).withColumn("entries", F.lit(1))
-    if standing.exists:
-        counted = counted.unionByName(standing.read())
-    return standing.replace(orders.fold_entries(counted), applied_parts=len(entry_log.parts))
+    if standing.last_batch >= 0:
+        counted = counted.unionByName(standing.read_keys_of(logged))
+    standing.upsert(orders.fold_entries(counted), batch_id)
 
 
 def open_stock_ledger(table: StoredTable, stock: DataFrame) -> None:
@@ -171,16 +191,16 @@ def _merge_by_month(
 ) -> None:
     """Merge rows that are unique by `keys`, reading and rewriting only the months that they touch.
 
-    Every row remembers the first and the last merge that brought its key.
+    `incoming` is read twice, so materialize it. Every row remembers the first and the last merge
+    that brought its key.
     """
     merge_no = table.progress.get("merges", 0) + 1
     merged = incoming.withColumns({"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no)})
     if table.exists:
-        stamped = materialize(merged)
-        months = stamped.select(F.col("month_start").cast("string")).distinct().collect()
+        months = merged.select(F.col("month_start").cast("string")).distinct().collect()
         stamps = F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")
         touched = table.read(row["month_start"] for row in months)
-        merged = touched.unionByName(stamped).groupBy(*keys).agg(*combined, *stamps)
+        merged = touched.unionByName(merged).groupBy(*keys).agg(*combined, *stamps)
     table.put_partitioned(F.col("month_start"), merged, merges=merge_no, **progress)
 
 

@@ -1,11 +1,14 @@
 """Queries that load the archived delivery and keep stored tables up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators import allocation, central
 from depotflow.plans import loads, merges, prepare
 from depotflow.plans.replenishment import Replenishment
+from depotflow.session import side_by_side
 from depotflow.sinks.tables import Store
 from depotflow.sources.delivery import LINE, Delivery, folder_of_file
 from depotflow.sources.files import read_delivery, unpack_archive
@@ -80,11 +83,16 @@ def merge_monthly_sales(
     spark: SparkSession, data_dir: str, first_new_load: str = "2024-12-01"
 ) -> DataFrame:
     """Monthly sales, stored up to `first_new_load` and then brought up to date with later loads."""
-    flow = Replenishment.open(spark, data_dir)
-    table = Store.scratch(spark, "monthly").table("monthly_sales")
+    flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "monthly")
+    table = store.table("monthly_sales")
     earlier = F.col("loaded_at") < F.lit(first_new_load).cast("timestamp_ntz")
-    merges.merge_monthly_sales(table, flow.sales.where(earlier), flow.chain)
-    return merges.merge_monthly_sales(table, flow.sales, flow.chain)
+    # The later loads get files of their own, as they have when they arrive night by night.
+    _, new_loads = side_by_side(
+        spark,
+        partial(merges.merge_monthly_sales, table, flow.sales.where(earlier), flow.chain),
+        partial(store.table("new_loads").replace, flow.sales.where(~earlier).drop("sku")),
+    )
+    return merges.merge_monthly_sales(table, new_loads, flow.chain)
 
 
 def standing_requests(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -93,7 +101,7 @@ def standing_requests(spark: SparkSession, data_dir: str, batches: int = 2) -> D
     store = Store.scratch(spark, "requests")
     for arrival in range(1, batches + 1):
         merges.upsert_entries(store, entries.where(F.col("arrival") == arrival).drop("arrival"))
-    return store.table("standing_requests").read()
+    return merges.standing_table(store).read()
 
 
 def post_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

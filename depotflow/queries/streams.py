@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow.operators.sales import SALE
 from depotflow.plans.replenishment import Replenishment
 from depotflow.sinks.tables import Store
 from depotflow.sources.delivery import folder_of_file
@@ -14,6 +15,8 @@ from depotflow.sources.tables import Tables
 from depotflow.streaming import files, orders, sales
 from depotflow.streaming.backfill import backfill_entries, backfill_files, backfill_journal
 
+_SOLD = ("sold_at", "warehouse", "code", "quantity", "cogs")
+
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for each sales file, loaded exactly once as it lands."""
@@ -26,28 +29,29 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale once, although the tills sometimes send it again."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "stream")
-    backfill_journal(tables["sales_journal"], store, sales.distinct_sales_job)
+    backfill_journal(tables["sales_journal"], store, sales.distinct_sales_job, SALE)
     return store.table("distinct_sales").read()
 
 
 def stream_branch_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average monthly demand per branch and code, kept current as sales arrive."""
     flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "stream")
-    backfill_journal(flow.sales, store, partial(sales.branch_demand_job, chain=flow.chain))
+    backfill_journal(flow.sales, store, partial(sales.branch_demand_job, chain=flow.chain), _SOLD)
     return sales.demand_table(store).read()
 
 
 def stream_warehouse_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouses' sales shares, kept current as sales arrive."""
     flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "stream")
-    backfill_journal(flow.sales, store, partial(sales.warehouse_shares_job, rules=flow.rules))
+    job = partial(sales.warehouse_shares_job, rules=flow.rules)
+    backfill_journal(flow.sales, store, job, ["warehouse", "quantity", "cogs"])
     return store.table("warehouse_shares").read()
 
 
 def stream_trailing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's branch sales in four-week windows that move on weekly."""
     flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "stream")
-    backfill_journal(flow.sales, store, partial(sales.trailing_sales_job, chain=flow.chain))
+    backfill_journal(flow.sales, store, partial(sales.trailing_sales_job, chain=flow.chain), _SOLD)
     return sales.trailing_sales_table(store).read()
 
 
@@ -55,7 +59,8 @@ def stream_reorder_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A signal for each load with which a branch has sold another full box of a code."""
     flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "stream")
     job = partial(sales.reorder_signals_job, chain=flow.chain, box_sizes=flow.box_sizes)
-    backfill_journal(flow.sales, store, job)
+    columns = ["warehouse", "code", "quantity", "loaded_at"]
+    backfill_journal(flow.sales, store, job, columns, whole_loads=True)
     return store.table("reorder_signals").read()
 
 

@@ -1,6 +1,7 @@
 """Feeding a streaming job the rows that were stored before it existed."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,46 +10,63 @@ from pyspark.sql.streaming import DataStreamWriter
 from depotflow import folders
 from depotflow.sinks.tables import Store
 from depotflow.sources.files import unpack_archive
-from depotflow.streaming.running import drain, line_stream, table_stream
+from depotflow.streaming.running import BYTES_PER_BATCH, drain, line_stream, table_stream
 
-ARRIVALS = 3
+FEWEST_ARRIVALS = 3
+ROWS_PER_ARRIVAL = 500_000_000
 
 Job = Callable[[DataFrame, Store], DataStreamWriter]
 
 
-def with_arrival(rows: DataFrame, position: Column, arrivals: int) -> DataFrame:
-    """Add `arrival`, from 1, by cutting the range of a numeric `position` into equal stretches."""
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+def with_arrival(rows: DataFrame, position: Column, arrivals: int | None = None) -> DataFrame:
+    """Add `arrival`, from 1, by cutting the range of a numeric `position` into equal stretches.
+
+    By default their number grows with the rows.
+    """
+    first, last, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    arrivals = arrivals or _arrivals_for(count)
     stretch = F.width_bucket(position, F.lit(first), F.lit(last), arrivals)
     return rows.withColumn("arrival", F.least(stretch, F.lit(arrivals)))
 
 
-def backfill_journal(journal: DataFrame, store: Store, job: Job, arrivals: int = ARRIVALS) -> None:
-    """Feed a job the sales journal in load order. A load is never split."""
+def backfill_journal(
+    journal: DataFrame, store: Store, job: Job, columns: Sequence[str], whole_loads: bool = False
+) -> None:
+    """Feed a job the `columns` that it reads of the sales journal, in load order.
+
+    With `whole_loads`, no load is split between batches.
+    """
     load_day = F.unix_date(F.col("loaded_at").cast("date"))
-    _backfill_table(with_arrival(journal, load_day, arrivals), "sales_journal", store, job)
+    _stage(with_arrival(journal, load_day).select("arrival", *columns), store)
+    limit = None if whole_loads else BYTES_PER_BATCH
+    stream = table_stream(store.spark, store.path("landing"), "sales_journal", limit)
+    _feed(store, job(stream, store))
 
 
-def backfill_entries(entries: DataFrame, store: Store, job: Job, arrivals: int = ARRIVALS) -> None:
+def backfill_entries(entries: DataFrame, store: Store, job: Job) -> None:
     """Feed a job the order entries in the order of their numbers."""
-    _backfill_table(with_arrival(entries, F.col("request_id"), arrivals), "requests", store, job)
+    _stage(with_arrival(entries, F.col("request_id")), store)
+    _feed(store, job(table_stream(store.spark, store.path("landing"), "requests"), store))
 
 
-def backfill_files(lines: DataFrame, store: Store, job: Job, arrivals: int = ARRIVALS) -> None:
-    """Feed a job archived lines as whole text files, a part of the files at a time."""
-    if lines.isEmpty():
-        lines.select("line_text").write.text(store.path("backlog/arrival=1"))
-    else:
-        arrival = F.crc32(F.col("file_name").cast("binary")) % arrivals + 1
+def backfill_files(lines: DataFrame, store: Store, job: Job) -> None:
+    """Feed a job archived lines as text files, a part at a time. A file's pieces stay together."""
+    if count := lines.count():
+        arrival = F.crc32(F.col("file_name").cast("binary")) % _arrivals_for(count) + 1
         unpack_archive(lines.withColumn("arrival", arrival), store.path("backlog"))
-    _feed(store, job(line_stream(store.spark, store.path("landing")), store))
+    else:
+        lines.select("line_text").write.text(store.path("backlog/arrival=1"))
+    _feed(store, job(line_stream(store.spark, store.path("landing"), None), store))
+
+
+def _arrivals_for(rows: int) -> int:
+    return max(FEWEST_ARRIVALS, math.ceil(rows / ROWS_PER_ARRIVAL))
 
 
-def _backfill_table(rows: DataFrame, table: str, store: Store, job: Job) -> None:
+def _stage(rows: DataFrame, store: Store) -> None:
     rows.write.parquet(store.path("backlog"), partitionBy="arrival")
     if not folders.list_names(store.spark, store.path("backlog")):
         rows.drop("arrival").write.parquet(store.path("backlog/arrival=1"))
-    _feed(store, job(table_stream(store.spark, store.path("landing"), table), store))
 
 
 def _feed(store: Store, job: DataStreamWriter) -> None:

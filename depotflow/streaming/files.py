@@ -19,14 +19,14 @@ def sales_files_job(lines: DataFrame, store: Store) -> DataStreamWriter:
     sales, quarantine = store.table("sales"), store.quarantine("lines")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        delivery, part = Delivery(number_lines(batch)), f"batch-{batch_id}"
+        delivery = Delivery(number_lines(batch))
         side_by_side(
             store.spark,
-            partial(sales.put, part, delivery.accepted("sales")),
-            partial(quarantine.put, part, delivery.rejected),
+            partial(sales.append, delivery.accepted("sales"), batch_id),
+            partial(quarantine.append, delivery.rejected, batch_id),
         )
-        written = receipts(sales.read([part]), quarantine.read([part]))
-        store.table("sales_receipts").put(part, written)
+        written = receipts(sales.read_last_batch(), quarantine.read_last_batch())
+        store.table("sales_receipts").append(written, batch_id)
 
     sales_lines = lines.where(folder_of_file() == "sales")
     return checkpointed(sales_lines, "append", store, "sales_files").foreachBatch(load)

@@ -1,18 +1,21 @@
 """Jobs over a stream of order entries, judged against forms that stay fixed while they run."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from depotflow.functions.numbers import money_total
+from depotflow.functions.numbers import money_total, total, zero_if_null
 from depotflow.operators import orders
+from depotflow.operators.joins import laid_out_by, narrow_to
 from depotflow.rules import PRIORITIES, Rules
 from depotflow.session import materialize
 from depotflow.sinks.tables import Store
+from depotflow.sinks.upserts import UpsertTable
 from depotflow.sources.chain import Chain
 from depotflow.streaming.repeats import first_sightings
 from depotflow.streaming.running import checkpointed
-from depotflow.streaming.upserts import UpsertTable
 
 _PUBLISHED_TOTALS = (
     "branch",
@@ -24,6 +27,8 @@ _PUBLISHED_TOTALS = (
     "min_fill",
     "max_fill",
 )
+# Orders are added and taken back in decimals, so that the totals do not depend on the batches.
+_EXACT, _EXACT_TOTAL = "decimal(27,12)", "decimal(38,12)"
 
 
 def verdicts_job(entries: DataFrame, store: Store, cells: DataFrame) -> DataStreamWriter:
@@ -36,9 +41,9 @@ def verdicts_job(entries: DataFrame, store: Store, cells: DataFrame) -> DataStre
     logged, verdicts = store.table("entries"), store.table("verdicts")
 
     def answer(new_entries: DataFrame, batch_id: int) -> None:
-        part = f"batch-{batch_id}"
-        logged.put(part, new_entries)
-        verdicts.put(part, orders.judge_entries(logged.read([part]), cells))
+        logged.append(new_entries, batch_id)
+        batch = logged.read_last_batch()
+        verdicts.append(orders.judge_entries(batch, narrow_to(cells, batch, orders.CELL)), batch_id)
 
     return checkpointed(first_sightings(entries), "update", store, "verdicts").foreachBatch(answer)
 
@@ -48,7 +53,8 @@ def order_totals_job(
 ) -> DataStreamWriter:
     """Replace table `order_totals`, each branch's mix and room after its order, after each batch.
 
-    The stock on the forms is summed once. Each batch then visits only the cells with an entry.
+    The stock on the forms is summed once. A batch fetches only its own cells, takes their former
+    orders out of the running sums and puts the new ones in.
     """
     cells = _fixed_cells(store, cells)
     stock = cells.groupBy("branch", "priority").agg(
@@ -57,21 +63,61 @@ def order_totals_job(
     before_orders = materialize(orders.without_orders(stock))
     limits = cells.select(*orders.CELL, "priority", "available_qty")
     standing = UpsertTable(store.table("standing_entries"), orders.CELL)
-    published = store.table("order_totals")
+    sums, published = store.table("order_sums"), store.table("order_totals")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= standing.last_batch:
+            return
+        changes, typed = [], batch
+        if standing.last_batch >= 0:
+            former = materialize(standing.read_keys_of(batch))
+            changes, typed = [sums.read(), _signed(former, -1)], batch.union(former[batch.columns])
+        latest = orders.standing_entries(typed)
+        on_forms = latest.join(narrow_to(limits, batch, orders.CELL), list(orders.CELL))
+        judged = materialize(on_forms.withColumn("is_valid", orders.within_limit()))
+        if sums.last_batch < batch_id:
+            sums.replace(_add_up([*changes, _signed(judged, 1)]), batch_id=batch_id)
+        published.replace(_outlook(before_orders, sums.read(), chain, rules), batch_id=batch_id)
+        # The entries go last: until they show this batch, a replay still finds the former ones.
+        standing.upsert(judged, batch_id)
+
+    return checkpointed(entries, "append", store, "order_totals").foreachBatch(publish)
+
+
+def _signed(judged: DataFrame, sign: int) -> DataFrame:
+    """Orders as changes to the sums. One too large for a decimal is counted under its own value."""
+    accepted = F.when(F.col("is_valid"), F.col("requested_qty"))
+    exact = (sign * accepted).try_cast(_EXACT)
+    return judged.dropna(subset=["is_valid"]).select(
+        "branch",
+        "priority",
+        "is_valid",
+        F.when(exact.isNull(), accepted).alias("outsized_qty"),
+        F.lit(sign).alias("lines"),
+        exact.alias("exact_qty"),
+    )
+
+
+def _add_up(changes: list[DataFrame]) -> DataFrame:
+    return (
+        reduce(DataFrame.unionByName, changes)
+        .groupBy("branch", "priority", "is_valid", "outsized_qty")
+        .agg(
+            F.sum("lines").alias("lines"), total("exact_qty").cast(_EXACT_TOTAL).alias("exact_qty")
+        )
+        .where(F.col("lines") > 0)
+    )
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        standing.upsert(changed, batch_id)
-        typed = orders.validate_requests(limits, standing.read()).dropna(subset=["requested_qty"])
-        added = orders.updated_stock(typed.withColumn("on_hand_qty", F.lit(0.0)))
-        rows = before_orders.unionByName(added, allowMissingColumns=True)
-        outlook = orders.order_outlook(orders.order_totals(rows, chain), chain, rules)
-        published.replace(outlook.select(*_PUBLISHED_TOTALS), batch_id=batch_id)
 
-    job = checkpointed(orders.standing_entries(entries), "update", store, "order_totals")
-    return job.foreachBatch(publish)
+def _outlook(before_orders: DataFrame, sums: DataFrame, chain: Chain, rules: Rules) -> DataFrame:
+    units = F.col("exact_qty").cast("double") + zero_if_null(F.col("outsized_qty") * F.col("lines"))
+    ordered = sums.withColumns({"accepted_qty": units, "updated_qty": units})
+    rows = before_orders.unionByName(ordered, allowMissingColumns=True)
+    totals = orders.order_totals(rows, chain, lines=F.col("lines"))
+    return orders.order_outlook(totals, chain, rules).select(*_PUBLISHED_TOTALS)
 
 
 def _fixed_cells(store: Store, cells: DataFrame) -> DataFrame:
     """The cells as they were when the store was first used, so that a restart judges alike."""
     table = store.table("order_cells")
-    return table.read() if table.exists else table.replace(cells)
+    return table.read() if table.exists else table.replace(laid_out_by(cells, orders.CELL))

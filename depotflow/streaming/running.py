@@ -1,13 +1,14 @@
 """Sources for the streaming jobs, and a way to run a job over the files that have landed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from depotflow import folders
 from depotflow.sinks.tables import Store
 from depotflow.sources.files import locate_lines
 from depotflow.sources.tables import schema_of, without_nan
 
+BYTES_PER_BATCH = 2**33
 # State grows with the data, so it is kept off the heap and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,18 +19,24 @@ _STATE_SETTINGS = {
 }
 
 
-def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of Parquet files that land below `folder`, with an input table's declared schema."""
-    folders.make_folder(spark, folder)
-    reader = spark.readStream.schema(schema_of(table))
-    return without_nan(reader.parquet(folder, recursiveFileLookup=True))
+def table_stream(
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """The rows of Parquet files that land below `folder`, with an input table's declared schema.
+
+    A batch takes whole files, up to `bytes_per_batch`. Pass None if files that land together must
+    stay together, and then land only as much at a time as a batch should take.
+    """
+    reader = _reader(spark, folder, bytes_per_batch).schema(schema_of(table))
+    return without_nan(reader.parquet(folder))
 
 
-def line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of text files that land below a delivery `folder`. A file must land whole."""
-    folders.make_folder(spark, folder)
-    reader = spark.readStream.schema("value string")
-    return locate_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+def line_stream(
+    spark: SparkSession, folder: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """Like `table_stream`, for the lines of text files that land whole in a delivery folder."""
+    reader = _reader(spark, folder, bytes_per_batch).schema("value string")
+    return locate_lines(reader.text(folder, lineSep="\n"), folder)
 
 
 def checkpointed(rows: DataFrame, output_mode: str, store: Store, name: str) -> DataStreamWriter:
@@ -52,3 +59,9 @@ def drain(spark: SparkSession, job: DataStreamWriter) -> None:
         for key in unchosen:
             spark.conf.unset(key)
     query.awaitTermination()
+
+
+def _reader(spark: SparkSession, folder: str, bytes_per_batch: int | None) -> DataStreamReader:
+    folders.make_folder(spark, folder)
+    limit = {} if bytes_per_batch is None else {"maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.options(recursiveFileLookup=True, **limit)

@@ -9,14 +9,15 @@ from depotflow.functions.numbers import total, zero_if_null
 from depotflow.functions.quantities import full_boxes
 from depotflow.operators import sales
 from depotflow.operators.branches import assign_branch
+from depotflow.operators.joins import narrow_to
 from depotflow.operators.lookups import attach_box_size
 from depotflow.rules import Rules
 from depotflow.session import materialize
 from depotflow.sinks.tables import Store
+from depotflow.sinks.upserts import UpsertTable
 from depotflow.sources.chain import Chain
 from depotflow.streaming.repeats import first_sightings
 from depotflow.streaming.running import checkpointed
-from depotflow.streaming.upserts import UpsertTable
 
 WINDOW_WEEKS = 4
 _SERIES = ["branch", "code"]
@@ -24,13 +25,9 @@ _SERIES = ["branch", "code"]
 
 def distinct_sales_job(journal: DataFrame, store: Store) -> DataStreamWriter:
     """Append each sale to table `distinct_sales` once, however often and late it is sent again."""
-    table = store.table("distinct_sales")
-
-    def append(new_sales: DataFrame, batch_id: int) -> None:
-        table.put(f"batch-{batch_id}", new_sales)
-
     distinct = first_sightings(journal.select(*sales.SALE))
-    return checkpointed(distinct, "update", store, "distinct_sales").foreachBatch(append)
+    job = checkpointed(distinct, "update", store, "distinct_sales")
+    return job.foreachBatch(store.table("distinct_sales").append)
 
 
 def demand_table(store: Store) -> UpsertTable:
@@ -86,8 +83,9 @@ def reorder_signals_job(
 ) -> DataStreamWriter:
     """Append a row to table `reorder_signals` whenever a branch has sold another full box.
 
-    Loads must arrive whole and in order. The running totals live in a table and not in per-key
-    state, which would have to be handed a best seller's till lines one by one.
+    Loads must arrive whole and in order, so give a load of several files a stream without a batch
+    limit. The running totals live in a table and not in per-key state, which would have to be
+    handed a best seller's till lines one by one. A batch fetches only those of its own products.
     """
     signals = store.table("reorder_signals")
     tallies = UpsertTable(store.table("reorder_tallies"), _SERIES)
@@ -96,10 +94,12 @@ def reorder_signals_job(
     def advance(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tallies.last_batch:
             return
-        earlier = tallies.read() if tallies.last_batch >= 0 else None
-        loads = materialize(_tally_loads(batch, boxes, earlier))
+        sold = batch.groupBy(*_SERIES, "loaded_at").agg(total("quantity").alias("quantity"))
+        sold = materialize(sold)
+        earlier = tallies.read_keys_of(sold) if tallies.last_batch >= 0 else None
+        loads = materialize(_tally_loads(sold, narrow_to(boxes, sold, ["code"]), earlier))
         # The tallies go last: once they show this batch, its signals are known to be stored.
-        signals.put(f"batch-{batch_id}", loads.where("new_boxes > 0").drop("signalled"))
+        signals.append(loads.where("new_boxes > 0").drop("signalled"), batch_id)
         after = loads.groupBy(*_SERIES).agg(
             F.max_by("sold_qty", "loaded_at").alias("sold_before"),
             F.max("signalled").alias("signalled_before"),
@@ -111,9 +111,8 @@ def reorder_signals_job(
     return checkpointed(lines, "append", store, "reorder_signals").foreachBatch(advance)
 
 
-def _tally_loads(lines: DataFrame, boxes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _tally_loads(loads: DataFrame, boxes: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """After each load: units and boxes sold so far, the rise over the record, the new record."""
-    loads = lines.groupBy(*_SERIES, "loaded_at").agg(total("quantity").alias("quantity"))
     loads = attach_box_size(loads, boxes).where(F.col("box_quant").isNotNull())
     if earlier is None:
         loads = loads.withColumns({"sold_before": F.lit(0.0), "signalled_before": F.lit(0)})

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow import Replenishment
+from depotflow.sinks.upserts import UpsertTable
 from depotflow.sources.files import unpack_archive
 from depotflow.streaming import files, orders, sales
 from depotflow.streaming.running import drain, line_stream, table_stream
-from depotflow.streaming.upserts import UpsertTable
 from tests.compare import STATEMENTS, assert_matches_sql, rows_of
 from tests.small_chain import LOADED, SHOP, SOUTH, TABLES, TYPED
 from tests.stops import stopped_at_commit
@@ -83,7 +83,13 @@ def restart(job, store, table):
 
 
 @pytest.mark.parametrize(
-    ("name", "stop"), [*[(name, 1) for name in JOBS], ("stream_reorder_triggers", 2)]
+    ("name", "stop"),
+    [
+        *[(name, 1) for name in JOBS],
+        ("stream_reorder_triggers", 2),
+        ("stream_order_totals", 2),
+        ("stream_order_totals", 3),
+    ],
 )
 def test_a_batch_that_is_cut_off_and_replayed_counts_once(messy, messy_dir, store, name, stop):
     table, job_for, output = JOBS[name]
@@ -135,7 +141,8 @@ def test_forms_need_no_journal_once_demand_and_shares_are_maintained(spark, stor
 
 def test_order_totals_fall_when_a_cell_is_typed_over(spark, store):
     job = JOBS["stream_order_totals"][1](flow_over(spark, TABLES))
-    for request_id, minute, quantity, accepted in ((1, 0, 24, 24), (2, 9, 12, 12), (3, 5, 1, 12)):
+    entries = [(0, 24, 24), (1, -1e300, -1e300), (2, -1e14, -1e14), (9, 0.1, 0.1), (5, 1, 0.1)]
+    for request_id, (minute, quantity, accepted) in enumerate(entries):
         entry = (request_id, TYPED + timedelta(minutes=minute), "north", "P1", quantity)
         land(frame(spark, "requests", [entry]), store, request_id)
         restart(job, store, "requests")
@@ -143,10 +150,20 @@ def test_order_totals_fall_when_a_cell_is_typed_over(spark, store):
         assert totals == [("north", accepted), ("south", 0)]
 
 
-def test_upserts_survive_compaction_and_replay(spark, store):
-    table = UpsertTable(store.table("rows"), ["key"], compact_after=2)
-    batches = [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)]]
-    for batch_id in (0, 1, 1, 2, 3, 3):
+def test_upserts_survive_compaction_and_replay(spark, store, monkeypatch):
+    monkeypatch.setattr("depotflow.sinks.tables.PARTS_PER_MERGE", 2)
+    table = UpsertTable(store.table("rows"), ["key"])
+    batches = [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)], [("d", 5)]]
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 4):
         table.upsert(spark.createDataFrame(batches[batch_id], "key string, value int"), batch_id)
-    assert rows_of(table.read()) == [("a", None), ("b", 4), ("c", 3)]
+    assert rows_of(table.read()) == [("a", None), ("b", 4), ("c", 3), ("d", 5)]
     assert len(store.table("rows").parts) == 2
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, store):
+    for name, row in enumerate(TABLES["sales_journal"][:3]):
+        land(frame(spark, "sales_journal", [row]).coalesce(1), store, name)
+    stream = table_stream(spark, store.path("landing"), "sales_journal", bytes_per_batch=1)
+    drain(spark, sales.distinct_sales_job(stream, store))
+    table = store.table("distinct_sales")
+    assert [table.read([part]).count() for part in table.parts] == [1, 1, 1]
