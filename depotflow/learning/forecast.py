@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.numbers import at_least_zero, round_half_even, total
+from depotflow.functions.numbers import at_least_zero, round_half_even, zero_if_null
 from depotflow.learning.regression import fit_linear
 from depotflow.operators.sales import with_month_numbers
 from depotflow.session import materialize
 
-TRAINING_MONTHS = 3
 # Each look-back is a span of months, counted backwards from the month being predicted.
 _LOOK_BACKS = {
     "month": (1, 1),
@@ -24,12 +23,13 @@ def forecast_demand(monthly: DataFrame) -> DataFrame:
     """Predict the latest month from the earlier ones, beside the form's average and what sold.
 
     The model is linear in the logarithms of a product's past sales, in the branch and across the
-    chain. It is fitted on the months just before the latest, each seen from its own past.
+    chain. It is fitted on every month before the latest, each seen from its own past. Only where
+    no such month has a past is there nothing to fit, and the last month is carried forward.
     """
     examples = materialize(_examples(monthly))
     features = [name for name in examples.columns if name.startswith(("own_", "chain_"))]
-    is_latest = F.col("months_back") == 0
-    predicted = fit_linear(examples.where(~is_latest), features, "label", F.col("own_quarter"))
+    is_latest = F.col("is_latest")
+    predicted = fit_linear(examples.where(~is_latest), features, "label", F.col("own_month"))
     forecast = at_least_zero(F.expm1(F.least(predicted, F.lit(_LARGEST_LOG))))
     return examples.where(is_latest).select(
         "branch", "code", "actual_qty", "baseline_qty", F.round(forecast, 6).alias("forecast_qty")
@@ -37,34 +37,41 @@ def forecast_demand(monthly: DataFrame) -> DataFrame:
 
 
 def _examples(monthly: DataFrame) -> DataFrame:
-    """One row per series and predicted month, with features drawn from earlier months only.
+    """One row per series and month after its first, with features drawn from earlier months only.
 
-    A code has at most a row per branch and month, so one shuffle by code serves all steps.
+    A code has at most a row per branch and month, so one shuffle by code serves all steps. A
+    look-back that lies before the series began takes the mean of its life so far.
     """
-    age, units = F.col("age"), F.col("quantity")
-    is_past = age > 0
-    logged = _log_units(units)
+    series = Window.partitionBy("branch", "code").orderBy("month")
+    past = series.rangeBetween(Window.unboundedPreceding, -1)
+    life = F.avg("label").over(past)
     spans = {
-        name: total(F.when(age.between(near, far), logged)) / (far - near + 1)
+        name: F.coalesce(F.avg("label").over(series.rangeBetween(-far, -near)), life)
         for name, (near, far) in _LOOK_BACKS.items()
     }
-    spans["life"] = total(F.when(is_past, logged)) / F.greatest(F.max(age), F.lit(1))
-    spans["regularity"] = F.count_if(age.between(1, 6)) / 6
-    product = Window.partitionBy("months_back", "code")
+    spans["life"] = life
+    spans["regularity"] = F.count("quantity").over(series.rangeBetween(-6, -1)) / 6
+    until = F.coalesce(F.lead("month").over(series) - 1, "last_month")
+    product = Window.partitionBy("code", "month")
     return (
         with_month_numbers(monthly, "quantity")
         .repartition("code")
-        .withColumn("months_back", F.explode(F.lit(list(range(TRAINING_MONTHS + 1)))))
-        .withColumn("age", F.col("last_month") - F.col("months_back") - F.col("month"))
-        .groupBy("months_back", "branch", "code")
-        .agg(
-            total(F.when(age == 0, units)).alias("actual_qty"),
-            round_half_even(F.avg(F.when(is_past, units))).alias("baseline_qty"),
+        .withColumns({"sold_in": F.col("month"), "until": until})
+        .withColumn("month", F.explode(F.sequence("sold_in", "until")))
+        .withColumn("quantity", F.when(F.col("month") == F.col("sold_in"), F.col("quantity")))
+        .withColumn("label", _log_units(F.col("quantity")))
+        .select(
+            "branch",
+            "code",
+            "month",
+            "label",
+            (F.col("month") == F.col("last_month")).alias("is_latest"),
+            zero_if_null("quantity").alias("actual_qty"),
+            round_half_even(F.avg("quantity").over(past)).alias("baseline_qty"),
             *[mean.alias(f"own_{name}") for name, mean in spans.items()],
         )
         .where(F.col("baseline_qty").isNotNull())
         .withColumns({f"chain_{name}": F.avg(f"own_{name}").over(product) for name in spans})
-        .withColumn("label", _log_units(F.col("actual_qty")))
     )
 
 

@@ -7,14 +7,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_ROWS_PER_FEATURE = 10
 # Sums differ in their last bits with the order of tasks; rounding keeps that out of predictions.
 _WEIGHT_DIGITS = 6
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
-    """Learn `label` from the feature columns; give `fallback` if there are too few rows."""
-    if rows.count() < _MIN_ROWS_PER_FEATURE * len(features):
+    """Learn `label` from the feature columns; give `fallback` only if there is no row at all."""
+    if rows.isEmpty():
         return fallback
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     model = LinearRegression(labelCol=label, solver="normal", regParam=1e-3).fit(assembled)

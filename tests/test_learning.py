@@ -1,5 +1,7 @@
 """The models are accurate on held-out rows, never see what they predict, and are repeatable."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +43,22 @@ def test_messy_tables_give_the_same_rows_however_split(spark, cluster_like, mess
     assert_same_rows(rows_of(model(cluster_like, messy_dir)), rows)
 
 
-def test_the_forecast_beats_the_average_and_any_constant(flow):
+def test_even_one_short_series_is_fitted_on_all_its_months(spark):
+    # Sales alternate until June, so a model that has seen those months expects a fall after a rise.
+    units = [0, 9, 0, 9, 0, 9, 9, 9, 9, 9, 5]
+    months = [("north", date(2024, month, 1), "P1", float(n)) for month, n in enumerate(units, 1)]
+    schema = "branch string, month_start date, code string, quantity double"
+    short, long = (
+        forecast.forecast_demand(spark.createDataFrame(rows, schema))
+        for rows in (months[:7], months)
+    )
+    assert short.first()["forecast_qty"] < 1
+    assert long.first()["forecast_qty"] != pytest.approx(9, abs=1e-3)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
+def test_the_forecast_beats_the_average_and_any_constant(request, spark, tables):
+    flow = Replenishment.open(spark, request.getfixturevalue(tables))
     result = as_pandas(forecast.forecast_demand(flow.monthly_sales)).set_index(["branch", "code"])
     monthly = as_pandas(flow.monthly_sales).set_index(["branch", "code"])
     is_latest = monthly.month_start == monthly.month_start.max()
