@@ -1,11 +1,10 @@
 """Product codes that are linked, directly or in chains, by the barcodes they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.components import lowest_linked
 from depotflow.operators.joins import lookup
-from depotflow.operators.sequences import number_rows
 from depotflow.session import materialize
 
 
@@ -27,28 +26,42 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
 
 
 def barcode_handovers(sales: DataFrame) -> DataFrame:
-    """Each time a barcode began to sell under another code, with the code that had it before.
+    """Each day on which a barcode sold under a code that it had not on its previous selling day.
 
-    `overlaps` says that the earlier code went on selling, so the barcode is shared, not passed on.
+    previous_code is the lowest code of that earlier day. `overlaps` says that it went on selling,
+    so the barcode is shared rather than passed on, and `is_padding` that the two codes differ only
+    by spaces around them, which is a typo. Lists and windows hold at most one entry per day.
     """
-    day = F.col("sold_at").cast("date")
-    tenures = (
+    spans = materialize(
         sales.dropna(subset=["sku", "code", "sold_at"])
         .groupBy("sku", "code")
-        .agg(F.min(day).alias("first_sold_on"), F.max(day).alias("last_sold_on"))
+        .agg(F.sort_array(F.collect_set(F.col("sold_at").cast("date"))).alias("days"))
     )
-    numbered = number_rows(tenures, "turn", ["sku"], ["first_sold_on", "code"])
-    earlier = numbered.select(
-        "sku",
-        (F.col("turn") + 1).alias("turn"),
-        F.col("code").alias("previous_code"),
-        F.col("last_sold_on").alias("previous_last_sold_on"),
+    contested = spans.groupBy("sku").count().where(F.col("count") > 1).select("sku")
+    days = (
+        lookup(spans, contested, ["sku"], "semi")
+        .select("*", F.posexplode("days").alias("turn", "day"))
+        .select(
+            "sku",
+            "code",
+            "day",
+            F.get("days", F.col("turn") - 1).alias("own_previous_day"),
+            F.get("days", F.col("turn") + 1).alias("own_next_day"),
+        )
     )
-    return numbered.join(earlier, ["sku", "turn"]).select(
-        "sku",
-        "code",
-        "first_sold_on",
-        "previous_code",
-        "previous_last_sold_on",
-        (F.col("previous_last_sold_on") > F.col("first_sold_on")).alias("overlaps"),
+    lowest = F.min(F.struct("code", "day", "own_next_day"))
+    before = F.lag(lowest).over(Window.partitionBy("sku").orderBy("day")).alias("before")
+    return (
+        lookup(days, days.groupBy("sku", "day").agg(before), ["sku", "day"])
+        .dropna(subset=["before"])
+        .where(~F.col("own_previous_day").eqNullSafe(F.col("before.day")))
+        .select(
+            "sku",
+            "code",
+            F.col("day").alias("first_sold_on"),
+            F.col("before.code").alias("previous_code"),
+            F.col("before.day").alias("previous_last_sold_on"),
+            F.col("before.own_next_day").eqNullSafe(F.col("day")).alias("overlaps"),
+            (F.trim("code") == F.trim("before.code")).alias("is_padding"),
+        )
     )

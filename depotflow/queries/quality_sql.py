@@ -113,11 +113,15 @@ SELECT code, group_code, group_codes, group_skus FROM members JOIN sizes USING (
 """
 
 BARCODE_HANDOVERS = """
-SELECT sku, code, first_sold_on, lag(code) OVER w AS previous_code,
-       lag(last_sold_on) OVER w AS previous_last_sold_on,
-       previous_last_sold_on > first_sold_on AS "overlaps"
-FROM (SELECT sku, code, min(sold_at)::DATE AS first_sold_on, max(sold_at)::DATE AS last_sold_on
-      FROM sales_journal WHERE sku IS NOT NULL AND code IS NOT NULL AND sold_at IS NOT NULL
-      GROUP BY ALL)
-WINDOW w AS (PARTITION BY sku ORDER BY first_sold_on, code) QUALIFY previous_code IS NOT NULL
+WITH days AS (
+    SELECT sku, sold_at::DATE AS day, list_sort(list(DISTINCT code)) AS codes
+    FROM sales_journal WHERE sku IS NOT NULL AND code IS NOT NULL AND sold_at IS NOT NULL
+    GROUP BY ALL),
+steps AS (
+    SELECT *, lag(day) OVER w AS previous_day, lag(codes) OVER w AS previous_codes
+    FROM days WINDOW w AS (PARTITION BY sku ORDER BY day))
+SELECT sku, code, day AS first_sold_on, previous_codes[1] AS previous_code,
+       previous_day AS previous_last_sold_on, list_contains(codes, previous_code) AS "overlaps",
+       trim(code, ' ') = trim(previous_code, ' ') AS is_padding
+FROM (SELECT *, unnest(codes) AS code FROM steps) WHERE NOT list_contains(previous_codes, code)
 """
