@@ -1,4 +1,4 @@
-"""The command line: run the whole job, write forms from stored tables, or run a single query."""
+"""The command line: write the forms, take in the returned orders, or run a single query."""
 
 import argparse
 import json
@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import fields, replace
 from pathlib import Path
 
+from depotflow.plans.intake import run_order_intake
 from depotflow.plans.replenishment import Replenishment
 from depotflow.plans.run import resume_forms, run_replenishment
 from depotflow.queries.catalog import QUERIES
@@ -36,7 +37,14 @@ def _run(arguments: argparse.Namespace) -> None:
 def _forms(arguments: argparse.Namespace) -> None:
     tables = Tables(build_session(), arguments.tables)
     flow = Replenishment(tables, _rules(tables, arguments))
-    resume_forms(flow, Store(flow.spark, arguments.output), labels=arguments.labels)
+    store = Store(flow.spark, arguments.output)
+    resume_forms(flow, store, labels=arguments.labels, workbooks=arguments.workbooks)
+
+
+def _intake(arguments: argparse.Namespace) -> None:
+    tables = Tables(build_session(), arguments.tables)
+    rules = _rules(tables, arguments)
+    run_order_intake(arguments.input, arguments.output, tables, rules, arguments.labels)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -59,7 +67,6 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="check a delivery of files and write all forms")
     run.add_argument("--input", required=True, help="folder of the delivered files")
     run.add_argument("--layout", required=True, help="folder of the chain's three layout tables")
-    run.add_argument("--workbooks", action="store_true", help="write spreadsheets as well as CSV")
     run.set_defaults(command=_run)
     _add_form_options(run)
 
@@ -67,6 +74,14 @@ def _parser() -> argparse.ArgumentParser:
     forms.add_argument("--tables", required=True, help="folder of the input tables")
     forms.set_defaults(command=_forms)
     _add_form_options(forms)
+    for command in (run, forms):
+        command.add_argument("--workbooks", action="store_true", help="write spreadsheets as well")
+
+    intake = commands.add_parser("intake", help="turn returned spreadsheets into a pick list")
+    intake.add_argument("--input", required=True, help="folder of the returned spreadsheets")
+    intake.add_argument("--tables", required=True, help="folder of the input tables")
+    intake.set_defaults(command=_intake)
+    _add_form_options(intake)
 
     query = commands.add_parser("query", help="run one ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -79,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_form_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", required=True, help="folder that receives the forms")
+    parser.add_argument("--output", required=True, help="folder that receives the results")
     parser.add_argument("--labels", type=_labels, help="'georgian', or a JSON file of headings")
     group = parser.add_argument_group("rules", "These override rules.json in the tables' folder.")
     for rule in fields(Rules):

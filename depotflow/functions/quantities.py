@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depotflow.functions.numbers import round_half_even, without_negative_zero
+from depotflow.functions.numbers import at_least_zero, round_half_even, without_negative_zero
 from depotflow.rules import Rules
 
 
@@ -49,3 +49,14 @@ def recommend_quantity(
         .when(box == 1, float(rules.starter_units))
         .otherwise(box)
     )
+
+
+def shortfall(demand: Column, on_hand: Column) -> Column:
+    """What is missing for one month; 0 without demand."""
+    return at_least_zero(F.when(demand > 0, demand - on_hand))
+
+
+def capped_boxes(missing: Column, allocated: Column, box: Column) -> Column:
+    """The boxes that cover what is `missing` within the allocation; null without a box size."""
+    wanted = F.ceil(F.try_divide(missing, box))
+    return F.when(box > 0, at_least_zero(F.least(wanted, full_boxes(allocated, box))))

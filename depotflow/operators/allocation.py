@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotflow.functions.numbers import at_least_zero, zero_if_null
-from depotflow.functions.quantities import full_boxes
+from depotflow.functions.quantities import capped_boxes, full_boxes
 
 
 def capped_recommendations(shortfalls: DataFrame) -> DataFrame:
     """Whole boxes that cover each shortfall as far as the branch's allocation allows."""
     shortfall, box = F.col("shortfall_qty"), F.col("box_quant")
-    wanted = F.ceil(F.try_divide(shortfall, box))
-    boxes = F.when(box > 0, at_least_zero(F.least(wanted, full_boxes(F.col("allocated"), box))))
+    boxes = capped_boxes(shortfall, F.col("allocated"), box)
     return shortfalls.select(
         "branch",
         "code",

@@ -2,11 +2,10 @@
 
 Skipping a line leaves room for later ones, so the choice is sequential, and a form can be too long
 for one task. It is cut into blocks of lines. Once the room at the start of every block is known,
-all blocks are decided side by side; `_rooms_at_blocks` finds those rooms.
+all blocks are decided side by side; `_rooms_at_blocks` finds those rooms. Within a block, running
+sums settle nearly every line, and only the few that they leave open are walked one by one.
 """
 
-from decimal import Decimal
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +17,7 @@ from depotflow.session import materialize
 
 LINES_PER_BLOCK = 200_000
 _BLOCK = ["branch", "block"]
-_DECIDED = (
-    "branch string, line_no bigint, code string, recommended_qty double, "
-    f"line_cost {MONEY_TOTAL}, is_taken boolean, room_left {MONEY_TOTAL}"
-)
+_LINE = ["branch", "line_no", "code", "recommended_qty", "line_cost"]
 
 
 def costed_lines(form: DataFrame, central: DataFrame) -> DataFrame:
@@ -47,30 +43,49 @@ def fit_to_room(
 ) -> DataFrame:
     """Add is_taken and room_left to `costed_lines`, given one starting room per branch."""
     blocked = materialize(lines.withColumn("block", F.floor(F.col("line_no") / lines_per_block)))
-    return (
-        blocked.join(_rooms_at_blocks(blocked, rooms), _BLOCK, "left")
-        .groupBy(*_BLOCK)
-        .applyInArrow(_decide_block, _DECIDED)
-    )
+    rooms = materialize(rooms)
+    unlimited = blocked.join(F.broadcast(rooms.dropna()), "branch", "left_anti")
+    decided = _decide(blocked.join(_rooms_at_blocks(blocked, rooms), _BLOCK))
+    all_taken = unlimited.select(*_LINE, F.lit(True).alias("is_taken"))
+    return decided.unionByName(all_taken, allowMissingColumns=True)
+
+
+def _decide(lines: DataFrame) -> DataFrame:
+    """Decide the lines of blocks whose starting `room` is known."""
+    settled = _settle(lines)
+    is_open = F.col("is_taken").isNull()
+    walked = settled.where(is_open).groupBy(*_BLOCK).applyInArrow(_walk, settled.schema)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    spent = F.sum(F.when(F.col("is_taken"), F.col("line_cost"))).over(in_block)
+    room_left = (F.col("room") - zero_if_null(spent)).cast(MONEY_TOTAL).alias("room_left")
+    return settled.where(~is_open).union(walked).select(*_LINE, "is_taken", room_left)
 
 
-def _decide_block(block: pa.Table) -> pa.Table:
-    """Walk one block's lines, starting with the room that its `room` column gives."""
-    block = block.sort_by("line_no")
-    room: Decimal | None = block["room"][0].as_py()
-    taken, left = [], []
-    for cost in block["line_cost"].to_pylist():
-        taken.append(room is None or cost <= room)
-        if room is not None and taken[-1]:
-            room -= cost
-        left.append(room)
+def _settle(lines: DataFrame) -> DataFrame:
+    """Take the run of affordable lines that fits, and skip what is dearer than the `rest` after it.
+
+    is_taken stays null for the other lines.
+    """
+    cost, room, block = F.col("line_cost"), F.col("room"), Window.partitionBy(*_BLOCK)
+    so_far = F.sum(F.when(cost <= room, cost)).over(block.orderBy("line_no"))
+    rest = room - zero_if_null(F.sum(F.when(F.col("fits"), cost)).over(block))
     return (
-        block.select(["branch", "line_no", "code", "recommended_qty", "line_cost"])
-        .append_column("is_taken", pa.array(taken, pa.bool_()))
-        .append_column("room_left", pa.array(left, block["line_cost"].type))
+        lines.withColumn("fits", (cost <= room) & (so_far <= room))
+        .withColumn("rest", rest.cast(MONEY_TOTAL))
+        .withColumn("is_taken", F.when(F.col("fits"), True).when(cost > F.col("rest"), False))
     )
 
 
+def _walk(open_lines: pa.Table) -> pa.Table:
+    """Take each of a block's open lines that fits into what is left of its `rest`."""
+    lines = open_lines.sort_by("line_no")
+    rest, taken = lines["rest"][0].as_py(), []
+    for cost in lines["line_cost"].to_pylist():
+        taken.append(cost <= rest)
+        rest -= cost if taken[-1] else 0
+    return lines.drop_columns("is_taken").append_column("is_taken", pa.array(taken))
+
+
 def _rooms_at_blocks(lines: DataFrame, rooms: DataFrame) -> DataFrame:
     """The room at the start of each block, for the branches that have a limit.
 
@@ -88,14 +103,8 @@ def _rooms_at_blocks(lines: DataFrame, rooms: DataFrame) -> DataFrame:
         coasted = materialize(_coast(ahead, lines))
         reached = coasted.where("stop IS NULL OR block <= stop").select(*_BLOCK, "room")
         settled = settled.unionByName(reached)
-        after_stop = (
-            lines.drop("room")
-            .join(F.broadcast(coasted.where("block = stop")), _BLOCK)
-            .groupBy(*_BLOCK)
-            .applyInArrow(_decide_block, _DECIDED)
-            .groupBy("branch")
-            .agg(F.min("room_left").alias("room"))
-        )
+        stopped = lines.drop("room").join(F.broadcast(coasted.where("block = stop")), _BLOCK)
+        after_stop = _decide(stopped).groupBy("branch").agg(F.min("room_left").alias("room"))
         remaining = coasted.where("block > stop").select(*_BLOCK)
         ahead = materialize(remaining.join(F.broadcast(after_stop), "branch"))
     return settled

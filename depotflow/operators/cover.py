@@ -11,10 +11,13 @@ from depotflow.functions.numbers import (
     total,
     zero_if_null,
 )
+from depotflow.functions.quantities import shortfall
 from depotflow.operators.branches import assign_branch
+from depotflow.operators.sales import with_month_numbers
 from depotflow.operators.stock import is_described, stock_totals
 from depotflow.operators.trends import RECENT_MONTHS
 from depotflow.rules import Rules
+from depotflow.session import materialize
 from depotflow.sources.chain import Chain
 
 
@@ -25,30 +28,30 @@ def stock_cover(positions: DataFrame, rules: Rules) -> DataFrame:
     `rules.surplus_months`, which is all of it when nothing sells.
     """
     on_hand, demand = F.col("on_hand_qty"), F.col("avg_monthly_qty")
-    shortfall = at_least_zero(F.when(demand > 0, demand - on_hand))
+    missing = shortfall(demand, on_hand)
     surplus = at_least_zero(on_hand - rules.surplus_months * at_least_zero(demand))
     status = (
         F.when(~is_true(demand > 0), "no_demand")
         .when(on_hand <= 0, "out")
-        .when(shortfall > 0, "short")
+        .when(missing > 0, "short")
         .when(surplus > 0, "over")
         .otherwise("ok")
     )
     return positions.withColumns(
         {
             "months_of_cover": ratio_to_positive(on_hand, demand),
-            "shortfall_qty": shortfall,
+            "shortfall_qty": missing,
             "surplus_qty": surplus,
             "cover_status": status,
         }
     )
 
 
-def sold_out_products(sold: DataFrame, assortment: DataFrame, supply: DataFrame) -> DataFrame:
+def sold_out_products(monthly: DataFrame, assortment: DataFrame, supply: DataFrame) -> DataFrame:
     """Codes that a branch sold in the last three months and no longer holds."""
-    last_month = sold.agg(F.max("month_start")).scalar()
     recent = (
-        sold.where(F.col("month_start") > F.add_months(last_month, -RECENT_MONTHS))
+        with_month_numbers(materialize(monthly.drop("sale_rows")))
+        .where(F.col("month") > F.col("last_month") - RECENT_MONTHS)
         .groupBy("branch", "code")
         .agg(total("quantity").alias("recent_qty"), money_total("cogs").alias("recent_cogs"))
         .where(F.col("recent_qty") > 0)
@@ -73,12 +76,18 @@ def dead_stock(
     selling_branches tells whether the goods would still sell somewhere else.
     """
     day = F.col("sold_at").cast("date")
-    real_sales = sales.where(day.isNotNull() & F.col("code").isNotNull() & (F.col("quantity") > 0))
+    last_days = materialize(
+        sales.groupBy("warehouse", "code").agg(
+            F.max(day).alias("last_row_on"),
+            F.max(F.when(F.col("quantity") > 0, day)).alias("last_sold_on"),
+        )
+    )
+    today = last_days.agg(F.max("last_row_on")).scalar()
     last_sales = (
-        assign_branch(real_sales, chain)
+        assign_branch(last_days.dropna(), chain)
         .groupBy("branch", "code")
-        .agg(F.max(day).alias("last_sold_on"))
-        .withColumn("idle_days", F.datediff(sales.agg(F.max(day)).scalar(), "last_sold_on"))
+        .agg(F.max("last_sold_on").alias("last_sold_on"))
+        .withColumn("idle_days", F.datediff(today, "last_sold_on"))
     )
     still_sells = is_true(F.col("idle_days") <= idle_limit)
     return (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.numbers import at_least_zero, is_true, money_total, total, zero_if_null
 from depotflow.operators.lookups import blocked_set
-from depotflow.operators.orders import CELL, within_limit
+from depotflow.operators.orders import CELL, validate_requests, within_limit
+from depotflow.operators.stock import VARIANT
 from depotflow.sources.chain import Chain
 
 _ROLLUP_COLUMNS = ("branch", "category", "product_type")
@@ -122,17 +123,34 @@ def request_exceptions(
     )
 
 
-def request_adherence(ordered_lines: DataFrame) -> DataFrame:
-    """Per branch and priority, how the manager's entries compare with the recommendations."""
-    requested, recommended = F.col("requested_qty"), zero_if_null("recommended_qty")
-    return ordered_lines.groupBy("branch", "priority").agg(
-        F.count("*").alias("form_lines"),
-        F.count(requested).alias("requested_lines"),
-        F.count_if(requested == recommended).alias("followed_lines"),
-        F.count_if(requested > recommended).alias("above_lines"),
-        F.count_if(requested < recommended).alias("below_lines"),
-        F.count_if(~F.col("is_valid")).alias("refused_lines"),
-        F.count_if((recommended > 0) & requested.isNull()).alias("ignored_lines"),
-        F.sum(recommended).alias("recommended_qty"),
-        F.sum("accepted_qty").alias("accepted_qty"),
+def request_adherence(lines: DataFrame, standing: DataFrame) -> DataFrame:
+    """Per branch and priority, how the manager's entries compare with the recommendations.
+
+    An entry goes to its code's first variant, which is found without numbering the lines.
+    """
+    suggested = zero_if_null("recommended_qty")
+    nulls_last = [key for name in VARIANT for key in (F.isnull(name), F.col(name))]
+    cells = lines.groupBy(*CELL).agg(
+        *[F.max(name).alias(name) for name in ("priority", "available_qty")],
+        F.min_by(suggested, F.struct(*nulls_last)).alias("first_recommended"),
+        F.count("*").alias("lines"),
+        F.count_if(suggested > 0).alias("recommended_lines"),
+        F.sum(suggested).alias("recommended_qty"),
+    )
+    requested, recommended = F.col("requested_qty"), F.col("first_recommended")
+    answered = F.count_if((recommended > 0) & requested.isNotNull())
+    return (
+        validate_requests(cells, standing)
+        .groupBy("branch", "priority")
+        .agg(
+            F.sum("lines").alias("form_lines"),
+            F.count(requested).alias("requested_lines"),
+            F.count_if(requested == recommended).alias("followed_lines"),
+            F.count_if(requested > recommended).alias("above_lines"),
+            F.count_if(requested < recommended).alias("below_lines"),
+            F.count_if(~F.col("is_valid")).alias("refused_lines"),
+            (F.sum("recommended_lines") - answered).alias("ignored_lines"),
+            F.sum("recommended_qty").alias("recommended_qty"),
+            total(F.when(F.col("is_valid"), requested)).alias("accepted_qty"),
+        )
     )

@@ -12,16 +12,17 @@ from depotflow.rules import PRIORITIES
 SERVICE_LEVELS = (0.98, 0.95, 0.90, 0.80)
 
 
-def reorder_points(
-    sold: DataFrame, positions: DataFrame, weeks: int = 26, lead_weeks: float = 2.0
-) -> DataFrame:
+def reorder_points(daily: DataFrame, positions: DataFrame, lead_weeks: float = 2.0) -> DataFrame:
     """The stock level at which each selling product should be ordered, and whether it is reached.
 
     That level is the mean demand while a delivery is under way, plus a safety stock that grows
-    with the spread of the last `weeks` weeks and with the product's priority. `positions` has one
-    row per branch and code, with on_hand_qty and priority.
+    with the spread of weekly sales and with the product's priority. Weeks are counted back from
+    the last day in `daily` to the one in which the branch first sold the product. `positions` has
+    one row per branch and code, with on_hand_qty and priority.
     """
-    day = F.col("sold_at").cast("date")
+    # Asking for the quantity too lets this search share the daily totals' shuffle.
+    last_day = daily.agg(F.max(F.struct("sold_on", "quantity"))["sold_on"]).scalar()
+    weeks = F.max("weeks_ago") + 1
     units, mean = F.col("quantity"), F.col("weekly_qty")
     deviations = F.map_from_arrays(
         F.lit(list(PRIORITIES)), F.lit([NormalDist().inv_cdf(level) for level in SERVICE_LEVELS])
@@ -30,9 +31,8 @@ def reorder_points(
     safety = deviations[F.col("priority")] * spread * lead_weeks**0.5
     reorder_point = mean * lead_weeks + safety
     return (
-        sold.withColumn("days_ago", F.datediff(sold.agg(F.max(day)).scalar(), day))
-        .where(F.col("days_ago") < 7 * weeks)
-        .groupBy("branch", "code", F.floor(F.col("days_ago") / 7))
+        daily.withColumn("weeks_ago", F.floor(F.datediff(last_day, "sold_on") / 7))
+        .groupBy("branch", "code", "weeks_ago")
         .agg(total(units).alias("quantity"))
         .groupBy("branch", "code")
         .agg(

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from depotflow.operators.orders import branch_summary, order_totals, without_orders
+from depotflow.operators.stock import keep_orderable_rows
 from depotflow.plans.prepare import quarantine_lookups
 from depotflow.plans.replenishment import Replenishment
 from depotflow.rules import PRIORITIES, Rules
@@ -14,7 +15,7 @@ from depotflow.sinks.tables import Store
 from depotflow.sinks.workbooks import write_workbooks
 from depotflow.sources.delivery import Delivery
 from depotflow.sources.files import read_delivery
-from depotflow.sources.tables import Tables
+from depotflow.sources.tables import SCHEMAS, Tables
 
 log = logging.getLogger(__name__)
 
@@ -32,33 +33,26 @@ def run_replenishment(
     Args:
         input_folder: Holds the folders that `sources.layouts.LAYOUTS` names.
         output_folder: Receives `forms`, `form_headers`, `stock`, `central_audit` and `quarantine`.
-            A second run replaces what the first one published.
+            They replace those of an earlier run in one step; `Store.published` opens them.
         layout: Supplies branch_warehouses, branch_minimums and kept_categories.
         rules: The business parameters; by default those stored with the layout.
         labels: Display labels for the forms' columns.
         workbooks: Whether to write the forms as spreadsheets too, under `workbooks`.
     """
     spark = layout.spark
-    store = Store(spark, output_folder)
     try:
-        delivery = Delivery(read_delivery(spark, input_folder))
-        flow = Replenishment(layout.replacing(**delivery.as_tables()), rules)
-        flow.stock = store.table("stock").replace(flow.stock)
-        totals = order_totals(without_orders(flow.form), flow.chain)
-        headers = branch_summary(totals, flow.peaks, flow.chain, flow.rules).drop(
-            *[f"updated_{priority.lower()}" for priority in PRIORITIES]
-        )
-        forms = BranchForms(spark, store.path("forms"), labels)
-        side_by_side(
-            spark,
-            partial(store.quarantine("lines").replace, delivery.rejected),
-            partial(quarantine_lookups, flow, store),
-            partial(store.table("central_audit").replace, flow.central),
-            partial(store.table("form_headers").replace, headers),
-            partial(forms.publish, flow.form, flow.chain),
-        )
-        if workbooks:
-            write_workbooks(flow.form, flow.chain, flow.rules, store.path("workbooks"), labels)
+        with Store.publishing(spark, output_folder) as store:
+            delivery = Delivery(read_delivery(spark, input_folder))
+            flow = Replenishment(layout.replacing(**delivery.as_tables()), rules)
+            labelled = flow.tables["closing_stock"].select(*SCHEMAS["closing_stock"])
+            flow.stock = store.table("stock").replace(keep_orderable_rows(labelled, flow.chain))
+            forms, *_ = side_by_side(
+                spark,
+                partial(_write_forms, flow, store, labels, workbooks),
+                partial(store.quarantine("lines").replace, delivery.rejected),
+                partial(quarantine_lookups, flow, store),
+                partial(store.table("central_audit").replace, flow.central),
+            )
     except Exception:
         log.exception("replenishment run on %s failed", input_folder)
         raise
@@ -71,12 +65,13 @@ def resume_forms(
     branches_per_step: int = 50,
     max_steps: int | None = None,
     labels: Mapping[str, str] | None = None,
+    workbooks: bool = False,
 ) -> BranchForms:
     """Write the forms that `store` still lacks, a group of branches at a time.
 
     The first attempt stores the lines of all forms, so every later one continues from the same
     figures even if the inputs have moved on. `max_steps` ends an attempt early, for instance to
-    fit a maintenance window.
+    fit a maintenance window. With `workbooks`, the spreadsheets follow once all forms are complete.
     """
     forms = BranchForms(flow.spark, store.path("forms"), labels)
     pending = [branch for branch in flow.chain.branch_names if branch not in forms.finished]
@@ -88,7 +83,27 @@ def resume_forms(
         for start in range(0, len(pending), branches_per_step)[:max_steps]:
             step = pending[start : start + branches_per_step]
             forms.publish_branches(form, flow.chain, step, attempt)
+        are_complete = len(forms.finished) == len(flow.chain.branch_names)
+        if workbooks and are_complete and not store.table("workbooks").exists:
+            write_workbooks(form, flow.chain, flow.rules, store.path("workbooks"), labels)
     except Exception:
         log.exception("attempt %d failed with %d forms complete", attempt, len(forms.finished))
         raise
     return forms
+
+
+def _write_forms(
+    flow: Replenishment, store: Store, labels: Mapping[str, str] | None, workbooks: bool
+) -> BranchForms:
+    forms, lines = BranchForms(flow.spark, store.path("forms"), labels), flow.form
+
+    def write_headers() -> None:
+        totals = order_totals(without_orders(lines), flow.chain)
+        headers = branch_summary(totals, flow.peaks, flow.chain, flow.rules)
+        after_order = [f"updated_{priority.lower()}" for priority in PRIORITIES]
+        store.table("form_headers").replace(headers.drop(*after_order))
+
+    side_by_side(flow.spark, write_headers, partial(forms.publish, lines, flow.chain))
+    if workbooks:
+        write_workbooks(lines, flow.chain, flow.rules, store.path("workbooks"), labels)
+    return forms

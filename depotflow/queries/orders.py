@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators import allocation, capacity, order_plan, order_reports, orders, purchasing
 from depotflow.operators.branches import capacity_band
-from depotflow.operators.central import attach_allocation
-from depotflow.operators.lookups import attach_evaluation, with_priority
-from depotflow.operators.sales import attach_demand
+from depotflow.operators.central import allocate_central, attach_allocation
+from depotflow.operators.lookups import attach_evaluation, exclude_blocked, with_priority
+from depotflow.operators.replay import replay_order_rules
+from depotflow.operators.sales import attach_demand, daily_sales
+from depotflow.plans.intake import collect_orders, run_order_intake
 from depotflow.plans.replenishment import Replenishment
+from depotflow.sinks.labels import GEORGIAN
+from depotflow.sinks.tables import Store
+from depotflow.sources.returns import unpack_returns
+from depotflow.sources.tables import Tables
 
 
 def review_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +61,8 @@ def request_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each branch's manager follows the recommendations, per priority."""
-    return order_reports.request_adherence(Replenishment.open(spark, data_dir).ordered_lines)
+    flow = Replenishment.open(spark, data_dir)
+    return order_reports.request_adherence(flow.lines, flow.standing)
 
 
 def central_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +73,7 @@ def central_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole boxes that cover each shortfall but never exceed the branch's allocation."""
     flow = Replenishment.open(spark, data_dir)
+    flow.read_large_inputs_once()
     allocated = attach_allocation(flow.shortfalls, flow.branch_shares, flow.rules)
     return allocation.capped_recommendations(allocated)
 
@@ -78,6 +86,7 @@ def branch_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fair_central_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Central stock split by sales share, with what one branch does not need passed on."""
     flow = Replenishment.open(spark, data_dir)
+    flow.read_large_inputs_once()
     return allocation.fair_allocation(flow.shortfalls, flow.branch_shares)
 
 
@@ -89,14 +98,15 @@ def box_allocation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_fitted_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations that fit under each branch's maximum stock value, in form order."""
     flow = Replenishment.open(spark, data_dir)
-    lines = capacity.costed_lines(flow.form, flow.booked_central)
-    rooms = capacity.starting_room(flow.form, capacity_band(flow.chain, flow.rules))
+    lines = capacity.costed_lines(flow.figures, flow.booked_central)
+    rooms = capacity.starting_room(flow.figures, capacity_band(flow.chain, flow.rules))
     return capacity.fit_to_room(lines, rooms)
 
 
 def target_mix_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-box orders for all branches that aim at the target mix and each capacity band."""
     flow = Replenishment.open(spark, data_dir)
+    flow.read_large_inputs_once()
     cells = attach_demand(flow.cells, flow.demand)
     band = capacity_band(flow.chain, flow.rules)
     return order_plan.target_mix_order_plan(cells, band, flow.rules)
@@ -106,10 +116,33 @@ def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety stock and reorder level per branch and code, and whether an order is due."""
     flow = Replenishment.open(spark, data_dir)
     positions = with_priority(attach_evaluation(flow.orderable, flow.evaluation), flow.rules)
-    return purchasing.reorder_points(flow.sold, positions)
+    return purchasing.reorder_points(daily_sales(flow.sold), positions)
 
 
 def central_purchase_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What central must buy in so that every branch can hold two months of demand."""
     flow = Replenishment.open(spark, data_dir)
     return purchasing.purchase_needs(flow.cover, flow.goods)
+
+
+def order_rule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the sales lost and the stock left under the form's rule and the capped one."""
+    flow = Replenishment.open(spark, data_dir)
+    supply = exclude_blocked(flow.supply, flow.tables["blocked_codes"])
+    offers = allocate_central(supply, flow.box_sizes, flow.branch_shares, flow.chain, flow.rules)
+    return replay_order_rules(flow.monthly_sales, offers, flow.rules)
+
+
+def collect_workbook_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filled order cell of the returned spreadsheets, as an entry or with why it is none."""
+    flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "returns")
+    unpack_returns(flow.tables["returned_workbooks"], store.path("inbox"))
+    return collect_orders(store.path("inbox"), store, flow.chain, GEORGIAN).drop("typed")
+
+
+def order_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the returned spreadsheets, run the whole return job, and read its confirmations."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "intake")
+    unpack_returns(tables["returned_workbooks"], store.path("inbox"))
+    written = run_order_intake(store.path("inbox"), store.path("output"), tables, labels=GEORGIAN)
+    return written.read().drop("file_label", "order_no")

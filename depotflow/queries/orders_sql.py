@@ -2,7 +2,7 @@
 
 from depotflow.queries.forms_sql import CENTRAL_ALLOCATION, PRODUCT_PRIORITY, REPLENISHMENT_FORM
 from depotflow.queries.inputs_sql import BLOCKED, BOXES, BRANCHES, CENTRAL, CLEAN_STOCK, ENTRIES
-from depotflow.queries.sales_sql import BRANCH_DAILY_SALES, BRANCH_SHARES
+from depotflow.queries.sales_sql import BRANCH_DAILY_SALES, BRANCH_MONTHLY_SALES, BRANCH_SHARES
 from depotflow.queries.stock_sql import CENTRAL_SUPPLY, INVENTORY_PEAKS, STOCK_COVER
 
 STANDING_ENTRIES = f"""
@@ -202,7 +202,8 @@ REORDER_POINTS = f"""
 WITH days AS (SELECT *, (max(sold_on) OVER () - sold_on) // 7 AS week FROM ({BRANCH_DAILY_SALES})),
 weeks AS (
     SELECT branch, code, on_hand_qty, week, coalesce(sum(quantity), 0) AS units
-    FROM (SELECT *, unnest(range(26)) AS week FROM ({STOCK_COVER}))
+    FROM (SELECT branch, code, unnest(range(max(week) + 1)) AS week FROM days GROUP BY branch, code)
+    JOIN ({STOCK_COVER}) USING (branch, code)
     LEFT JOIN days USING (branch, code, week) GROUP BY ALL),
 series AS (
     SELECT branch, code, coalesce(p.priority, 'C') AS priority, on_hand_qty,
@@ -226,3 +227,42 @@ SELECT needs.*, greatest(central_qty, 0) AS supply_qty, box_quant,
 FROM needs LEFT JOIN ({CENTRAL_SUPPLY}) USING (code) LEFT JOIN ({BOXES}) USING (code)
 WHERE needed_qty > supply_qty
 """
+
+ORDER_RULE_REPLAY = f"""
+WITH RECURSIVE monthly AS MATERIALIZED ({BRANCH_MONTHLY_SALES}),
+calendar AS (
+    SELECT branch, code, unnest(generate_series(
+        min(month_start), (SELECT max(month_start) FROM monthly), INTERVAL 1 MONTH))::DATE
+        AS month_start
+    FROM monthly GROUP BY branch, code),
+months AS MATERIALIZED (
+    SELECT *, count(*) OVER past AS turn, round_even(avg(quantity) OVER past, 0) AS average,
+           greatest(quantity, 0) AS demand_qty
+    FROM calendar LEFT JOIN monthly USING (branch, code, month_start)
+    JOIN ({CENTRAL_ALLOCATION}) USING (branch, code)
+    WHERE box_quant > 0 AND code NOT IN ({BLOCKED})
+    WINDOW past AS (PARTITION BY branch, code ORDER BY month_start
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+replayed(order_rule, branch, code, turn, opening, ordered, wanted) AS (
+    SELECT unnest(['form', 'capped']), branch, code, turn, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE
+    FROM months WHERE turn = 0
+    UNION ALL
+    SELECT order_rule, branch, code, turn, on_hand,
+           CASE WHEN order_rule = 'capped' THEN box_quant * greatest(0, least(
+                         ceil((average - on_hand) / box_quant), floor(allocated / box_quant)))
+                ELSE least(available_qty, greatest(0, CASE
+                         WHEN average > 0 AND need >= allocated THEN need
+                         WHEN average > 0 THEN least(allocated, box_quant)
+                         WHEN box_quant = 1 THEN 10 ELSE box_quant END)) END,
+           demand_qty
+    FROM (SELECT order_rule, m.*, greatest(0, opening + ordered - wanted) AS on_hand,
+                 round_even((average - on_hand) / box_quant, 0) * box_quant AS need
+          FROM replayed r JOIN months m
+            ON m.branch = r.branch AND m.code = r.code AND m.turn = r.turn + 1))
+SELECT order_rule, branch, month_start, count(*) AS codes, sum(wanted) AS demand_qty,
+       sum(ordered) AS ordered_qty, sum(greatest(0, wanted - opening - ordered)) AS lost_qty,
+       sum(greatest(0, opening + ordered - wanted)) AS closing_qty,
+       1 - lost_qty / NULLIF(sum(wanted), 0) AS fill_rate
+FROM replayed JOIN months USING (branch, code, turn)
+WHERE turn > 0 GROUP BY order_rule, branch, month_start
+"""

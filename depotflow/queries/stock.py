@@ -64,7 +64,7 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def sold_out_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that a branch sold recently and no longer holds, on its form or not."""
     flow = Replenishment.open(spark, data_dir)
-    sold_out = cover.sold_out_products(flow.sold, flow.assortment, flow.supply)
+    sold_out = cover.sold_out_products(flow.monthly_sales, flow.assortment, flow.supply)
     return lookups.exclude_blocked(sold_out, flow.tables["blocked_codes"])
 
 

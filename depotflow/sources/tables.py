@@ -65,6 +65,11 @@ SCHEMAS = {
         "requested_qty": "double",
     },
     "export_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "returned_workbooks": {
+        "file_name": "string",
+        "received_at": "timestamp_ntz",
+        "content": "binary",
+    },
     "branch_warehouses": {"warehouse": "string", "branch": "string", "list_position": "int"},
     "branch_minimums": {"pattern_order": "bigint", "name_pattern": "string", "min_value": "double"},
     "kept_categories": {"category": "string"},

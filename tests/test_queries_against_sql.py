@@ -59,5 +59,5 @@ def test_pivot_cells_equal_the_sums_per_warehouse(spark, messy_dir, name, measur
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
-    rows_per_branch = name == "resume_replenishment_run"
+    rows_per_branch = name in ("resume_replenishment_run", "write_branch_workbooks")
     assert QUERIES[name](spark, empty_dir).count() == 2 * rows_per_branch
