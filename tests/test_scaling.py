@@ -2,16 +2,24 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import timedelta
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow import Replenishment
+from depotflow import Replenishment, Store
 from depotflow.operators import joins, trends
+from depotflow.plans import merges
+from depotflow.queries.catalog import QUERIES
 from depotflow.sources import chain
-from tests.small_chain import TABLES
-from tests.tables import flow_over
+from depotflow.streaming.running import drain, table_stream
+from tests.compare import rows_of
+from tests.plans import executed_nodes, rows_scanned, rows_shuffled
+from tests.small_chain import CENTRAL, LOADED, SHOP, TABLES, TYPED
+from tests.tables import flow_over, frame
+from tests.test_streaming import JOBS, land
 
 
 def plan_of(frame, mode="simple"):
@@ -20,11 +28,18 @@ def plan_of(frame, mode="simple"):
     return printed.getvalue()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def flow(cluster_like, sample_dir):
     return Replenishment.open(cluster_like, sample_dir)
 
 
+@pytest.fixture(scope="module")
+def unbroadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.mark.parametrize("result", ["lines", "ordered_cells", "shortfalls", "peaks"])
 def test_core_plans_have_no_python_no_window_and_no_nested_loop(flow, result):
     plan = plan_of(getattr(flow, result))
@@ -88,3 +103,99 @@ def test_an_oversized_layout_is_refused(spark, monkeypatch):
     monkeypatch.setattr(chain, "MAX_LAYOUT_ROWS", 2)
     with pytest.raises(ValueError, match="branch_warehouses has more than 2 rows"):
         flow_over(spark, TABLES).demand.count()
+
+
+def steps_of(spark, name, data_dir):
+    with executed_nodes(spark) as nodes:
+        QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
+    return nodes
+
+
+def stored_rows(data_dir, table):
+    return pq.read_metadata(f"{data_dir}/{table}.parquet").num_rows
+
+
+def test_the_form_reads_the_journal_once_and_the_report_twice(spark, sample_dir):
+    nodes = steps_of(spark, "replenishment_form", sample_dir)
+    scans = [node.description for node in nodes if node.name == "Scan parquet"]
+    assert sum("sales_journal" in scan for scan in scans) == 1
+    assert sum("closing_stock" in scan for scan in scans) == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["reorder_points", "dead_stock", "sold_out_products", "top_sellers"]
+)
+def test_the_journal_is_read_once(spark, sample_dir, name):
+    nodes = steps_of(spark, name, sample_dir)
+    assert rows_scanned(nodes, "sold_at") == stored_rows(sample_dir, "sales_journal")
+
+
+@pytest.mark.parametrize(
+    "name", ["request_adherence", "top_sellers", "barcode_handovers", "load_stock_reports"]
+)
+def test_no_global_sort_serves_these(spark, sample_dir, name):
+    assert not any(
+        "rangepartitioning" in node.description for node in steps_of(spark, name, sample_dir)
+    )
+
+
+def test_few_lines_of_a_fitted_order_reach_python(spark, sample_dir):
+    nodes = steps_of(spark, "capacity_fitted_order", sample_dir)
+    walked = sum(node.counts["number of output rows"] for node in nodes if "Arrow" in node.name)
+    assert walked < 0.25 * QUERIES["capacity_fitted_order"](spark, sample_dir).count()
+
+
+def test_the_merge_opens_only_the_new_loads_and_only_once(spark, sample_dir, monkeypatch):
+    merge, scanned = merges.merge_monthly_sales, []
+
+    def watched_merge(table, journal, layout):
+        with executed_nodes(spark) as nodes:
+            merged = merge(table, journal, layout)
+        scanned.append(rows_scanned(nodes, "sold_at"))
+        return merged
+
+    monkeypatch.setattr(merges, "merge_monthly_sales", watched_merge)
+    QUERIES["merge_monthly_sales"](spark, sample_dir)
+    journal = Replenishment.open(spark, sample_dir).sales
+    assert scanned[-1] == journal.where("loaded_at >= '2024-12-01'").count()
+
+
+CODES = [f"P{n}" for n in range(5000)]
+LARGE = TABLES | {
+    "closing_stock": [
+        (n, CENTRAL, code, "S", "Mug", "Home", "T", 9, 9) for n, code in enumerate(CODES)
+    ],
+    "box_sizes": [(code, 1) for code in CODES],
+    "sales_journal": [(None, SHOP, code, "S", 1, 1, LOADED) for code in CODES],
+    "requests": [(n, TYPED, "north", code, 1) for n, code in enumerate(CODES)],
+}
+ONE_MORE = {
+    "sales_journal": [(None, SHOP, "P7", "S", 1, 1, LOADED + timedelta(1))],
+    "requests": [(9999, TYPED, "north", "P7", 2)],
+}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_order_totals", "stream_request_validation", "stream_reorder_triggers"]
+)
+def test_a_one_row_batch_shuffles_only_its_own_keys(unbroadcast, tmp_path, name):
+    (table, job_for, _), flow = JOBS[name], flow_over(unbroadcast, LARGE)
+    store = Store(unbroadcast, str(tmp_path))
+    job = job_for(flow)(table_stream(unbroadcast, store.path("landing"), table), store)
+    land(flow.tables[table], store, "all")
+    drain(unbroadcast, job)
+    land(frame(unbroadcast, table, ONE_MORE[table]), store, "one")
+    with executed_nodes(unbroadcast) as nodes:
+        drain(unbroadcast, job)
+    assert 0 < rows_shuffled(nodes) < 50
+
+
+def test_upserting_one_entry_shuffles_only_its_own_keys(unbroadcast, tmp_path):
+    store = Store(unbroadcast, str(tmp_path))
+    merges.upsert_entries(store, frame(unbroadcast, "requests", LARGE["requests"]))
+    with executed_nodes(unbroadcast) as nodes:
+        standing = merges.upsert_entries(
+            store, frame(unbroadcast, "requests", ONE_MORE["requests"])
+        )
+    assert 0 < rows_shuffled(nodes) < 50
+    assert rows_of(standing.where("entries > 1"), "code", "requested_qty") == [("P7", 2)]
