@@ -36,7 +36,7 @@ Transducer = dict[tuple[int, str], tuple[int, str, float]]
 
 
 def tabulate(start: Hashable, step: Callable[[Hashable, str], Arc]) -> Transducer:
-    """The arcs (state, input) -> (state, output, weight) reachable from `start`, which is state 0."""
+    """The arcs (state, input) -> (state, output, weight) reachable from `start`, now state 0."""
     states, arcs = [start], {}
     for number, state in enumerate(states):
         for symbol in SYMBOLS:

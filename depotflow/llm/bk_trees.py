@@ -31,7 +31,7 @@ def grow(nodes: np.ndarray, roots: np.ndarray) -> np.ndarray:
 def search(
     nodes: np.ndarray, parents: np.ndarray, probes: np.ndarray, roots: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk each probe down from its root. Yields, level by level, probes and the nodes near them."""
+    """Walk each probe down from its root. Yields, by level, probes and the nodes near them."""
     children = np.flatnonzero(parents != np.arange(len(nodes)))
     edges = parents[children] * _EDGES + _distance(nodes[children], nodes[parents[children]])
     order = np.argsort(edges)

@@ -52,7 +52,7 @@ def mix_sources(
 
 
 def source_targets(sources: DataFrame, share: float = 1.0, max_repeats: int = 3) -> DataFrame:
-    """Add `target` to sources (source_size, weight): their weight's part of the words, or their cap.
+    """Add `target` to sources (source_size, weight): their part of the words, or their cap.
 
     Each pass reshares what the capped sources cannot supply, until no further one is capped.
     """
@@ -83,10 +83,8 @@ def _plan(
     targets = source_targets(_weighted_sources(cells, weights), share, max_repeats)
     rate = F.round(F.try_divide("target", "source_size") * _UNIT)
     rates = targets.withColumn("expected", F.coalesce(rate, F.lit(0)).cast(_EXACT))
-    expected = F.col("expected")
-    summed = running_total(
-        lookup(cells, rates, ["source"]), "sum", expected * F.col("count"), ["source"], ["size", "salt"]
-    )
+    expected, rated = F.col("expected"), lookup(cells, rates, ["source"])
+    summed = running_total(rated, "sum", expected * F.col("count"), ["source"], ["size", "salt"])
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_UNIT))
     starts = summed.withColumn("start", offset + F.col("sum") - expected * F.col("count"))
 

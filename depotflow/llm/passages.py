@@ -70,7 +70,8 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     text_key = F.xxhash64("digest").alias("text_key")
-    originals = materialize(texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), text_key))
+    first_id = F.min("doc_id").alias("first_id")
+    originals = materialize(texts.groupBy("digest").agg(first_id, text_key))
 
     anchors = map_slices(
         texts.select(text_key, "text"),
@@ -136,7 +137,8 @@ def _extend(rows: pa.RecordBatch, window: int, slack: int) -> pa.Table:
     starts = words.window_starts(window)
     starts = starts[words.covered(anchors - back, back + 1)[starts]]
     hashes = pa.array(list(map(xxh3_128_digest, words.phrases(starts, window))), pa.binary())
-    return _fold(hashes, rows.select(["first_id", "text_key"]), words, starts).drop_columns("shared")
+    owners = rows.select(["first_id", "text_key"])
+    return _fold(hashes, owners, words, starts).drop_columns("shared")
 
 
 def _fold(hashes: pa.Array, owners: pa.RecordBatch, words: Words, starts: np.ndarray) -> pa.Table:

@@ -84,7 +84,9 @@ def calibrate(
     Null is a stratum. Repeated rows count once; null and conflicting labels are ignored.
     """
     examples = measured.where(~_base_failed()).select(
-        "doc_id", F.col(stratum).cast("string").alias("stratum"), _first_breach()["level"].alias("at")
+        "doc_id",
+        F.col(stratum).cast("string").alias("stratum"),
+        _first_breach()["level"].alias("at"),
     )
     counts = materialize(
         examples.distinct()
@@ -161,7 +163,7 @@ def _within(ratio: Column, cutoff: Column) -> Column:
 
 
 def _choose_level(histogram: pa.Table, limit: float, error: float) -> dict:
-    """Choose from a stratum's counts of `good` and `bad` texts by the level they are rejected `at`."""
+    """Choose from the counts of `good` and `bad` texts by the level they are rejected `at`."""
     good, bad = (
         np.bincount(histogram["at"], histogram[label], LEVELS + 2).cumsum().astype(int).tolist()
         for label in ("good", "bad")

@@ -46,7 +46,8 @@ WITH texts AS MATERIALIZED (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 words AS MATERIALIZED (
-    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts),
 windows AS (
     SELECT *, md5(string_agg(word, ' ') OVER ahead) AS phrase, count(*) OVER ahead = 50 AS is_whole
     FROM words

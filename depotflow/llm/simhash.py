@@ -102,9 +102,8 @@ def _links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     trees = blocks.withColumn("parents", F.arrow_udf(_grow, "array<int>")("nodes"))
     trees = broadcast_if_light(trees, 12 * F.size("nodes") + 96)
     # Links go both ways, so a block probes only its own tree and the earlier ones of its shard.
-    visits = blocks.select(
-        "shard", F.col("nodes").alias("probes"), F.explode(F.sequence(F.lit(0), "tree")).alias("tree")
-    )
+    visited = F.explode(F.sequence(F.lit(0), "tree")).alias("tree")
+    visits = blocks.select("shard", F.col("nodes").alias("probes"), visited)
     paired = visits.hint("rebalance", "shard", "tree").join(trees, ["shard", "tree"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

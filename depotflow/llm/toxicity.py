@@ -126,16 +126,16 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_terms: int) -> d
     uses = examples.select("doc_id", "label", terms)
     # Where most examples are toxic, a clean one must weigh more for a term to stand out.
     clean_weight = max(1.0, 4 * toxic_share / (1 - toxic_share))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    label, toxic, clean = F.col("label"), F.col("toxic"), F.col("clean")
     candidates = (
         uses.groupBy("term")
-        .agg(F.sum("label").alias("toxic"), (clean_weight * F.sum(1 - F.col("label"))).alias("clean"))
+        .agg(F.sum(label).alias("toxic"), (clean_weight * F.sum(1 - label)).alias("clean"))
         .where((toxic >= 2) & (toxic > clean))
         .orderBy(clean - toxic, "term")
         .limit(max_terms)
     )
     found_in = (
-        uses.where(F.col("label") == 1)
+        uses.where(label == 1)
         .join(F.broadcast(candidates), "term")
         .groupBy("term", "toxic", "clean")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "times"))).alias("uses"))

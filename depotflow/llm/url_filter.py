@@ -61,13 +61,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy(*place)
         .agg(F.max(precedence).alias("winner"))
     )
-    return lookup(urls, winners, place).select(
-        "row.*", *place, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    )
+    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    return lookup(urls, winners, place).select("row.*", *place, "winner.rule", verdict)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each rule with its verdict, its regular `expression` and its rarest `token` among the URLs."""
+    """Each rule with its verdict, its regular `expression` and its rarest `token` in the URLs."""
     host = F.coalesce(F.nullif(_lower_ascii(F.col("host")), F.lit("")), F.lit("*"))
     path = F.coalesce("path", F.lit(""))
     # A run that touches a wildcard or the open end may be only part of the URL's token.

@@ -53,7 +53,9 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:

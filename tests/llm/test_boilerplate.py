@@ -25,7 +25,9 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(cluster_like, monkeypatch,
         (None, "", "", 1, 0),
     ]
     pages = frame(cluster_like, [(n, *case[:2]) for n, case in enumerate(cases)], PAGES)
-    cleaned = drop_boilerplate(with_clashes(pages, "site", "lines", "n_lines"), url_host("url"), 0.5, 2)
+    cleaned = drop_boilerplate(
+        with_clashes(pages, "site", "lines", "n_lines"), url_host("url"), 0.5, 2
+    )
     assert rows_of(cleaned, "n", "text", "n_lines", "n_dropped_lines", "site") == [
         (n, *case[2:], "mine") for n, case in enumerate(cases)
     ]

@@ -74,7 +74,9 @@ def test_odd_and_long_texts(cluster_like, tokenizer, expected_ids):
     long = [prose(random.Random(0), 50_000), "ab" * 20_000, " " * 9_999 + "x"]
     rows = [(None, text) for text in [*ODD_TEXTS * 2, "<|endoftext|> it's  \n\n", *long]]
     encoded = encode_texts(with_clashes(texts(cluster_like, rows), "tokens", "decoded"), tokenizer)
-    result = decode_tokens(encoded, tokenizer).select("text", token_ids("tokens"), "n_tokens", "decoded", "row")
+    result = decode_tokens(encoded, tokenizer).select(
+        "text", token_ids("tokens"), "n_tokens", "decoded", "row"
+    )
     assert rows_of(result) == in_order(
         (text, ids := expected_ids(text or ""), len(ids), (text or "").encode(), "mine")
         for _, text in rows
@@ -89,7 +91,9 @@ def test_malformed_bytes_are_replaced(spark, tokenizer, expected_ids):
 
 def test_null_tokens_and_unknown_ids(spark):
     rows = [(0, None), (1, packed([65, 200])), (2, packed([65, 256])), (3, packed([2**32 - 1]))]
-    decoded = decode_tokens(frame(spark, rows, "n int, tokens binary"), Tokenizer(BYTES | {b"ab": 300}))
+    decoded = decode_tokens(
+        frame(spark, rows, "n int, tokens binary"), Tokenizer(BYTES | {b"ab": 300})
+    )
     assert rows_of(decoded, "n", "decoded") == [(0, b""), (1, b"A\xc8"), (2, None), (3, None)]
 
 

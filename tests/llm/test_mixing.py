@@ -27,7 +27,9 @@ def reshared(sizes, weights):
 
 def assert_sound(plan, rows):
     result = rows_of(plan, "doc_id", "source", "size", "source_size", "target", "copies", "taken")
-    assert [row[:3] for row in result] == in_order((n, s, len(words_of(text))) for n, text, s in rows)
+    assert [row[:3] for row in result] == in_order(
+        (n, s, len(words_of(text))) for n, text, s in rows
+    )
     by_source = defaultdict(list)
     for _, source, *rest in result:
         by_source[source].append(rest)
@@ -50,7 +52,9 @@ def rows():
     counts = {"hot": 1500, "B": 300, "a": 130, "é": 60, "😀": 9, "\uffff": 2, "": 70, None: 200}
     sources = [source for source, count in counts.items() for _ in range(count)]
     made = [(n, "w " * int(dice.lognormvariate(3, 1)), source) for n, source in enumerate(sources)]
-    made += [(7, "the same row", "hot")] * 800 + [(-1, "w " * 20_000, "hot"), (-2, None, "no words")]
+    made += [(7, "the same row", "hot")] * 800 + [
+        (-1, "w " * 20_000, "hot"), (-2, None, "no words")
+    ]
     return made + [(None, text, "a") for text in ODD_TEXTS]
 
 
@@ -79,4 +83,6 @@ def test_missing_repeated_and_unreachable_weights(spark):
     weights = frame(spark, weights, WEIGHTS)
     nothing = [(source, 0, 0) for source in "cde"]
     for share, expected in ((1, [("a", 4, 2), ("b", 6, 3)]), (9, [("a", 6, 3), ("b", 6, 3)])):
-        assert rows_of(plan_mix(docs, weights, share), "source", "target", "copies") == expected + nothing
+        assert rows_of(
+            plan_mix(docs, weights, share), "source", "target", "copies"
+        ) == expected + nothing

@@ -38,12 +38,16 @@ def shaped_vectors(shape, count):
     }[shape]
 
 
-@pytest.mark.parametrize("shape", ["unit", "uneven norms", "clusters", "flat", "wide", "a third equal"])
+@pytest.mark.parametrize(
+    "shape", ["unit", "uneven norms", "clusters", "flat", "wide", "a third equal"]
+)
 def test_recall_of_one_shard(shape):
     vectors, ids = shaped_vectors(shape, 3000), np.arange(3000)
     index = CollisionIndex(ids, vectors, projections=192, recall=0.9, seed=0)
     found = index.search(ids[::50], vectors[::50], 20).to_pydict()
-    assert recall(zip(found["query_id"], found["vec_id"]), true_pairs(vectors, range(0, 3000, 50), 20)) >= 0.9
+    assert recall(
+        zip(found["query_id"], found["vec_id"]), true_pairs(vectors, range(0, 3000, 50), 20)
+    ) >= 0.9
     if shape == "unit":
         assert index.verified < 0.25 * 3000 * 60
 
@@ -51,7 +55,9 @@ def test_recall_of_one_shard(shape):
 def test_shards_and_blocks_lose_nothing(cluster_like):
     vectors = shaped_vectors("a third equal", 900)
     rows = frame(cluster_like, enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 5, shard_size=200, block_size=10)
+    found = nearest_neighbours(
+        rows, rows.where("vec_id % 20 = 0"), 5, shard_size=200, block_size=10
+    )
     ranked = rows_of(found, "query_id", "rank", "vec_id")
     assert len(ranked) == 45 * 5
     assert ranked[:5] == [(0, rank, 3 * rank) for rank in range(1, 6)]
@@ -77,5 +83,7 @@ def test_recall_and_scores_on_the_sample(spark, large_sample_dir):
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found = rows_of(result)
     assert [row[:2] for row in found] == [(q, rank) for q in ids[::20] for rank in range(1, 21)]
-    assert [row[3] for row in found] == pytest.approx([vectors[q] @ vectors[v] for q, _, v, _ in found], rel=1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [vectors[q] @ vectors[v] for q, _, v, _ in found], rel=1e-12
+    )
     assert recall([(q, v) for q, _, v, _ in found], true_pairs(vectors, ids[::20], 20)) >= 0.95

@@ -26,8 +26,12 @@ def by_every_window(rows, window):
 
 
 def assert_exact(docs, rows, window, cover=DifferenceCover()):
-    result = rows_of(remove_repeated_passages(docs, window, cover), "doc_id", "n_words", "n_removed", "text")
-    assert in_order((*row[:3], words_of(row[3])) for row in result) == in_order(by_every_window(rows, window))
+    result = rows_of(
+        remove_repeated_passages(docs, window, cover), "doc_id", "n_words", "n_removed", "text"
+    )
+    assert in_order(
+        (*row[:3], words_of(row[3])) for row in result
+    ) == in_order(by_every_window(rows, window))
 
 
 def test_a_passage_of_just_one_window_is_found_at_every_pair_of_offsets(spark):
@@ -35,7 +39,9 @@ def test_a_passage_of_just_one_window_is_found_at_every_pair_of_offsets(spark):
     for one in range(31):
         for other in range(31):
             passage = prose(dice, 50)
-            rows += [(len(rows) + n, f"{prose(dice, at)} {passage}") for n, at in enumerate((one, other))]
+            rows += [
+                (len(rows) + n, f"{prose(dice, at)} {passage}") for n, at in enumerate((one, other))
+            ]
     removed = rows_of(remove_repeated_passages(texts(spark, rows)), "doc_id", "n_removed")
     assert removed == [(doc_id, 50 * (doc_id % 2)) for doc_id, _ in rows]
 
@@ -48,7 +54,9 @@ def test_dense_overlaps_with_repeated_and_null_ids(request, session):
         for _ in range(120)
     ]
     rows += dice.sample(rows, 10) + [(dice.randrange(60), text) for _, text in rows[:20]]
-    assert_exact(texts(request.getfixturevalue(session), rows), rows, 10, DifferenceCover(7, (0, 1, 3)))
+    assert_exact(
+        texts(request.getfixturevalue(session), rows), rows, 10, DifferenceCover(7, (0, 1, 3))
+    )
 
 
 def test_odd_long_and_hot_texts(cluster_like):
@@ -70,7 +78,9 @@ def test_spans_and_remaining_white_space(spark):
 
 
 def test_texts_are_shuffled_once(cluster_like, odd_dir):
-    plan = final_plan(remove_repeated_passages(cluster_like.read.parquet(f"{odd_dir}/documents.parquet")))
+    plan = final_plan(
+        remove_repeated_passages(cluster_like.read.parquet(f"{odd_dir}/documents.parquet"))
+    )
     assert any("ReusedExchange" in line and "text#" in line for line in plan.splitlines())
 
 

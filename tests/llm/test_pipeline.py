@@ -29,7 +29,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    result = rows_of(decode_tokens(tokens, standard_tokenizer(spark)), "doc_id", "source", "decoded")
+    result = rows_of(
+        decode_tokens(tokens, standard_tokenizer(spark)), "doc_id", "source", "decoded"
+    )
     assert all(text.decode() == bodies[doc_id] for doc_id, _, text in result)
     assert Counter(source for _, source, _ in result) == {"a": 50, "b": 100}
 
@@ -45,7 +47,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ],
 )
 def test_a_stage_on_odd_rows(spark, odd_dir, stage, kept_ids):
-    docs = with_clashes(frame(spark, ODD_ROWS, DOCUMENTS), "kept", "lines", "node", "size", "tokens")
+    docs = with_clashes(
+        frame(spark, ODD_ROWS, DOCUMENTS), "kept", "lines", "node", "size", "tokens"
+    )
     result = dict(STAGES)[stage](spark, docs, odd_dir)
     assert rows_of(result, "doc_id") == list(zip(kept_ids))
     if stage != STAGES[-1][0]:

@@ -22,24 +22,32 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measures_of_odd_long_and_repetitive_texts(cluster_like):
     dice = random.Random(0)
-    corpus = [*ODD_TEXTS * 2, "a b c d e", "a b c d e", "x\n \n \nx\r\nx\n<&>", prose(dice, 400_000)]
+    corpus = [
+        *ODD_TEXTS * 2, "a b c d e", "a b c d e", "x\n \n \nx\r\nx\n<&>", prose(dice, 400_000)
+    ]
     corpus += ["".join(dice.choices("aé#  \n", k=dice.randrange(200))) for _ in range(80)]
     corpus += [" ".join(dice.choices("ab", k=dice.randrange(30))) for _ in range(80)]
     measured = quality.measure(with_clashes(texts(cluster_like, enumerate(corpus)), "n_words"))
-    assert rows_of(measured, "doc_id", *BASE) == [(n, *counted(text)) for n, text in enumerate(corpus)]
+    assert rows_of(measured, "doc_id", *BASE) == [
+        (n, *counted(text)) for n, text in enumerate(corpus)
+    ]
 
 
 @pytest.mark.parametrize(("events", "trials"), [(0, 59), (3, 200), (40, 41)])
 def test_the_bound_is_the_exact_binomial_one(events, trials):
     rate = upper_bound(events, trials, 0.05)
-    chance = sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(events + 1))
+    chance = sum(
+        math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(events + 1)
+    )
     assert chance == pytest.approx(0.05)
     assert upper_bound(trials, trials, 0.05) == upper_bound(0, 0, 0.05) == 1
 
@@ -58,7 +66,9 @@ def test_the_limit_is_broken_no_more_often_than_stated():
 def test_each_stratum_gets_the_cutoffs_that_its_labels_allow(spark):
     dice, rows, labels = random.Random(0), [], []
     groups = [("prose", 0, 1, 150), ("prose", 10, 0, 20), ("code", 10, 1, 150), ("code", 40, 0, 20)]
-    groups += [(None, 0, 1, 45), ("rare", 0, 1, 45), ("rare", 10, 0, 5), ("unlabelled", 10, None, 1)]
+    groups += [
+        (None, 0, 1, 45), ("rare", 0, 1, 45), ("rare", 10, 0, 5), ("unlabelled", 10, None, 1)
+    ]
     for lang, symbols, label, count in groups:
         for doc_id in range(len(rows), len(rows) + count):
             rows.append((doc_id, prose(dice, 20) + "#" * symbols, lang))
@@ -78,9 +88,13 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_allow(spark):
 
 def test_with_too_few_labels_only_the_base_rules_apply(spark):
     dice, twice = random.Random(0), "a b c d e a b c d e "
-    corpus = [None, prose(dice, 9), prose(dice, 10), twice + prose(dice, 39), twice + prose(dice, 40)]
+    corpus = [
+        None, prose(dice, 9), prose(dice, 10), twice + prose(dice, 39), twice + prose(dice, 40)
+    ]
     corpus.append(prose(dice, 20) + "#" * 99)
-    measured = quality.measure(with_clashes(frame(spark, enumerate(corpus), DOCUMENTS), "kept", "level"))
+    measured = quality.measure(
+        with_clashes(frame(spark, enumerate(corpus), DOCUMENTS), "kept", "level")
+    )
     levels = quality.calibrate(measured, frame(spark, [(2, 1), (5, 0)], LABELS))
     assert rows_of(quality.judge(measured, levels), "doc_id", "base_failed", "kept", "level") == [
         (n, n in (0, 1, 3), n not in (0, 1, 3), "mine") for n in range(6)

@@ -22,7 +22,9 @@ WITHOUT_SQL = [
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_against_sql(request, spark, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(getattr(queries, name)(spark, folder), getattr(queries_sql, name.upper()), folder)
+    assert_matches_sql(
+        getattr(queries, name)(spark, folder), getattr(queries_sql, name.upper()), folder
+    )
 
 
 @pytest.mark.parametrize("name", WITH_SQL + WITHOUT_SQL)

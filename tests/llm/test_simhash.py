@@ -23,7 +23,9 @@ def groups_of(fingerprints, radius=3):
     left = set(fingerprints)
     while left:
         group = frontier = {left.pop()}
-        while frontier := {b for a in frontier for b in left if ((a ^ b) % 2**64).bit_count() <= radius}:
+        while frontier := {
+            b for a in frontier for b in left if ((a ^ b) % 2**64).bit_count() <= radius
+        }:
             group, left = group | frontier, left - frontier
         yield group
 
@@ -60,7 +62,9 @@ def test_trees_find_exactly_the_nodes_within_the_radius(radius):
 
 
 @pytest.mark.parametrize(("radius", "tree_size", "broadcast_bytes"), [(3, 8, 0), (2, 1024, 2**24)])
-def test_no_link_is_lost_between_shards_or_trees(cluster_like, monkeypatch, radius, tree_size, broadcast_bytes):
+def test_no_link_is_lost_between_shards_or_trees(
+    cluster_like, monkeypatch, radius, tree_size, broadcast_bytes
+):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     nodes = wandering_fingerprints(500).tolist()
     links = simhash._links(frame(cluster_like, zip(nodes), "node long"), radius, tree_size)
@@ -76,13 +80,17 @@ def test_odd_long_and_copied_texts(cluster_like):
     corpus += [f"{base} {prose(dice, n % 9)}" for n in range(60)]
     rows = [*enumerate(corpus), (None, base), (None, "on its own"), (3, "another text"), (3, "one")]
     groups = simhash.near_duplicate_groups(with_clashes(texts(cluster_like, rows), "node", "root"))
-    assert in_order((n, value % 2**64, first) for n, value, first in rows_of(groups)) == in_order(by_all_pairs(rows))
+    assert in_order(
+        (n, value % 2**64, first) for n, value, first in rows_of(groups)
+    ) == in_order(by_all_pairs(rows))
 
 
 def test_one_row_of_each_group_stays(spark):
     base = prose(random.Random(0), 2000)
     stay = [(None, "no id"), (1, "twice"), (1, "same id"), (2, base), (5, None)]
-    go = [(None, "no id"), (1, "twice"), (3, base.upper()), (4, f"{base} x"), (None, base), (6, " ")]
+    go = [
+        (None, "no id"), (1, "twice"), (3, base.upper()), (4, f"{base} x"), (None, base), (6, " ")
+    ]
     docs = with_clashes(texts(spark, go + stay), "component_id")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -53,13 +53,17 @@ def test_the_composed_grammar_equals_its_parts_in_turn(symbols):
 def test_clauses_are_scored_and_not_words(spark):
     scored = score_toxicity(texts(spark, enumerate(CLAUSES)), ToxicityModel())
     for text, abuse, score in rows_of(scored, "text", "abuse", "score"):
-        assert (text, abuse, score >= 0.5) == (text, pytest.approx(CLAUSES[text]), CLAUSES[text] >= 1)
+        assert (text, abuse, score >= 0.5) == (
+            text, pytest.approx(CLAUSES[text]), CLAUSES[text] >= 1
+        )
 
 
 def test_odd_texts_and_the_end_of_a_very_long_one(cluster_like):
     rows = [(None, text) for text in ODD_TEXTS * 2]
     rows.append((1, prose(random.Random(0), 400_000) + ". You moron"))
-    scored = score_toxicity(with_clashes(texts(cluster_like, rows), "score", "abuse"), ToxicityModel({"moron": 1.0}))
+    scored = score_toxicity(
+        with_clashes(texts(cluster_like, rows), "score", "abuse"), ToxicityModel({"moron": 1.0})
+    )
     *clean, toxic = rows_of(scored, "doc_id", "score", "worst_clause")
     assert len(clean) == len(rows) - 1 and len(set(clean)) == 1
     assert 0 < clean[0][1] < 0.5 < toxic[1] < 1 and toxic[2] == "you moron"
@@ -84,12 +88,16 @@ def test_a_stem_is_learned_and_the_words_of_a_copied_text_are_not(spark):
 def test_labels_that_teach_nothing(spark):
     docs = texts(spark, [(1, "alpha"), (2, None)])
     assert fit_toxicity(docs, frame(spark, [(1, 1)], LABELS)) == ToxicityModel()
-    assert fit_toxicity(docs, frame(spark, [(1, 1), (2, 0)], LABELS)).insults == ToxicityModel().insults
+    assert fit_toxicity(
+        docs, frame(spark, [(1, 1), (2, 0)], LABELS)
+    ).insults == ToxicityModel().insults
 
 
 def test_held_out_accuracy(spark, large_sample_dir):
     labels = dict(stored(large_sample_dir, "labels", "doc_id", "toxic"))
-    scores = rows_of(queries.toxicity_scores(spark, large_sample_dir), "doc_id", "held_out", "predicted")
+    scores = rows_of(
+        queries.toxicity_scores(spark, large_sample_dir), "doc_id", "held_out", "predicted"
+    )
     assert all(held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, held_out, _ in scores)
     counts = Counter((labels[n], said) for n, held_out, said in scores if held_out and n in labels)
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts[1, 0])

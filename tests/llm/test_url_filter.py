@@ -31,7 +31,9 @@ def best_of_all_rules(host, path, rules):
 def test_hosts_paths_and_the_longest_rule(spark):
     long = "/en/" + "a/" * 100_000
     expected = {
-        "https://WWW.Example.COM/en/x?y#z": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
+        "https://WWW.Example.COM/en/x?y#z": (
+            "www.example.com", "/en/x", "www.example.com/en/", "allow"
+        ),
         "http://awww.example.com/en/": ("awww.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -57,7 +59,10 @@ def test_random_patterns_when_the_index_is_too_large_to_broadcast(cluster_like,
         return "".join(dice.choices(["a", "b", "cd", *marks], k=dice.randint(2, most)))
 
     places = [(text("..-", 6), "/" + text("//.(+\\$", 6)) for _ in range(600)]
-    rules = [(dice.choice(["allow", "block"]), text(".-*", 3), "/" + text("/.(+\\$**", 3)) for _ in range(400)]
+    rules = [
+        (dice.choice(["allow", "block"]), text(".-*", 3), "/" + text("/.(+\\$**", 3))
+        for _ in range(400)
+    ]
     expected = [(*place, *best_of_all_rules(*place, rules)) for place in places]
     result = judged(cluster_like, [f"http://{host}{path}" for host, path in places], rules)
     assert rows_of(result.drop("url")) == in_order(expected)
@@ -81,4 +86,6 @@ def test_null_rules_no_rules_and_clashing_columns(spark):
     assert row == {"url": "http://a/b", "host": "a", "path": "/b", "rule": "*", "verdict": "block"} | {
         name: "mine" for name in ("token", "row", "a.`b")
     }
-    assert rows_of(judge_urls(pages, rules.limit(0), "block"), "rule", "verdict") == [(None, "block")]
+    assert rows_of(
+        judge_urls(pages, rules.limit(0), "block"), "rule", "verdict"
+    ) == [(None, "block")]

@@ -99,7 +99,9 @@ def test_damage_costs_only_the_damaged_record(monkeypatch, chunk_bytes):
 
 def test_offsets_and_other_spellings_of_digests():
     digest = "SHA-256:" + hashlib.sha256(b"body").hexdigest()
-    first = pack_record({"Content-Type": "application/http", "warc-payload-digest": digest}, b"head\r\n\r\nbody")
+    first = pack_record(
+        {"Content-Type": "application/http", "warc-payload-digest": digest}, b"head\r\n\r\nbody"
+    )
     records = list(read_records(io.BytesIO(first + resource(b"")), 1000))
     assert [(r["offset"], r["payload"]) for r in records] == [(0, b"body"), (len(first), b"")]
     assert statuses(pack_record({"WARC-Payload-Digest": digest}, b"other")) == ["bad_digest"]
