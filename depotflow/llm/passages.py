@@ -74,7 +74,7 @@ def remove_repeated_passages(
     originals = materialize(texts.groupBy("digest").agg(first_id, text_key))
 
     anchors = map_slices(
-        texts.select(text_key, "text"),
+        _in_fixed_order(texts.select(text_key, "text")),
         partial(_anchors, length=window - cover.period + 1, cover=cover),
         "hash long, text_key long, shared boolean, positions array<int>",
     )
@@ -91,7 +91,7 @@ def remove_repeated_passages(
         "positions",
     )
     windows = map_slices(
-        to_extend,
+        _in_fixed_order(to_extend),
         partial(_extend, window=window, slack=cover.period - 1),
         "hash binary, first_id long, text_key long, positions array<int>",
     )
@@ -108,6 +108,11 @@ def remove_repeated_passages(
     )
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a folded row is sent depends on its slice, so a repeated task must slice alike."""
+    return texts.sortWithinPartitions("text_key", F.octet_length("text"))
+
+
 def _same_hash() -> WindowSpec:
     """The rows of one hash. Rows that their slice has settled have none, and spread by text."""
     return Window.partitionBy("hash", F.when(F.col("hash").isNull(), F.col("text_key")))

@@ -112,7 +112,9 @@ def _links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
             for piece in slices(batch, most_visits, _VISITS_PER_SLICE):
                 yield _probe(piece, radius)
 
-    return paired.mapInArrow(probe, "node long, parent long")
+    # Which links stand for a group depends on the order of rows, so a repeated task could give
+    # others. Stored, they cannot reach a shuffle half from one attempt and half from another.
+    return materialize(paired.mapInArrow(probe, "node long, parent long"))
 
 
 def _shard_masks(radius: int) -> list[int]:
