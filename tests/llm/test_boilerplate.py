@@ -40,6 +40,7 @@ def test_lists_of_every_length_and_copies_of_a_very_long_page(spark):
         for size in sizes
         for page in range(5)
     ]
-    assert rows_of(drop_boilerplate(frame(spark, rows, PAGES), "url"), "n_dropped_lines", "text") == [
+    cleaned = drop_boilerplate(frame(spark, rows, PAGES), "url")
+    assert rows_of(cleaned, "n_dropped_lines", "text") == [
         (size, f"own {page}") for size in sizes for page in range(5)
     ]

@@ -11,7 +11,16 @@ import pytest
 from depotflow.llm import quality, queries
 from depotflow.llm.binomial import upper_bound
 from tests.compare import in_order, rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, frame, prose, stored, texts, with_clashes, words_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    frame,
+    prose,
+    stored,
+    texts,
+    with_clashes,
+    words_of,
+)
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 LABELS = "doc_id long, quality int"

@@ -83,9 +83,7 @@ def test_null_rules_no_rules_and_clashing_columns(spark):
     pages = with_clashes(frame(spark, [("http://a/b",)], "url string"), "Host", "verdict", "token")
     rules = frame(spark, [("block", None, None), (None, "a", "/b")], RULES)
     row = judge_urls(pages, rules).first().asDict()
-    assert row == {"url": "http://a/b", "host": "a", "path": "/b", "rule": "*", "verdict": "block"} | {
-        name: "mine" for name in ("token", "row", "a.`b")
-    }
-    assert rows_of(
-        judge_urls(pages, rules.limit(0), "block"), "rule", "verdict"
-    ) == [(None, "block")]
+    verdict = {"url": "http://a/b", "host": "a", "path": "/b", "rule": "*", "verdict": "block"}
+    assert row == verdict | dict.fromkeys(("token", "row", "a.`b"), "mine")
+    without_rules = judge_urls(pages, rules.limit(0), "block")
+    assert rows_of(without_rules, "rule", "verdict") == [(None, "block")]
