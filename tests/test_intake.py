@@ -1,4 +1,4 @@
-"""Returned spreadsheets, from their cells to the confirmations. The files are made up for the tests."""
+"""Returned spreadsheets, from cells to confirmations. The files are made up for the tests."""
 
 import io
 import os
