@@ -158,10 +158,12 @@ def _fold(hashes: pa.Array, owners: pa.RecordBatch, words: Words, starts: np.nda
     folded = places.group_by(keys, use_threads=False).aggregate([("position", "distinct")])
     ends = folded.group_by("hash", use_threads=False).aggregate([(owner, "min"), (owner, "max")])
     ends = ends.take(pc.index_in(folded["hash"], ends["hash"]))
-    is_lowest = pc.equal(folded[owner], ends[f"{owner}_min"])
+    is_later = pc.greater(folded[owner], ends[f"{owner}_min"]).to_numpy()
+    # Not `if_else`: with a null branch, pyarrow 23 garbles a sliced array of binary values.
+    hashes = folded["hash"].take(pa.array(np.arange(len(is_later)), mask=is_later))
     return (
         folded.select(owners.column_names)
-        .add_column(0, "hash", pc.if_else(is_lowest, folded["hash"], None))
+        .add_column(0, "hash", hashes)
         .append_column("shared", pc.less(ends[f"{owner}_min"], ends[f"{owner}_max"]))
         .append_column("positions", folded["position_distinct"])
     )

@@ -69,6 +69,12 @@ def test_odd_long_and_hot_texts(cluster_like):
     assert_exact(with_clashes(texts(cluster_like, rows), "digest", "hash", "n_words"), rows, 50)
 
 
+def test_many_shared_windows_in_one_slice(spark):
+    first, second = (prose(random.Random(seed), 40_000) for seed in (0, 1))
+    rows = list(enumerate([first, f"x {first}", second, f"{second} y", f"z {second[:99_999]}"]))
+    assert_exact(texts(spark, rows).coalesce(1), rows, 50)
+
+
 def test_spans_and_remaining_white_space(spark):
     rows = [(1, "a b c d"), (2, " x\na  b c\td y\r\nb c d")]
     result = remove_repeated_passages(texts(spark, rows), 3, DifferenceCover(3, (0, 1)))
