@@ -137,7 +137,8 @@ def index_pages(records: DataFrame) -> DataFrame:
     )
     full = F.when(is_revisit, F.col("response")).otherwise(own)
     unresolved = is_revisit & (F.col("status") == "ok") & F.col("response").isNull()
-    return lookup(index, responses, keys).select(
+    # Spark sizes the records by the list of their files, and would broadcast any number of them.
+    return lookup(index, responses.hint("merge"), keys).select(
         "page_id",
         full["payload_bytes"].alias("payload_bytes"),
         full["payload_digest"].alias("payload_digest"),
