@@ -2,13 +2,14 @@
 
 Equal fingerprints are folded first. The 64 bits are cut into two more blocks than may differ, so
 linked fingerprints agree on some two blocks, and each value of a pair of blocks is a shard. A shard
-with several fingerprints gets BK-trees of bounded size, which its members then probe. The trees are
-broadcast if their counted size allows it, and are otherwise sent to their probes by a join.
+that near copies have overfilled is cut again, on its other bits. Each shard with several
+fingerprints gets BK-trees of bounded size, which its members then probe. The trees are broadcast if
+their counted size allows it, and are otherwise sent to their probes by a join.
 """
 
 import itertools
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from depotflow.operators.joins import lookup
 from depotflow.session import materialize
 
 _SEED = 42
+_SHARED_BLOCKS_PER_CUT = (2, 1, 1)
 _VISITS_PER_SLICE = 2**20
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -89,13 +91,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """Links (node, parent) that connect the same fingerprints as all pairs within `radius` do."""
-    masks = _shard_masks(radius)
-    shards = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select("node", F.explode(F.array(*shards)).alias("shard"))
-    crowded = members.groupBy("shard").count().where(F.col("count") > 1)
     tree = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / tree_size))
     blocks = materialize(
-        lookup(members, crowded, ["shard"], "inner")
+        _shard_members(fingerprints, radius, tree_size)
         .groupBy("shard", tree.alias("tree"))
         .agg(F.sort_array(F.collect_set("node")).alias("nodes"))
     )
@@ -117,12 +115,41 @@ def _links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     return materialize(paired.mapInArrow(probe, "node long, parent long"))
 
 
-def _shard_masks(radius: int) -> list[int]:
-    """The bits of every two of `radius` + 2 blocks, as signed numbers."""
-    count = radius + 2
-    blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
-    pairs = [one | other for one, other in itertools.combinations(blocks, 2)]
-    return np.array(pairs, np.uint64).view(np.int64).tolist()
+def _shard_members(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """Each `node` in each `shard` that it has company in, with the shard's `count`.
+
+    Cutting a shard again copies its members `radius` + 1 times, so it is done only where they would
+    otherwise probe more trees than that.
+    """
+    overfull = F.col("count") > 2 * (radius + 1) * tree_size
+    members = fingerprints.select("node", F.lit(0).alias("shard"), F.lit(0).alias("layout"))
+    layouts, settled = [list(range(64))], []
+    for shared_blocks in _SHARED_BLOCKS_PER_CUT:
+        cuts = [_block_choices(free, radius, shared_blocks) for free in layouts]
+        masks = F.lit([list(map(_mask, choices)) for choices in cuts])[F.col("layout")]
+        members = members.select("*", F.posexplode(masks).alias("choice", "mask")).select(
+            "node",
+            F.xxhash64("shard", "choice", F.col("node").bitwiseAND(F.col("mask"))).alias("shard"),
+            (F.col("layout") * len(cuts[0]) + F.col("choice")).alias("layout"),
+        )
+        layouts = [sorted({*free} - {*fixed}) for free, cut in zip(layouts, cuts) for fixed in cut]
+        crowded = members.groupBy("shard").count().where(F.col("count") > 1)
+        members = materialize(lookup(members, crowded, ["shard"], "inner"))
+        settled.append(members.where(~overfull))
+        if (members := members.where(overfull)).isEmpty():
+            break
+    return reduce(DataFrame.union, settled, members)
+
+
+def _block_choices(bits: list[int], radius: int, shared_blocks: int) -> list[list[int]]:
+    """Sets of bits, on one of which any two fingerprints within `radius` agree."""
+    count = radius + shared_blocks
+    blocks = [bits[start::count] for start in range(count)]
+    return [sum(choice, []) for choice in itertools.combinations(blocks, shared_blocks)]
+
+
+def _mask(bits: list[int]) -> int:
+    return int(np.uint64(sum(1 << bit for bit in bits)).astype(np.int64))
 
 
 def _grow(trees: pa.Array) -> pa.Array:

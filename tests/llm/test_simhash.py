@@ -61,7 +61,9 @@ def test_trees_find_exactly_the_nodes_within_the_radius(radius):
     )
 
 
-@pytest.mark.parametrize(("radius", "tree_size", "broadcast_bytes"), [(3, 8, 0), (2, 1024, 2**24)])
+@pytest.mark.parametrize(
+    ("radius", "tree_size", "broadcast_bytes"), [(3, 8, 0), (3, 2, 2**24), (2, 1024, 2**24)]
+)
 def test_no_link_is_lost_between_shards_or_trees(
     cluster_like, monkeypatch, radius, tree_size, broadcast_bytes
 ):
@@ -73,6 +75,13 @@ def test_no_link_is_lost_between_shards_or_trees(
     )
 
 
+def test_an_overfull_shard_is_cut_on_its_other_bits(spark):
+    shared = simhash._mask(simhash._block_choices(list(range(64)), 3, 2)[0])
+    nodes = np.random.default_rng(0).integers(-(2**63), 2**63, 3000) & ~shared
+    members = simhash._shard_members(frame(spark, zip(nodes.tolist()), "node long"), 3, 32)
+    assert max(rows_of(members, "count")) <= (32,)
+
+
 def test_odd_long_and_copied_texts(cluster_like):
     dice = random.Random(0)
     base, long = prose(dice, 400), prose(dice, 400_000)
