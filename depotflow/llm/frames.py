@@ -5,14 +5,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotflow.session import materialize
 
-SLICE_BYTES = 2**21
+BATCH_BYTES = 2**21
+SLICE_BYTES = 2**18
 MAX_BROADCAST_BYTES = 2**24
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -20,6 +22,15 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python small batches from now on, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap. No result depends on its size.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def slices[Rows: (pa.Array, pa.RecordBatch)](
     rows: Rows, costs: np.ndarray, budget: int = SLICE_BYTES
 ) -> Iterator[Rows]:
@@ -42,6 +53,7 @@ def sliced_udf(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[
 
 def annotate(docs: DataFrame, work: Callable[[pa.Array], pa.Array], fields: str) -> DataFrame:
     """Add the `fields` of the struct that `work` makes of each text, replacing their namesakes."""
+    limit_batches(docs.sparkSession)
     others = docs.drop(*StructType.fromDDL(fields).names)
     # Expanding by a generator keeps Spark from calling `work` again for a filter on its result.
     found = F.inline(F.array(sliced_udf(work, fields)(whole_text())))
@@ -55,9 +67,10 @@ def map_slices(
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, pc.binary_length(batch["text"]).to_numpy()):
+            for piece in slices(batch, pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
                 yield from work(piece).to_batches()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(in_slices, schema)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from depotflow.llm import bk_trees
-from depotflow.llm.frames import broadcast_if_light, other_columns, sliced_udf, slices, whole_text
+from depotflow.llm.frames import annotate, broadcast_if_light, other_columns, slices
 from depotflow.llm.words import Words
 from depotflow.operators.components import lowest_linked
 from depotflow.operators.joins import lookup
@@ -46,8 +46,8 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 <= max_distance <= 62:
         raise ValueError("shingle_words must be positive and max_distance between 0 and 62")
-    fingerprint = sliced_udf(partial(_fingerprints, shingle_words=shingle_words), "long")
-    signed = materialize(docs.select("doc_id", fingerprint(whole_text()).alias("node")))
+    signed = annotate(docs, partial(_fingerprints, shingle_words=shingle_words), "node long")
+    signed = materialize(signed.select("doc_id", "node"))
     distinct = materialize(signed.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     roots = lowest_linked(_links(distinct.select("node"), max_distance, tree_size))
     rooted = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("parent", "node"))
@@ -86,7 +86,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     majority = 2 * np.hstack(votes) > words.count_per_text(starts)[:, None]
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+    fingerprints = np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+    return pa.StructArray.from_arrays([fingerprints], ["node"])
 
 
 def _links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
