@@ -23,6 +23,7 @@ _GROWTH = 1.1
 _SMALLEST_RADIUS = 1e-3
 _PAGES = 256
 _RADIUS_SAMPLE = 32
+_QUERIES_AT_ONCE = 1024
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -33,7 +34,7 @@ def nearest_neighbours(
     recall: float = 0.9,
     projections: int = 192,
     shard_size: int = 8192,
-    block_size: int = 2048,
+    block_size: int = 32_768,
     seed: int = 0,
 ) -> DataFrame:
     """The `k` best (query_id, rank, vec_id, score) found for each query, or all if there are fewer.
@@ -46,7 +47,9 @@ def nearest_neighbours(
     or a vector that is null, zero or holds a null or non-finite value, take no part. An id that is
     repeated counts once, with its best score.
 
-    A task holds about `shard_size` vectors and `block_size` queries, however alike they are.
+    A task holds about `shard_size` vectors and `block_size` queries, however alike they are. Each
+    vector is shuffled once per block and each query once per shard, so take both as large as a
+    task's memory allows.
     """
     if k < 1 or not 0 < recall < 1:
         raise ValueError("k must be positive and recall between 0 and 1")
@@ -104,6 +107,11 @@ class CollisionIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
         """The shard's best `k` for each query."""
+        cuts = range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)
+        groups = zip(np.split(query_ids, cuts), np.split(queries, cuts))
+        return pa.concat_tables([self._widen_until_found(*group, k) for group in groups])
+
+    def _widen_until_found(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
         points = _query_points(queries)
         centres = self._directions @ points.T
         radii = np.full(len(queries), self._first_radius(k))
