@@ -45,5 +45,5 @@ class Words:
         all_words = pa.ListArray.from_arrays([0, len(self.values)], self.values.cast(pa.binary()))
         joined = pc.binary_join(all_words, b" ")[0].as_py()
         offsets = np.append(0, np.cumsum(pc.binary_length(self.values).to_numpy() + 1))
-        bounds = zip(offsets[starts].tolist(), (offsets[starts + length] - 1).tolist())
+        bounds = zip(memoryview(offsets[starts]), memoryview(offsets[starts + length] - 1))
         return (joined[start:end] for start, end in bounds)

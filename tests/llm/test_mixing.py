@@ -86,3 +86,8 @@ def test_missing_repeated_and_unreachable_weights(spark):
         assert rows_of(
             plan_mix(docs, weights, share), "source", "target", "copies"
         ) == expected + nothing
+
+
+def test_the_query_on_spoilt_tables(spark, odd_dir):
+    rows = stored(odd_dir, "documents", "doc_id", "text", "source")
+    assert_sound(queries.source_mix(spark, odd_dir), rows)
