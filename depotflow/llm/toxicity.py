@@ -17,7 +17,7 @@ from depotflow.llm import abuse_grammar as grammar
 from depotflow.llm.frames import agreed_labels, annotate, sliced_udf, whole_text
 from depotflow.session import materialize
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(4, 10)
 _MATCHES = pa.struct(
     {
         "n_clauses": pa.int64(),
@@ -32,7 +32,7 @@ _PRIOR_PRECISION = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each insult, where `stem*` is any word that starts so, and a logistic curve.
+    """The weight of each insult, and a logistic curve. `stem*` is any longer word that starts so.
 
     The defaults work without labels: one plain insult, or one threat aimed at a person, is toxic.
     """
@@ -109,7 +109,7 @@ def _match(docs: DataFrame, insults: dict[str, float]) -> DataFrame:
 
 def _terms(word: str) -> list[str]:
     """The word and its stems."""
-    return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
+    return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length < len(word))]
 
 
 def _count_terms(texts: pa.Array) -> pa.Array:
@@ -161,7 +161,10 @@ def _pick_insults(candidates: pa.Table) -> dict[str, float]:
         best = int(gains.argmax())
         if gains[best] <= 0.5:
             break
-        insults[candidates["term"][best].as_py()] = float(toxic[best] / (toxic + clean + 1)[best])
+        term, weight = candidates["term"][best].as_py(), toxic[best] / (toxic + clean + 1)[best]
+        # A stem that is seen only in one known insult would just spread it to unseen words.
+        if not any(insults[known] == weight for known in insults if term in _terms(known)):
+            insults[term] = float(weight)
         unexplained[example_of[term_of == best]] *= 1 - explains[term_of == best]
         cost[best] = np.inf
     return insults

@@ -85,6 +85,13 @@ def test_a_stem_is_learned_and_the_words_of_a_copied_text_are_not(spark):
     assert rows_of(unseen, "doc_id", F.col("score") >= 0.5) == [(0, False), (1, True)]
 
 
+def test_a_learned_word_does_not_spread_to_others_that_begin_alike(spark):
+    corpus = ["pathetic"] * 20 + ["fine"] * 80
+    labels = frame(spark, [(n, int(n < 20)) for n in range(100)], LABELS)
+    model = fit_toxicity(texts(spark, enumerate(corpus)), labels)
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"pathetic"}
+
+
 def test_labels_that_teach_nothing(spark):
     docs = texts(spark, [(1, "alpha"), (2, None)])
     assert fit_toxicity(docs, frame(spark, [(1, 1)], LABELS)) == ToxicityModel()
