@@ -67,8 +67,9 @@ def _load(store: Store, delivery: Delivery, folder: str | None, replace: bool) -
         names = broadcast_if_small(files.select("file_name"))
         outputs = {table: rows.join(names, "file_name", "semi") for table, rows in outputs.items()}
         files = files.unionByName(ledger.read().join(names, "file_name", "left_anti"))
-    side_by_side(
+    files, *_ = side_by_side(
         store.spark,
+        partial(materialize, files),
         *(partial(table.append, rows.select("*", load_id)) for table, rows in outputs.items()),
     )
     ledger.replace(files)

@@ -1,6 +1,6 @@
 """The replenishment dataflow, from the input tables to forms and checked orders."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ class Replenishment:
     @cached_property
     def assortment(self) -> DataFrame:
         """Each branch's own stock rows and the products it could get from central."""
-        return stock.branch_assortment(self.stock, self.chain)
+        return stock.branch_assortment(self._kept_stock(), self.chain)
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -140,7 +140,7 @@ class Replenishment:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of all forms, not yet in order."""
-        self.read_large_inputs_once()
+        self.read_journal_once()
         return form.form_lines(self._offer(self.positions), self.demand, self.rules)
 
     @cached_property
@@ -207,25 +207,30 @@ class Replenishment:
         """The cover rows that are short, with their `goods`."""
         return self.cover.where(F.col("shortfall_qty") > 0).join(self.goods, "code", "left")
 
-    def read_large_inputs_once(self) -> None:
-        """Keep the clean report and the folded journal in the shared folder, for all later steps.
+    def read_journal_once(self) -> None:
+        """Have shares and demand come from one fold of the journal, for a job that needs both.
 
-        This pays for a job that needs both shares and demand, and several views of the stock.
-        Results that are in use already, or were assigned, stay as they are.
+        If one of them is in use already, or was assigned, both stay as they are.
         """
 
-        def keep_stock() -> None:
-            if "stock" not in vars(self):
-                self.stock = materialize(self.stock)
-
         def fold_journal() -> None:
             if not {"shares", "demand", "sold"} & vars(self).keys():
                 tallies = materialize(sales.warehouse_tallies(self.sales, self.rules.central))
                 totals = sales.warehouse_sales(tallies, self.rules.central)
-                self.shares = sales.warehouse_share(totals, self.rules)
-                self.demand = sales.tallied_demand(tallies, self.chain)
-
-        side_by_side(self.spark, keep_stock, fold_journal)
+                self.shares, self.demand = side_by_side(
+                    self.spark,
+                    partial(sales.warehouse_share, totals, self.rules),
+                    partial(sales.tallied_demand, tallies, self.chain),
+                )
+
+        # The journal takes longest, so the plans that do not need it are built meanwhile.
+        side_by_side(self.spark, fold_journal, lambda: (self.positions, self.supply, self.master))
+
+    def _kept_stock(self) -> DataFrame:
+        """The stock for steps that take several views of it, cleaned only once."""
+        if "stock" not in vars(self):
+            self.stock = materialize(self.stock)
+        return self.stock
 
     def _offer(self, positions: DataFrame) -> DataFrame:
         return form.offer(positions, self.master, self.supply, self.branch_shares, self.rules)

@@ -26,7 +26,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be loaded, with the reason, as quarantined."""
-    delivery = Delivery(Tables(spark, data_dir)["export_lines"])
+    delivery = Delivery(Tables(spark, data_dir)["export_lines"], folders=())
     return loads.quarantine_rejected(Store.scratch(spark, "delivery"), delivery)
 
 
@@ -66,7 +66,7 @@ def refresh_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     flow, store = Replenishment.open(spark, data_dir), Store.scratch(spark, "refresh")
     forms = store.table("form_lines")
     forms.replace(flow.form)
-    delivery = Delivery(_archived(flow.tables, *_LOOKUP_FOLDERS))
+    delivery = Delivery(_archived(flow.tables, *_LOOKUP_FOLDERS), _LOOKUP_FOLDERS)
     return merges.refresh_forms(forms, merges.delivered_master(flow.master, delivery), flow.rules)
 
 
@@ -74,7 +74,7 @@ def merge_inventory_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock history after the delivered snapshots are added and restated positions replaced."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "snapshots")
     merges.merge_snapshots(store, tables["inventory_history"], "stored")
-    delivery = Delivery(_archived(tables, "history"))
+    delivery = Delivery(_archived(tables, "history"), ["history"])
     loads.quarantine_rejected(store, delivery)
     return merges.merge_snapshots(store, delivery.accepted("history"), "delivered")
 
@@ -124,4 +124,4 @@ def _archived(tables: Tables, *folders: str) -> DataFrame:
 
 def _unpacked(tables: Tables, store: Store, *folders: str) -> Delivery:
     unpack_archive(_archived(tables, *folders), store.path("delivery"))
-    return Delivery(read_delivery(store.spark, store.path("delivery")))
+    return Delivery(read_delivery(store.spark, store.path("delivery")), folders)

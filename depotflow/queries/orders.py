@@ -73,7 +73,7 @@ def central_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole boxes that cover each shortfall but never exceed the branch's allocation."""
     flow = Replenishment.open(spark, data_dir)
-    flow.read_large_inputs_once()
+    flow.read_journal_once()
     allocated = attach_allocation(flow.shortfalls, flow.branch_shares, flow.rules)
     return allocation.capped_recommendations(allocated)
 
@@ -86,7 +86,7 @@ def branch_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fair_central_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Central stock split by sales share, with what one branch does not need passed on."""
     flow = Replenishment.open(spark, data_dir)
-    flow.read_large_inputs_once()
+    flow.read_journal_once()
     return allocation.fair_allocation(flow.shortfalls, flow.branch_shares)
 
 
@@ -106,7 +106,7 @@ def capacity_fitted_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_mix_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-box orders for all branches that aim at the target mix and each capacity band."""
     flow = Replenishment.open(spark, data_dir)
-    flow.read_large_inputs_once()
+    flow.read_journal_once()
     cells = attach_demand(flow.cells, flow.demand)
     band = capacity_band(flow.chain, flow.rules)
     return order_plan.target_mix_order_plan(cells, band, flow.rules)

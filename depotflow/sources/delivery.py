@@ -1,6 +1,6 @@
 """Check delivered lines against their folder's layout and turn the good ones into typed rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from depotflow.session import materialize_by
 from depotflow.sources.layouts import KIND_PATTERNS, KIND_TYPES, LAYOUTS, Layout
 
 LINE = ("file_name", "line_no")
-_KINDS = {field.column: field.kind for layout in LAYOUTS.values() for field in layout.fields}
 
 
 def folder_of_file() -> Column:
@@ -25,11 +24,12 @@ def folder_of_file() -> Column:
 class Delivery:
     """Delivered lines (file_name, line_no, line_text), checked once and then read in many ways.
 
-    Every data line is either among the `rejected` or `accepted` in its folder, never both.
+    Every data line is either among the `rejected` or `accepted` in its folder, never both. Values
+    are kept only for the fields of `folders`.
     """
 
-    def __init__(self, lines: DataFrame):
-        self._checked = materialize_by(check_lines(lines), "accepted_in")
+    def __init__(self, lines: DataFrame, folders: Collection[str] = tuple(LAYOUTS)):
+        self._checked = materialize_by(check_lines(lines, folders), "accepted_in")
 
     @property
     def rejected(self) -> DataFrame:
@@ -76,7 +76,7 @@ class Delivery:
         return drop_blank_codes(labelled).select(*rows.columns, "row_no")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, folders: Collection[str]) -> DataFrame:
     """One row per data line: `reason` and line_text if rejected, else typed values and accepted_in.
 
     Each file's header is joined to its lines, so files with different column orders, and the
@@ -91,29 +91,34 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(fields.isNull() | (F.size(fields) != F.col("width")), "malformed")
         .when(F.array_contains(F.zip_with("values", "kinds", _fits_kind), False), "value")
     )
-    values = [
-        F.when(reason.isNull(), F.get("values", _index_of(column)).try_cast(KIND_TYPES[kind]))
-        for column, kind in _KINDS.items()
-    ]
+    kinds = {field.column: field.kind for folder in folders for field in LAYOUTS[folder].fields}
     return (
         lookup(data, headers, ["file_name"])
         .withColumn("fields", split_record(F.col("line_text")))
         .withColumn("values", F.transform("places", lambda place: unquote(F.get(fields, place))))
         .withColumn("reason", first_fault)
+        .withColumn("accepted_in", F.when(reason.isNull(), folder_of_file()))
         .select(
             *LINE,
             reason,
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
             F.xxhash64("line_no", "line_text", "width", "places").alias("line_hash"),
-            *(value.alias(column) for value, column in zip(values, _KINDS, strict=True)),
-            F.when(reason.isNull(), folder_of_file()).alias("accepted_in"),
+            *(_typed_value(column, kind) for column, kind in kinds.items()),
+            "accepted_in",
         )
     )
 
 
-def _index_of(column: str) -> Column:
-    """Where a column stands among the required fields of the row's folder; -1 if it has none."""
-    return F.array_position("columns", column).cast("int") - 1
+def _typed_value(column: str, kind: str) -> Column:
+    """A column out of `values`; null for a rejected line and in a folder that has no such field."""
+    places = " ".join(
+        f"WHEN '{folder}' THEN {index}"
+        for folder, layout in LAYOUTS.items()
+        for index, field in enumerate(layout.fields)
+        if field.column == column
+    )
+    text = f"get(`values`, CASE accepted_in {places} END)"
+    return F.expr(f"try_cast({text} AS {KIND_TYPES[kind]}) AS {column}")
 
 
 def _usable_headers(header_lines: DataFrame) -> DataFrame:
@@ -136,7 +141,6 @@ def _usable_headers(header_lines: DataFrame) -> DataFrame:
             F.size(names).alias("width"),
             F.transform(required, place_of).alias("places"),
             _per_folder(lambda layout: [field.kind for field in layout.fields]).alias("kinds"),
-            _per_folder(lambda layout: [field.column for field in layout.fields]).alias("columns"),
         )
     )
 

@@ -19,7 +19,7 @@ def sales_files_job(lines: DataFrame, store: Store) -> DataStreamWriter:
     sales, quarantine = store.table("sales"), store.quarantine("lines")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery(number_lines(batch))
+        delivery = Delivery(number_lines(batch), ["sales"])
         side_by_side(
             store.spark,
             partial(sales.append, delivery.accepted("sales"), batch_id),
