@@ -18,7 +18,9 @@ from depotflow.sources.tables import Tables
 
 def review_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form line with the manager's entry, whether it is allowed, and the stock after it."""
-    return Replenishment.open(spark, data_dir).ordered_lines.select(
+    flow = Replenishment.open(spark, data_dir)
+    flow.form = flow.figures
+    return flow.ordered_lines.select(
         "branch",
         "line_no",
         "code",
