@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from depotflow import folders
+from depotflow.folders import for_tasks
 from depotflow.llm.frames import SLICE_BYTES, broadcast_if_light, text_bytes
 from depotflow.llm.warc_records import labelled_sha1, pack_record, read_records
 from depotflow.operators.joins import lookup
@@ -65,7 +66,7 @@ def write_archives(
     records = lookup(rows, broadcast_if_light(originals, text_bytes("content")), ["content"])
 
     folders.make_folder(spark, folder)
-    folder_uri = folders.qualified_uri(spark, folder)
+    folder_uri = for_tasks(folders.qualified_uri(spark, folder))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +196,7 @@ def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_file(uri: str, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
-    system, path = FileSystem.from_uri(uri)
+    system, path = FileSystem.from_uri(for_tasks(uri))
     rows, held = [], 0
     with system.open_input_file(path) as archive:
         for record in read_records(archive, max_record_bytes):

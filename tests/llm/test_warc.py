@@ -5,10 +5,12 @@ import hashlib
 import io
 import random
 import shutil
+from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
-from depotflow.llm import warc_records
+from depotflow.llm import warc, warc_records
 from depotflow.llm.warc import index_pages, read_archives, write_archives
 from depotflow.llm.warc_records import pack_record, read_records
 from tests.compare import in_order, rows_of
@@ -78,6 +80,17 @@ def test_a_revisit_without_its_response_is_unresolved(spark, tmp_path):
     ]
 
 
+def test_a_task_opens_an_object_store_path_under_the_scheme_it_knows(monkeypatch, tmp_path):
+    # A bucket made up for the test, served from a local file.
+    (tmp_path / "a.warc.gz").write_bytes(resource(b"body"))
+    known = {"s3://bucket/a.warc.gz": (LocalFileSystem(), str(tmp_path / "a.warc.gz"))}
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=known.__getitem__))
+    (batch,) = warc._read_file("s3a://bucket/a.warc.gz", 1000)
+    assert batch.select(["path", "payload"]).to_pylist() == [
+        {"path": "s3a://bucket/a.warc.gz", "payload": b"body"}
+    ]
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 2**16])
 def test_damage_costs_only_the_damaged_record(monkeypatch, chunk_bytes):
     monkeypatch.setattr(warc_records, "CHUNK_BYTES", chunk_bytes)
