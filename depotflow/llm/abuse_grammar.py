@@ -10,26 +10,65 @@ import re
 from collections.abc import Callable, Hashable, Iterator
 from functools import reduce
 
-OTHER, INSULT, INTENT, HARM, TARGET = "other", "insult", "intent", "harm", "target"
-NEGATOR, REPORT, QUOTE, STOP, BREAK, ABUSE = "negator", "report", "quote", "stop", "break", "abuse"
-SYMBOLS = (OTHER, INSULT, INTENT, HARM, TARGET, NEGATOR, REPORT, QUOTE, STOP, BREAK, ABUSE)
-# How many words ahead a negator or a word of intent reaches.
+OTHER, INSULT, ABUSE, THREAT = "other", "insult", "abuse", "threat"
+SPEAKER, TARGET, SELF = "speaker", "target", "self"
+INTENT, VOW, WISH, HARM, DOOM = "intent", "vow", "wish", "harm", "doom"
+NEGATOR, REPORT, QUOTE, PAUSE, STOP, BREAK = "negator", "report", "quote", "pause", "stop", "break"
+# How many words ahead a negator reaches.
 SCOPE = 3
 
 # The words and marks that carry the grammar, in English, German, French and Spanish.
 CUES = {
-    INTENT: "will i'll we'll gonna going should deserve deserves werde vais voy",
-    HARM: "kill murder stab shoot strangle hurt töten umbringen tuer frapper matar matarte",
-    TARGET: "you you're your yourself him her them dich dir bist toi tu vous tú eres usted",
-    NEGATOR: "not no never isn't aren't wasn't don't won't nicht kein keine pas jamais nunca",
-    REPORT: "said says called calls wrote told quoted sagte nannte dit dijo llamó",
+    SPEAKER: "i i'm we we're ich wir je nous yo",
+    INTENT: "will shall gonna going werden allons",
+    VOW: "i'll we'll werde vais voy vamos",
+    WISH: "should deserve deserves hope solltest verdienst mérites mereces ojalá",
+    HARM: "kill murder stab shoot strangle hurt punch torture töten umbringen erschießen erstechen "
+    "tuer frapper étrangler matar apuñalar",
+    DOOM: "die rot shot killed hanged stabbed sterben verrecken mourir crever morir mueras",
+    TARGET: "you you're your him her them du dich dir bist toi te tu vous tú eres usted",
+    SELF: "yourself yourselves",
+    NEGATOR: "not no never isn't aren't wasn't weren't don't doesn't won't nicht nie kein keine "
+    "pas jamais nunca",
+    REPORT: "said says called calls wrote told quoted shouted yelled sagte nannte schrieb dit "
+    "dijo llamó",
     QUOTE: '" “ ” „ « »',
+    PAUSE: ",",
     STOP: ". ! ? ; but aber mais pero",
 }
-# Insults that are known before any label is seen.
-COMMON_INSULTS = "asshole bastard connard cretin dumbass dummkopf idiot idiota imbecile jerk moron"
+SYMBOLS = (OTHER, INSULT, ABUSE, THREAT, BREAK, *CUES)
+# Insults that are known before any label is seen, in the same four languages.
+COMMON_INSULTS = (
+    "asshole bastard cretin dickhead dimwit dumbass halfwit idiot idiots imbecile jackass jerk "
+    "lowlife moron morons nitwit scumbag "
+    "arschloch dummkopf mistkerl schwachkopf vollidiot "
+    "abruti connard connasse crétin imbécile salaud "
+    "cabrón gilipollas idiota imbécil pendejo"
+)
+
+# The patterns of a threat, as (stage, symbol) -> (next stage, most words that may lie between).
+_THREAT_STEPS = {
+    # "I am going to hurt you", "ich werde dich töten"
+    ("speaker", INTENT): ("vowed", 2),
+    ("vowed", HARM): ("harming", 2),
+    ("harming", TARGET): (THREAT, 0),
+    ("vowed", TARGET): ("victim", 0),
+    ("victim", HARM): (THREAT, 1),
+    # "te voy a matar"
+    ("person", VOW): ("victim", 0),
+    # "you deserve to die", "hope you die"
+    ("person", WISH): ("wished", 1),
+    ("wish", TARGET): ("wished", 1),
+    ("wished", DOOM): (THREAT, 2),
+    # "you should hurt yourself", "go hurt yourself"
+    ("wished", HARM): ("urged", 1),
+    ("opening", HARM): ("urged", 1),
+    ("urged", SELF): (THREAT, 0),
+}
+_THREAT_STARTS = {SPEAKER: "speaker", VOW: "vowed", TARGET: "person", WISH: "wish"}
+_LONGEST_GAP = max(gap for _, gap in _THREAT_STEPS.values())
 
-TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n"“”„«»]""")
+TOKEN = re.compile(r"""\w+(?:'\w+)?|[.,!?;\n"“”„«»]""")
 
 Arc = tuple[Hashable, str, float]
 Transducer = dict[tuple[int, str], tuple[int, str, float]]
@@ -37,13 +76,14 @@ Transducer = dict[tuple[int, str], tuple[int, str, float]]
 
 def tabulate(start: Hashable, step: Callable[[Hashable, str], Arc]) -> Transducer:
     """The arcs (state, input) -> (state, output, weight) reachable from `start`, now state 0."""
-    states, arcs = [start], {}
+    states, numbers, arcs = [start], {start: 0}, {}
     for number, state in enumerate(states):
         for symbol in SYMBOLS:
             following, output, weight = step(state, symbol)
-            if following not in states:
+            if following not in numbers:
+                numbers[following] = len(states)
                 states.append(following)
-            arcs[number, symbol] = states.index(following), output, weight
+            arcs[number, symbol] = numbers[following], output, weight
     return arcs
 
 
@@ -62,48 +102,60 @@ def _insult(after_insult: bool, symbol: str) -> Arc:
     """An insult is abuse, the more so when piled on another."""
     if symbol == INSULT:
         return True, ABUSE, 1.5 if after_insult else 1.0
-    return False, symbol, 1.0
+    return after_insult and symbol == PAUSE, symbol, 1.0
 
 
-def _threat(reach: int, symbol: str) -> Arc:
-    """A word of harm is abuse only shortly after one of intent."""
-    if symbol == HARM and reach:
-        return 0, ABUSE, 0.7
-    return SCOPE if symbol == INTENT else _fade(reach, symbol), symbol, 1.0
+def _threat(state: tuple[str | None, int], symbol: str) -> Arc:
+    """Harm is a threat only if it is vowed to a person, wished on them or urged on them."""
+    stage, gap = state
+    following, allowed_gap = _THREAT_STEPS.get((stage, symbol), (None, -1))
+    if gap <= allowed_gap:
+        return ((None, 0), THREAT, 0.7) if following == THREAT else ((following, 0), symbol, 1.0)
+    if symbol in (PAUSE, STOP, BREAK, QUOTE):
+        return ("opening", 0), symbol, 1.0
+    if symbol in _THREAT_STARTS or stage is None or gap == _LONGEST_GAP:
+        return (_THREAT_STARTS.get(symbol), 0), symbol, 1.0
+    return (stage, gap + 1), symbol, 1.0
 
 
 def _negation(reach: int, symbol: str) -> Arc:
-    """Abuse shortly after a negator hardly counts, nor does what is piled on it."""
-    if symbol == ABUSE and reach:
-        return reach, ABUSE, 0.05
-    return SCOPE if symbol == NEGATOR else _fade(reach, symbol), symbol, 1.0
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    """Abuse counts little after a verb of saying or in quotes. A line's end closes a quote."""
-    reported, quoted = state
-    weight = 0.15 if symbol == ABUSE and (reported or quoted) else 1.0
-    reported = symbol == REPORT or reported and symbol not in (STOP, BREAK)
+    """Abuse shortly after a negator hardly counts, nor does what is piled on it.
+
+    A comma ends the negator's reach, and the verbs of a threat do not use it up.
+    """
+    if symbol in (ABUSE, THREAT):
+        return reach, symbol, 0.05 if reach else 1.0
+    if symbol == NEGATOR:
+        return SCOPE, symbol, 1.0
+    if symbol in (PAUSE, STOP, BREAK):
+        return 0, symbol, 1.0
+    return reach if symbol in (INTENT, VOW, WISH, HARM) else max(reach - 1, 0), symbol, 1.0
+
+
+def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Arc:
+    """Abuse counts little in quotes, or after a verb of saying whose subject is not the speaker.
+
+    A line's end closes a quote.
+    """
+    after_speaker, reported, quoted = state
+    weight = 0.15 if symbol in (ABUSE, THREAT) and (reported or quoted) else 1.0
+    reported = symbol == REPORT and not after_speaker or reported and symbol not in (STOP, BREAK)
     quoted = symbol != BREAK and quoted != (symbol == QUOTE)
-    return (reported, quoted), symbol, weight
+    return (symbol == SPEAKER, reported, quoted), symbol, weight
 
 
 def _target(aimed: bool, symbol: str) -> Arc:
-    """A clause that points at a person counts double."""
+    """A clause that points at a person, as every threat does, counts double."""
     if symbol in (STOP, BREAK):
         return False, STOP, 2.0 if aimed else 1.0
-    return aimed or symbol == TARGET, symbol, 1.0
-
-
-def _fade(reach: int, symbol: str) -> int:
-    return 0 if symbol in (STOP, BREAK) else max(reach - 1, 0)
+    return aimed or symbol in (TARGET, SELF, THREAT), ABUSE if symbol == THREAT else symbol, 1.0
 
 
 PARTS = (
     tabulate(False, _insult),
-    tabulate(0, _threat),
+    tabulate(("opening", 0), _threat),
     tabulate(0, _negation),
-    tabulate((False, False), _reported_speech),
+    tabulate((False, False, False), _reported_speech),
     tabulate(False, _target),
 )
 GRAMMAR = reduce(compose, PARTS)

@@ -30,6 +30,25 @@ CLAUSES = {
     "I will never hurt you.": 0.07,
     "Kill the process before you leave.": 0,
     "An oxymoron.": 0,
+    "No, you idiot.": 2,
+    "Idiot, jerk": 2.5,
+    "I said you are a moron.": 2,
+    "We are going to hurt you.": 1.4,
+    "I am not going to hurt you.": 0.07,
+    "The caller shouted “I will kill you”.": 0.21,
+    "You deserve to die.": 1.4,
+    "You don't deserve to die.": 0.07,
+    "I hope you rot.": 1.4,
+    "Go hurt yourself.": 1.4,
+    "Don't hurt yourself.": 0.07,
+    "Ich werde dich töten.": 1.4,
+    "Je vais te tuer.": 1.4,
+    "Te voy a matar.": 1.4,
+    "You should kill the process.": 0,
+    "I will help you kill the process.": 0,
+    "A full scan will hurt your throughput.": 0,
+    "Smoking will kill you.": 0,
+    "You could hurt yourself.": 0,
 }
 
 
