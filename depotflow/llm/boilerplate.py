@@ -14,7 +14,11 @@ from depotflow.operators.joins import lookup
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: Column | str, max_ratio: float = 0.02, min_pages: int = 5
+    pages: DataFrame,
+    site: Column | str,
+    max_ratio: float = 0.02,
+    min_pages: int = 5,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove from `text` each line that over `max_ratio` of its site's pages contain.
 
@@ -25,6 +29,9 @@ def drop_boilerplate(
     A page counts once per line, and a repeated row is another page. Null is a site. A null text
     stays null, has no lines and still counts as a page. Other columns are kept unless the added
     ones replace them.
+
+    A text that a site holds often enough thus loses every line in every copy. Where one copy should
+    live on, turn `count_copies` off: a site's pages with the same lines then count as one.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
@@ -33,7 +40,11 @@ def drop_boilerplate(
         (F.col(site) if isinstance(site, str) else site).cast("string").alias("site"),
         F.split("text", "\n").alias("lines"),
     )
-    lists = _boilerplate_lists(rows, max_ratio, min_pages)
+    hashes = F.array_except(F.transform("lines", _line_hash), F.array(_line_hash(F.lit(""))))
+    counted = rows.select("site", hashes.alias("hashes"))
+    if not count_copies:
+        counted = counted.distinct()
+    lists = _boilerplate_lists(counted, max_ratio, min_pages)
     lists = broadcast_if_light(lists, text_bytes("site") + 8 * F.size("boilerplate"))
     kept = F.filter("lines", lambda line: ~_is_listed(_line_hash(line)))
 
@@ -52,16 +63,17 @@ def drop_boilerplate(
     )
 
 
-def _boilerplate_lists(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Per site, the sorted hashes of its `boilerplate` and the `strides` that search them."""
-    page_lines = F.array_except(F.transform("lines", _line_hash), F.array(_line_hash(F.lit(""))))
+    # A plain explode would push a filter down to the scan, and hash every line again for it.
     repeated = (
-        rows.select("site", F.explode(page_lines).alias("line"))
+        pages.select("site", F.explode_outer("hashes").alias("line"))
+        .where(F.col("line").isNotNull())
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    totals = rows.groupBy("site").agg(F.count("*").alias("site_pages"))
+    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     halvings = F.sequence(F.ceil(F.log2(F.count("*"))), F.lit(0), F.lit(-1))
     return (
         lookup(repeated, totals, ["site"], "inner")

@@ -44,3 +44,18 @@ def test_lists_of_every_length_and_copies_of_a_very_long_page(spark):
     assert rows_of(cleaned, "n_dropped_lines", "text") == [
         (size, f"own {page}") for size in sizes for page in range(5)
     ]
+
+
+@pytest.mark.parametrize(("count_copies", "story"), [(True, ""), (False, "story\nend")])
+def test_copies_count_as_many_pages_or_as_one(cluster_like, count_copies, story):
+    rows = [(0, "a", "menu\nstory\nend")] * 40 + [(n, "a", f"menu\nown {n}") for n in range(1, 5)]
+    rows += [(5, "a", None), (6, "a", "")] * 2
+    cleaned = drop_boilerplate(frame(cluster_like, rows, PAGES), "url", 0.5, 5, count_copies)
+    own = [(n, f"own {n}") for n in range(1, 5)]
+    odd = [(5, None)] * 2 + [(6, "")] * 2
+    assert rows_of(cleaned, "n", "text") == [(0, story)] * 40 + own + odd
+
+
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_no_pages(spark, count_copies):
+    assert drop_boilerplate(frame(spark, [], PAGES), "url", count_copies=count_copies).isEmpty()
