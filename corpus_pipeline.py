@@ -33,11 +33,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are common within a source, and count n_chars anew.
 
-    A document whose words were all boilerplate goes. Null and empty texts and repeated rows pass
+    Copies count as one page, so that a much-copied text reaches the next stage, which keeps one. A
+    document whose words were all boilerplate goes. Null and empty texts and repeated rows pass
     through, and null is a source.
     """
     return (
-        drop_boilerplate(docs.select(*DOCUMENT_COLUMNS), site="source")
+        drop_boilerplate(docs.select(*DOCUMENT_COLUMNS), site="source", count_copies=False)
         .where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*DOCUMENT_COLUMNS)
