@@ -62,6 +62,15 @@ def test_a_page_of_nothing_but_boilerplate_goes(spark, odd_dir):
     assert rows_of(cleaned, "doc_id", "n_chars") == [(1, 1), (2, 4), (3, 9), (4, 12)]
 
 
+def test_one_copy_of_a_much_copied_text_lives_on(spark, odd_dir):
+    dice = random.Random(2)
+    bodies = [prose(dice, 30) for _ in range(10)] + [PLAIN] * 20
+    rows = [(n, f"menu\n{body}", "en", "s") for n, body in enumerate(bodies)]
+    cleaned = corpus_pipeline.strip_boilerplate(spark, frame(spark, rows, DOCUMENTS), odd_dir)
+    kept = corpus_pipeline.keep_one_of_each(spark, cleaned, odd_dir)
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(bodies[:11]))
+
+
 def test_spoilt_and_empty_tables(spark, odd_dir, no_rows_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 100
     assert corpus_pipeline.run(spark, no_rows_dir).count() == 0
