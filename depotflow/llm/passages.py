@@ -7,26 +7,33 @@ and shuffled. An anchor that two texts share is then extended, to the left and r
 windows around it, and those are compared by their 128-bit hashes.
 
 No documents are paired. Exact copies are settled by digest, and the places of one hash are folded
-in each slice of texts before the shuffle, so that a passage found everywhere is no hot key.
+in each slice of texts before the shuffle. A passage found everywhere would still send a row per
+slice to one task, so a pilot run first lists the frequent hashes, each with a document that holds
+it. Later places are then settled where they lie. The pilot only routes rows and changes no result.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from depotflow.llm.frames import map_slices, whole_text
+from depotflow.llm.frames import broadcast_if_light, map_slices, text_bytes, whole_text
 from depotflow.llm.words import SPACE, WHITE_SPACE, WORD, Words
 from depotflow.operators.joins import lookup
 from depotflow.session import materialize
 
+# The pilot reads this share of the texts, and a hash with this many rows in it is frequent. At most
+# about FREQUENT_ROWS / PILOT_SHARE rows of any hash therefore meet in one task, at every size.
+PILOT_SHARE = 1 / 64
+FREQUENT_ROWS = 64
 _WORD_AND_SPACE = re.compile(f"{WORD}{SPACE}*")
 _CUT_TEXTS = pa.schema(
     {
@@ -73,28 +80,40 @@ def remove_repeated_passages(
     first_id = F.min("doc_id").alias("first_id")
     originals = materialize(texts.groupBy("digest").agg(first_id, text_key))
 
-    anchors = map_slices(
-        _in_fixed_order(texts.select(text_key, "text")),
-        partial(_anchors, length=window - cover.period + 1, cover=cover),
-        "hash long, text_key long, shared boolean, positions array<int>",
-    )
+    def anchors_of(rows: DataFrame, fold: Callable = _fold) -> DataFrame:
+        return map_slices(
+            _in_fixed_order(rows.select(text_key, "text")),
+            partial(_anchors, length=window - cover.period + 1, cover=cover, fold=fold),
+            "hash long, text_key long, shared boolean, positions array<int>",
+        )
+
+    def windows_of(rows: DataFrame, fold: Callable = _fold) -> DataFrame:
+        return map_slices(
+            _in_fixed_order(rows.select("text", "first_id", "text_key", "positions")),
+            partial(_extend, window=window, slack=cover.period - 1, fold=fold),
+            "hash binary, first_id long, text_key long, positions array<int>",
+        )
+
+    pilot = materialize(texts.sample(PILOT_SHARE, seed=0).select("*", text_key))
+    pilot_anchors = anchors_of(pilot, _unfolded)
+    frequent_anchors = _frequent(pilot_anchors, "text_key")
+    to_follow = _gather(pilot_anchors.join(frequent_anchors, "hash"), "text_key")
+    pilot = pilot.withColumnRenamed("doc_id", "first_id").join(to_follow, "text_key")
+    frequent_windows = _frequent(windows_of(pilot, _unfolded), "first_id")
+
+    # A frequent anchor counts as shared. If only copies hold it, its windows just find no others.
+    is_frequent = F.col("witness").isNotNull()
+    anchors = _settle(anchors_of(texts), frequent_anchors, is_frequent)
     several_texts = F.min("text_key").over(_same_hash()) < F.max("text_key").over(_same_hash())
-    anchors = anchors.withColumn("shared", F.col("shared") | several_texts).where("shared")
+    is_shared = F.col("hash").isNull() | F.col("shared") | several_texts
+    anchors = anchors.withColumn("shared", is_shared).where("shared")
     anchored = originals.join(_gather(anchors, "text_key"), "text_key")
 
     # Filtering here would change the texts' side of the join, and they would be shuffled twice.
     is_first = F.col("doc_id") == F.col("first_id")
-    to_extend = lookup(texts, anchored, ["digest"]).select(
-        F.when(is_first, F.col("text")).otherwise("").alias("text"),
-        "first_id",
-        "text_key",
-        "positions",
-    )
-    windows = map_slices(
-        _in_fixed_order(to_extend),
-        partial(_extend, window=window, slack=cover.period - 1),
-        "hash binary, first_id long, text_key long, positions array<int>",
-    )
+    first_text = F.when(is_first, F.col("text")).otherwise("")
+    windows = windows_of(lookup(texts, anchored, ["digest"]).withColumn("text", first_text))
+    windows = _settle(windows, frequent_windows, F.col("first_id") > F.col("witness"))
     is_later = F.col("hash").isNull() | (F.col("first_id") > F.min("first_id").over(_same_hash()))
     repeats = _gather(windows.withColumn("later", is_later).where("later"), "first_id", "text_key")
 
@@ -113,9 +132,24 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("text_key", F.octet_length("text"))
 
 
+def _frequent(places: DataFrame, owner: str) -> DataFrame:
+    """The hashes that the pilot met often, each with its lowest `owner` there as `witness`."""
+    counted = places.groupBy("hash").agg(F.min(owner).alias("witness"), F.count("*").alias("rows"))
+    frequent = counted.where(F.col("rows") >= FREQUENT_ROWS).drop("rows")
+    return broadcast_if_light(frequent, text_bytes())
+
+
+def _settle(places: DataFrame, frequent: DataFrame, is_known: Column) -> DataFrame:
+    """Take the hash from rows that need not meet others, and give each such row a `lane`."""
+    open_hash = F.when(is_known, None).otherwise(F.col("hash"))
+    lane = F.when(F.col("hash").isNull(), F.hash("text_key", F.spark_partition_id()))
+    settled = places.join(frequent, "hash", "left").withColumn("hash", open_hash)
+    return settled.drop("witness").withColumn("lane", lane)
+
+
 def _same_hash() -> WindowSpec:
-    """The rows of one hash. Rows that their slice has settled have none, and spread by text."""
-    return Window.partitionBy("hash", F.when(F.col("hash").isNull(), F.col("text_key")))
+    """The rows of one hash. Settled rows have none, and spread by their text and task."""
+    return Window.partitionBy("hash", "lane")
 
 
 def _gather(places: DataFrame, *text: str) -> DataFrame:
@@ -124,15 +158,15 @@ def _gather(places: DataFrame, *text: str) -> DataFrame:
     return each.groupBy(*text).agg(F.collect_set("position").alias("positions"))
 
 
-def _anchors(rows: pa.RecordBatch, length: int, cover: DifferenceCover) -> pa.Table:
+def _anchors(rows: pa.RecordBatch, length: int, cover: DifferenceCover, fold: Callable) -> pa.Table:
     words = Words(rows["text"])
     starts = words.window_starts(length)
     starts = starts[np.isin(words.position[starts] % cover.period, cover.residues)]
     hashes = np.fromiter(map(xxh3_64_intdigest, words.phrases(starts, length)), np.uint64)
-    return _fold(pa.array(hashes.view(np.int64)), rows.select(["text_key"]), words, starts)
+    return fold(pa.array(hashes.view(np.int64)), rows.select(["text_key"]), words, starts)
 
 
-def _extend(rows: pa.RecordBatch, window: int, slack: int) -> pa.Table:
+def _extend(rows: pa.RecordBatch, window: int, slack: int, fold: Callable) -> pa.Table:
     """Hash the windows that hold a shared anchor: they start up to `slack` words before it."""
     rows = rows.filter(pc.not_equal(rows["text"], ""))
     words = Words(rows["text"])
@@ -143,7 +177,20 @@ def _extend(rows: pa.RecordBatch, window: int, slack: int) -> pa.Table:
     starts = starts[words.covered(anchors - back, back + 1)[starts]]
     hashes = pa.array(list(map(xxh3_128_digest, words.phrases(starts, window))), pa.binary())
     owners = rows.select(["first_id", "text_key"])
-    return _fold(hashes, owners, words, starts).drop_columns("shared")
+    return fold(hashes, owners, words, starts).drop_columns("shared")
+
+
+def _unfolded(
+    hashes: pa.Array, owners: pa.RecordBatch, words: Words, starts: np.ndarray
+) -> pa.Table:
+    """Like `_fold`, but one row per place, so that the pilot can count them."""
+    positions = pa.array(words.position[starts], pa.int32())
+    return (
+        pa.table(owners.take(words.text[starts]))
+        .add_column(0, "hash", hashes)
+        .append_column("shared", pa.repeat(False, len(starts)))
+        .append_column("positions", pa.ListArray.from_arrays(np.arange(len(starts) + 1), positions))
+    )
 
 
 def _fold(hashes: pa.Array, owners: pa.RecordBatch, words: Words, starts: np.ndarray) -> pa.Table:

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from depotflow.llm import frames, passages
 from depotflow.llm.passages import DifferenceCover, remove_repeated_passages
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, final_plan, prose, texts, with_clashes, words_of
@@ -46,8 +48,21 @@ def test_a_passage_of_just_one_window_is_found_at_every_pair_of_offsets(spark):
     assert removed == [(doc_id, 50 * (doc_id % 2)) for doc_id, _ in rows]
 
 
-@pytest.mark.parametrize("session", ["spark", "cluster_like"])
-def test_dense_overlaps_with_repeated_and_null_ids(request, session):
+@pytest.mark.parametrize(
+    ("session", "pilot_share", "broadcast_bytes"),
+    [
+        ("spark", 0.0, 2**24),
+        ("spark", 1.0, 2**24),
+        ("cluster_like", 0.0, 2**24),
+        ("cluster_like", 0.5, 0),
+    ],
+)
+def test_dense_overlaps_with_repeated_and_null_ids(
+    request, monkeypatch, session, pilot_share, broadcast_bytes
+):
+    monkeypatch.setattr(passages, "PILOT_SHARE", pilot_share)
+    monkeypatch.setattr(passages, "FREQUENT_ROWS", 2)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     dice = random.Random(1)
     rows = [
         (dice.choice([None, *range(-5, 60)]), " ".join(dice.choices("ab", k=dice.randrange(40))))
@@ -69,6 +84,22 @@ def test_odd_long_and_hot_texts(cluster_like):
     assert_exact(with_clashes(texts(cluster_like, rows), "digest", "hash", "n_words"), rows, 50)
 
 
+def test_a_passage_found_everywhere_fills_no_task(cluster_like, monkeypatch):
+    dice, settle, shuffled = random.Random(3), passages._settle, []
+    passage, copied = prose(dice, 55), prose(dice, 60)
+    corpus = [f"{prose(dice, n % 31)} {passage} {n}" for n in range(1200)] + [copied] * 1200
+    rows = list(enumerate(dice.sample(corpus, len(corpus))))
+    monkeypatch.setattr(passages, "PILOT_SHARE", 0.25)
+    monkeypatch.setattr(passages, "FREQUENT_ROWS", 4)
+    monkeypatch.setattr(
+        passages, "_settle", lambda *given: shuffled.append(settle(*given)) or shuffled[-1]
+    )
+    assert_exact(texts(cluster_like, rows), rows, 50)
+    for places in shuffled:
+        groups = places.where("hash IS NOT NULL").groupBy("hash").count()
+        assert groups.agg(F.max("count")).first()[0] <= 32
+
+
 def test_many_shared_windows_in_one_slice(spark):
     first, second = (prose(random.Random(seed), 40_000) for seed in (0, 1))
     rows = list(enumerate([first, f"x {first}", second, f"{second} y", f"z {second[:99_999]}"]))
