@@ -5,7 +5,8 @@ random offset, a document is taken once for each whole number that it covers. Th
 size, so the words taken miss the target by no more than the source's longest document.
 
 No window spans a source. Documents fall into cells by source, size and a hash; the cells' totals
-are summed in ranges, and a document is then placed within its own cell only.
+are summed in ranges, and a document is then placed within its own cell only. The hash is cut finer
+as the rows grow, so that even a corpus of copies has at most about `CELL_ROWS` in a cell.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +18,10 @@ from depotflow.operators.joins import lookup
 from depotflow.operators.sequences import running_total
 from depotflow.session import materialize
 
+CELL_ROWS = 2**14
 # Expected copies are whole multiples of 1 / _UNIT, so that their sums are exact in any order.
 _UNIT = 2**40
 _EXACT = "decimal(38,0)"
-_SALTS = 1024
 _ADDED = ("size", "source_size", "target", "copies", "taken")
 
 
@@ -36,7 +37,7 @@ def plan_mix(
 
     A null text has size 0, and null is a source. A source without words or without a positive
     weight gets nothing, and weights that are repeated add up. Repeated rows are separate documents.
-    Other columns are kept unless the added ones replace them.
+    Other columns are kept unless the added ones replace them, and order rows that otherwise tie.
     """
     return _plan(docs, other_columns(docs, *_ADDED), weights, share, max_repeats, seed).select(
         "row.*", *_ADDED
@@ -76,8 +77,11 @@ def _plan(
         raise ValueError("share must not be negative, and max_repeats must be at least 1")
     lot = F.xxhash64("doc_id", "text", F.lit(seed))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    cell = F.struct("source", size.alias("size"), F.pmod(lot, F.lit(_SALTS)).alias("salt"))
-    rows = docs.select(row, cell.alias("cell"), lot.alias("lot"))
+    # The salt is the lot's leading bits, so how many are taken changes no document's place.
+    salt = F.shiftright(lot, 63 - (docs.count() // CELL_ROWS).bit_length())
+    cell = F.struct("source", size.alias("size"), salt.alias("salt"))
+    tie = F.xxhash64(other_columns(docs, "text").cast("string"))
+    rows = docs.select(row, cell.alias("cell"), lot.alias("lot"), tie.alias("tie"))
     cells = materialize(rows.groupBy("cell").count().select("*", "cell.*"))
 
     targets = source_targets(_weighted_sources(cells, weights), share, max_repeats)
@@ -88,7 +92,7 @@ def _plan(
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_UNIT))
     starts = summed.withColumn("start", offset + F.col("sum") - expected * F.col("count"))
 
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("lot")) - 1
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("lot", "tie")) - 1
     into_unit = (F.col("start") + F.col("place") * expected) % _UNIT
     copies = F.floor((into_unit + expected).cast("long") / _UNIT)
     return (

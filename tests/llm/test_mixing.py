@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from depotflow.llm import queries
+from depotflow.llm import mixing, queries
 from depotflow.llm.mixing import mix_sources, plan_mix
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, stored, with_clashes, words_of
@@ -77,6 +77,25 @@ def test_rows_are_emitted_as_often_as_planned_and_the_seed_matters(spark, rows):
     assert rows_of(mix_sources(docs, weights, seed=1), "doc_id") != rows_of(mixed, "doc_id")
 
 
+def test_copies_fill_no_cell_and_the_cell_size_changes_nothing(spark, monkeypatch):
+    docs = frame(spark, [(n, "the same text", "a") for n in range(4000)], DOCS)
+    weights, store, tables = frame(spark, [("a", 1)], WEIGHTS), mixing.materialize, []
+    in_large_cells = rows_of(plan_mix(docs, weights, 0.37))
+    monkeypatch.setattr(mixing, "CELL_ROWS", 100)
+    monkeypatch.setattr(mixing, "materialize", lambda rows: tables.append(rows) or store(rows))
+    assert rows_of(plan_mix(docs, weights, 0.37)) == in_large_cells
+    assert tables[0].groupBy().max("count").first()[0] <= 100
+
+
+def test_rows_that_differ_only_in_other_columns_are_taken_alike_in_any_order(spark):
+    rows, weights = [(1, "text", "a", n) for n in range(40)], frame(spark, [("a", 1)], WEIGHTS)
+    forwards, backwards = (
+        rows_of(mix_sources(frame(spark, given, f"{DOCS}, note int"), weights, 0.5))
+        for given in (rows, rows[::-1])
+    )
+    assert forwards == backwards and len(forwards) == 20
+
+
 def test_missing_repeated_and_unreachable_weights(spark):
     docs = frame(spark, [(n, "one two", source) for n, source in enumerate("abcde")], DOCS)
     weights = [("a", 0.5), ("a", 0.5), ("b", 4), ("c", None), ("d", -1), ("d", math.nan), ("z", 9)]
