@@ -7,6 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+# Names that the operators return or use while they work, some of them in another case.
+CLASHING_NAMES = (
+    "abuse at base_failed cell component_id content Copies count decoded digest dim fingerprint "
+    "first_id hash held_out HOST kept label level lines lot n_lines n_removed n_tokens N_Words "
+    "node path payload predicted query_id rank row rule Score site size source_size stratum taken "
+    "target text_key tie tokens verdict weight witness _lookup_source"
+).split()
+
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
@@ -31,3 +39,16 @@ def no_rows_dir(tmp_path_factory: pytest.TempPathFactory, odd_dir: str) -> str:
     for name in os.listdir(odd_dir):
         pq.write_table(pq.read_schema(f"{odd_dir}/{name}").empty_table(), folder / name)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def clashing_dir(tmp_path_factory: pytest.TempPathFactory, odd_dir: str) -> str:
+    """The spoilt tables with a column of maps, which Spark cannot compare, per clashing name."""
+    folder = tmp_path_factory.mktemp("clashing")
+    for name in os.listdir(odd_dir):
+        table = pq.read_table(f"{odd_dir}/{name}")
+        maps = pa.array([{"mine": 1}] * table.num_rows, pa.map_(pa.string(), pa.int32()))
+        for column in sorted({*CLASHING_NAMES} - {*table.column_names}):
+            table = table.append_column(column, maps)
+        pq.write_table(table, folder / name)
+    return str(folder)

@@ -1,10 +1,11 @@
-"""The ready-made queries against SQL and on empty tables, and which of them stay in the JVM."""
+"""The ready-made queries against SQL and on awkward tables, and which of them stay in the JVM."""
 
 import re
 
 import pytest
 
 from depotflow.llm import queries, queries_sql
+from tests.compare import rows_of
 from tests.llm.corpus import assert_matches_sql
 
 WITH_SQL = ["archived_pages", "url_verdicts", "repeated_passages", "texts_without_boilerplate"]
@@ -32,6 +33,12 @@ def test_empty_tables_give_no_rows(spark, no_rows_dir, name):
     assert getattr(queries, name)(spark, no_rows_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", WITH_SQL + WITHOUT_SQL)
+def test_extra_columns_change_no_result(spark, odd_dir, clashing_dir, name):
+    query = getattr(queries, name)
+    assert rows_of(query(spark, clashing_dir)) == rows_of(query(spark, odd_dir))
+
+
 @pytest.mark.parametrize("name", ["url_verdicts", "texts_without_boilerplate", "source_mix"])
 def test_built_in_functions_only(spark, odd_dir, monkeypatch, name):
     kind, plans = type(spark.range(0)), []
