@@ -11,6 +11,7 @@ import base64
 import heapq
 import itertools
 import struct
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -87,26 +88,29 @@ class Tokenizer:
     def _merge(self, piece: bytes) -> list[int]:
         """Join neighbouring parts, the lowest rank and then the leftmost first, in O(n log n).
 
-        A part is known by its first byte. `after` and `before` link the parts that are left.
+        A part is known by its first byte. `after` and `before` link the parts that are left, and
+        `after` is 0 for one that was absorbed. A heap entry is one number, rank * size + start,
+        which keeps a pre-token of megabytes small in memory.
         """
         rank_of, size = self._ranks.get, len(piece)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
+        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
         heap = [
-            (rank, start, start + 2)
+            rank * size + start
             for start in range(size - 1)
             if (rank := rank_of(piece[start : start + 2])) is not None
         ]
         heapq.heapify(heap)
         while heap:
-            _, start, end = heapq.heappop(heap)
+            rank, start = divmod(heapq.heappop(heap), size)
             middle = after[start]
-            if middle is None or after[middle] != end:
+            end = after[middle]
+            if not 0 < middle < size or rank_of(piece[start:end]) != rank:
                 continue
-            after[start], after[middle], before[end] = end, None, start
+            after[start], after[middle], before[end] = end, 0, start
             if start > 0 and (rank := rank_of(piece[before[start] : end])) is not None:
-                heapq.heappush(heap, (rank, before[start], end))
+                heapq.heappush(heap, rank * size + before[start])
             if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-                heapq.heappush(heap, (rank, start, after[end]))
+                heapq.heappush(heap, rank * size + start)
         return [rank_of(piece[start:end]) for start, end in enumerate(after[:size]) if end]
 
 
