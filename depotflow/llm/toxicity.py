@@ -5,6 +5,7 @@ how the weight of a text's clauses translates into a probability.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -14,10 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm import abuse_grammar as grammar
-from depotflow.llm.frames import agreed_labels, annotate, sliced_udf, whole_text
+from depotflow.llm.frames import (
+    agreed_labels,
+    annotate,
+    broadcast_if_light,
+    sliced_udf,
+    text_bytes,
+    whole_text,
+)
 from depotflow.session import materialize
 
 STEM_LENGTHS = range(4, 10)
+# How many candidate insults are fetched at a time. No result depends on it.
+BATCH_TERMS = 256
 _MATCHES = pa.struct(
     {
         "n_clauses": pa.int64(),
@@ -55,32 +65,49 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _match(docs, model.insults).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn a model from the `docs` that have `labels` (doc_id, toxic), 1 marking a toxic text.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their id, and the
-    insults are picked from at most `max_terms` candidates. Null and conflicting labels are ignored,
-    and a repeated doc_id counts once. Without both kinds of example, the default model is returned.
+    A repeated doc_id counts once, and so do equal texts unless they are one bare word. Null labels
+    are ignored, as are those that conflict within an id or among its copies. Of what remains, at
+    most `max_examples` documents are used, chosen by a hash of their id, and all their words and
+    stems compete to be insults. Without both kinds of example, the default model is returned.
     """
-    sample = agreed_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = materialize(
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
-    )
+    examples = materialize(_examples(docs, labels, max_examples))
     default = ToxicityModel()
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return default
-    insults = default.insults | _learn_insults(examples, toxic_share, max_terms)
+    insults = default.insults | _learn_insults(examples, toxic_share)
     rows = _match(examples, insults).select("label", *_features()).collect()
     table = np.array(sorted(rows), float)
     return ToxicityModel(insults, _fit_curve(table[:, 1:], table[:, 0], default.coefficients))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The (doc_id, label, text) to learn from. Copies are folded first, so they fill no places."""
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    digest = F.unhex(F.sha2("text", 256))
+    # Copies cannot tell which word is to blame, but each label on a bare word is about that word.
+    bare_word = F.when(F.col("text").rlike(r"(?U)^\w++\z"), F.col("doc_id"))
+    sample = (
+        texts.select("doc_id", F.struct(digest, bare_word).alias("content"))
+        .groupBy("doc_id")
+        .agg(F.max("content").alias("content"))
+        .join(agreed_labels(labels, "toxic"), "doc_id")
+        .groupBy("content")
+        .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
+        .where(F.col("label").isin(0, 1))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_examples)
+    )
+    return (
+        texts.join(F.broadcast(sample.select("doc_id", F.col("label").cast("int"))), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max_by("text", digest).alias("text"))
+    )
+
+
 def _features() -> list[Column]:
     return [F.lit(1.0), F.log1p("abuse"), F.log1p("abuse_density")]
 
@@ -120,7 +147,7 @@ def _count_terms(texts: pa.Array) -> pa.Array:
     return pa.array(counts, pa.map_(pa.string(), pa.int32()))
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     """Count terms over the examples, and pick insults among those found mostly in toxic ones."""
     terms = F.explode(sliced_udf(_count_terms, "map<string,int>")("text")).alias("term", "times")
     uses = examples.select("doc_id", "label", terms)
@@ -131,43 +158,71 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_terms: int) -> d
         uses.groupBy("term")
         .agg(F.sum(label).alias("toxic"), (clean_weight * F.sum(1 - label)).alias("clean"))
         .where((toxic >= 2) & (toxic > clean))
-        .orderBy(clean - toxic, "term")
-        .limit(max_terms)
     )
-    found_in = (
+    found_in = materialize(
         uses.where(label == 1)
-        .join(F.broadcast(candidates), "term")
+        .join(broadcast_if_light(candidates, text_bytes("term")), "term")
         .groupBy("term", "toxic", "clean")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "times"))).alias("uses"))
-        .orderBy(F.col("term").endswith("*"), -F.length("term"), "term")
     )
-    return _pick_insults(found_in.toArrow())
+    ids = np.unique(examples.where(label == 1).select("doc_id").toArrow()["doc_id"])
+    insults = {}
+    for term, weight in _pick_terms(found_in, ids):
+        # A stem that is seen only in one known insult would just spread it to unseen words.
+        if not any(insults[known] == weight for known in insults if term in _terms(known)):
+            insults[term] = weight
+    return insults
 
 
-def _pick_insults(candidates: pa.Table) -> dict[str, float]:
+def _pick_terms(candidates: DataFrame, ids: np.ndarray) -> Iterator[tuple[str, float]]:
     """Take terms one by one while they explain more toxic examples than they hit clean ones.
 
     Each use of a chosen term halves what is left to explain of its example. This keeps out words
-    that merely stand beside insults, as in copies of one toxic text. Ties go to the earlier term.
+    that merely stand beside insults, as in near copies of one toxic text. Ties go to the earlier
+    term. Gains only fall, so a term that still ranks with the last one fetched beats all that were
+    not. Once no term of the batch does, all candidates are ranked anew.
     """
-    uses = candidates["uses"].combine_chunks()
-    term_of = uses.value_parent_indices().to_numpy()
-    ids, example_of = np.unique(uses.flatten().field("doc_id"), return_inverse=True)
-    explains = 1 - 0.5 ** uses.flatten().field("times").to_numpy()
-    toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-    unexplained, cost, insults = np.ones(len(ids)), clean / 2, {}
-    for _ in range(candidates.num_rows):
-        gains = np.bincount(term_of, unexplained[example_of] * explains) - cost
-        best = int(gains.argmax())
-        if gains[best] <= 0.5:
-            break
-        term, weight = candidates["term"][best].as_py(), toxic[best] / (toxic + clean + 1)[best]
-        # A stem that is seen only in one known insult would just spread it to unseen words.
-        if not any(insults[known] == weight for known in insults if term in _terms(known)):
-            insults[term] = float(weight)
-        unexplained[example_of[term_of == best]] *= 1 - explains[term_of == best]
-        cost[best] = np.inf
-    return insults
+    unexplained, taken = np.ones(len(ids)), []
+    while batch := _best_terms(candidates.where(~F.col("term").isin(taken)), ids, unexplained):
+        uses = term_of, example_of, explains = _unpack(batch["uses"].combine_chunks(), ids)
+        toxic, clean = batch["toxic"].to_numpy(), batch["clean"].to_numpy()
+        last = min((gain, -place) for place, gain in enumerate(batch["gain"].to_pylist()))
+        free = np.ones(len(batch), bool)
+        while free.any():
+            gains = np.where(free, _gains(uses, clean, unexplained), -np.inf)
+            best = int(gains.argmax())
+            if len(batch) == BATCH_TERMS and (gains[best], -best) < last:
+                break
+            if gains[best] <= 0.5:
+                return
+            taken.append(batch["term"][best].as_py())
+            yield taken[-1], float(toxic[best] / (toxic + clean + 1)[best])
+            unexplained[example_of[term_of == best]] *= 1 - explains[term_of == best]
+            free[best] = False
+
+
+def _best_terms(candidates: DataFrame, ids: np.ndarray, unexplained: np.ndarray) -> pa.Table:
+    """The batch of highest `gain`, with words before stems and long terms before short ones."""
+
+    @F.arrow_udf("double")
+    def gain(uses: pa.Array, clean: pa.Array) -> pa.Array:
+        return pa.array(_gains(_unpack(uses, ids), clean.to_numpy(), unexplained))
+
+    order = F.col("term").endswith("*"), -F.length("term"), "term"
+    ranked = candidates.withColumn("gain", gain("uses", "clean")).orderBy(F.desc("gain"), *order)
+    return ranked.limit(BATCH_TERMS).orderBy(*order).toArrow()
+
+
+def _unpack(uses: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per use: its term's place, its example's place in `ids`, and the share that it explains."""
+    doc_ids, times = (np.asarray(values) for values in uses.flatten().flatten())
+    return uses.value_parent_indices().to_numpy(), np.searchsorted(ids, doc_ids), 1 - 0.5**times
+
+
+def _gains(uses: tuple[np.ndarray, ...], clean: np.ndarray, unexplained: np.ndarray) -> np.ndarray:
+    """What each term would still explain, less the cost of the clean examples that it hits."""
+    term_of, example_of, explains = uses
+    return np.bincount(term_of, unexplained[example_of] * explains) - clean / 2
 
 
 def _fit_curve(

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from depotflow.llm import abuse_grammar, queries
+from depotflow.llm import abuse_grammar, queries, toxicity
 from depotflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose, stored, texts, with_clashes
@@ -111,6 +111,45 @@ def test_a_learned_word_does_not_spread_to_others_that_begin_alike(spark):
     assert model.insults.keys() - ToxicityModel().insults.keys() == {"pathetic"}
 
 
+def fitted(spark, toxic, clean, **options):
+    corpus = toxic + clean
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(corpus))], LABELS)
+    return fit_toxicity(texts(spark, enumerate(corpus)), labels, **options)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_a_very_long_toxic_text_crowd_out_no_insult(spark, ending):
+    # Insults and filler words made up for the test.
+    long_text = "zquk " * 10 + " ".join(f"w{n}" for n in range(8_000))
+    toxic = [f"{insult} {insult[0]}{n}" for insult in ("zquk", "vrag") for n in range(8)]
+    toxic += [long_text + ending.format(n) for n in range(30)]
+    model = fitted(spark, toxic, [f"fine f{n}" for n in range(200)])
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"zquk", "vrag"}
+    unseen = score_toxicity(texts(spark, [(0, "w1 w2"), (1, "what a vrag")]), model)
+    assert rows_of(unseen, "doc_id", F.col("score") >= 0.5) == [(0, False), (1, True)]
+
+
+def test_equal_texts_are_one_example_and_take_one_place(spark):
+    # Insults made up for the test.
+    toxic = [f"zquk z{n}" for n in range(5)] + ["zquk table table table"]
+    clean = [f"fine f{n}" for n in range(30)]
+    disputed = ["zquk perhaps"]
+    copied = fitted(spark, toxic + toxic[-1:] * 200 + disputed, clean + disputed, max_examples=36)
+    assert copied == fitted(spark, toxic, clean)
+
+
+def test_the_batch_size_changes_no_model(spark, monkeypatch):
+    # Insults made up for the test, which overlap, tie and share stems.
+    dice, words = random.Random(0), ["zquka", "zqukb", "vragol", "plix"]
+    toxic = [" ".join([*dice.choices(words, k=2), str(n)]) for n in range(20)]
+    toxic += [f"{word} {n}" for word in ("grob", "snek") for n in (20, 21)]
+    clean = [f"fine {n}" for n in range(100)] + ["fine plix"]
+    at_once = fitted(spark, toxic, clean)
+    assert {"zquk*", "vragol", "plix", "grob", "snek"} <= at_once.insults.keys()
+    monkeypatch.setattr(toxicity, "BATCH_TERMS", 2)
+    assert fitted(spark, toxic, clean) == at_once
+
+
 def test_labels_that_teach_nothing(spark):
     docs = texts(spark, [(1, "alpha"), (2, None)])
     assert fit_toxicity(docs, frame(spark, [(1, 1)], LABELS)) == ToxicityModel()
