@@ -17,14 +17,15 @@ def drop_boilerplate(
     pages: DataFrame,
     site: Column | str,
     max_ratio: float = 0.02,
-    min_pages: int = 5,
+    min_copies: int = 5,
     count_copies: bool = True,
 ) -> DataFrame:
     """Remove from `text` each line that over `max_ratio` of its site's pages contain.
 
-    `site` names a page's host, for instance `url_host("url")`. A line must also be on `min_pages`
-    pages, or a small site would lose everything. Lines end at a line feed and are compared without
-    the white space around them; blank ones always stay. Adds n_lines and n_dropped_lines.
+    `site` names a page's host, for instance `url_host("url")`. A page keeps its own lines, or a
+    small site would lose everything: a line must also be on two pages that differ in their lines,
+    or on `min_copies` that do not. Lines end at a line feed and are compared without the white
+    space around them; blank ones always stay. Adds n_lines and n_dropped_lines.
 
     A page counts once per line, and a repeated row is another page. Null is a site. A null text
     stays null, has no lines and still counts as a page. Other columns are kept unless the added
@@ -44,7 +45,7 @@ def drop_boilerplate(
     counted = rows.select("site", hashes.alias("hashes"))
     if not count_copies:
         counted = counted.distinct()
-    lists = _boilerplate_lists(counted, max_ratio, min_pages)
+    lists = _boilerplate_lists(counted, max_ratio, min_copies)
     lists = broadcast_if_light(lists, text_bytes("site") + 8 * F.size("boilerplate"))
     kept = F.filter("lines", lambda line: ~_is_listed(_line_hash(line)))
 
@@ -63,15 +64,16 @@ def drop_boilerplate(
     )
 
 
-def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_copies: int) -> DataFrame:
     """Per site, the sorted hashes of its `boilerplate` and the `strides` that search them."""
     # A plain explode would push a filter down to the scan, and hash every line again for it.
     repeated = (
-        pages.select("site", F.explode_outer("hashes").alias("line"))
+        pages.withColumn("body", F.xxhash64("hashes"))
+        .select("site", "body", F.explode_outer("hashes").alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .agg(F.count("*").alias("pages"), (F.min("body") != F.max("body")).alias("shared"))
+        .where(F.col("shared") | (F.col("pages") >= min_copies))
     )
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     halvings = F.sequence(F.ceil(F.log2(F.count("*"))), F.lit(0), F.lit(-1))

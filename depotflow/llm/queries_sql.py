@@ -77,12 +77,20 @@ lines AS (
 bare AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM lines),
+firsts AS (
+    SELECT row_no, content, min(place) AS place
+    FROM bare WHERE content <> '' GROUP BY row_no, content),
+bodies AS (
+    SELECT row_no, md5(string_agg(content, chr(10) ORDER BY place)) AS body
+    FROM firsts GROUP BY row_no),
 counted AS (
-    SELECT *, count(DISTINCT row_no) OVER (PARTITION BY source, content) AS pages FROM bare),
+    SELECT *, count(DISTINCT row_no) OVER (PARTITION BY source, content) AS pages,
+           count(DISTINCT body) OVER (PARTITION BY source, content) AS n_bodies
+    FROM bare LEFT JOIN bodies USING (row_no)),
 joined AS (
     SELECT row_no, count(*) AS n_kept, string_agg(line, chr(10) ORDER BY place) AS kept
     FROM counted
-    WHERE content = '' OR pages < 5 OR pages / site_pages <= 0.02
+    WHERE content = '' OR (n_bodies < 2 AND pages < 5) OR pages / site_pages <= 0.02
     GROUP BY row_no)
 SELECT doc_id, source, coalesce(len(lines), 0) AS n_lines,
        n_lines - coalesce(n_kept, 0) AS n_dropped_lines,

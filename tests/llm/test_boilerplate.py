@@ -56,6 +56,18 @@ def test_copies_count_as_many_pages_or_as_one(cluster_like, count_copies, story)
     assert rows_of(cleaned, "n", "text") == [(0, story)] * 40 + own + odd
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_the_ratio_decides_on_small_sites_and_own_lines_stay(spark, count_copies):
+    rows, kept = [], []
+    for size, with_menu, goes in [(10, 1, 0), (10, 2, 1), (50, 2, 1), (150, 2, 0), (150, 4, 1)]:
+        own = [f"own {n}" for n in range(size - 3)] + ["story\nend"] * 2 + [" story\n\nend"]
+        pages = ["menu\n" * (n < with_menu) + text for n, text in enumerate(own)]
+        rows += [(n, f"{size} {with_menu}", text) for n, text in enumerate(pages, len(rows))]
+        kept += own if goes else pages
+    cleaned = drop_boilerplate(frame(spark, rows, PAGES), "url", count_copies=count_copies)
+    assert rows_of(cleaned, "n", "text") == list(enumerate(kept))
+
+
 @pytest.mark.parametrize("count_copies", [True, False])
 def test_no_pages(spark, count_copies):
     assert drop_boilerplate(frame(spark, [], PAGES), "url", count_copies=count_copies).isEmpty()
