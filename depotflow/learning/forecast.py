@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.functions.months import month_number
 from depotflow.functions.numbers import at_least_zero, round_half_even, zero_if_null
 from depotflow.learning.regression import fit_linear
 from depotflow.operators.sales import with_month_numbers
-from depotflow.session import materialize
+from depotflow.session import materialize, tasks_for
 
 # Each look-back is a span of months, counted backwards from the month being predicted.
 _LOOK_BACKS = {
@@ -26,7 +27,9 @@ def forecast_demand(monthly: DataFrame) -> DataFrame:
     chain. It is fitted on every month before the latest, each seen from its own past. Only where
     no such month has a past is there nothing to fit, and the last month is carried forward.
     """
-    examples = materialize(_examples(monthly))
+    monthly = materialize(monthly.select("branch", "code", "month_start", "quantity"))
+    cores = monthly.sparkSession.sparkContext.defaultParallelism
+    examples = materialize(_examples(monthly, max(cores, tasks_for(_series_months(monthly)))))
     features = [name for name in examples.columns if name.startswith(("own_", "chain_"))]
     is_latest = F.col("is_latest")
     predicted = fit_linear(examples.where(~is_latest), features, "label", F.col("own_month"))
@@ -36,10 +39,20 @@ def forecast_demand(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _examples(monthly: DataFrame) -> DataFrame:
+def _series_months(monthly: DataFrame) -> int:
+    """How many rows there are once every series is filled from its first month to the latest."""
+    month = month_number("month_start")
+    lives = monthly.groupBy("branch", "code").agg(
+        F.min(month).alias("first"), F.max(month).alias("last")
+    )
+    return lives.agg(zero_if_null(F.count("*") * (F.max("last") + 1) - F.sum("first"))).first()[0]
+
+
+def _examples(monthly: DataFrame, tasks: int) -> DataFrame:
     """One row per series and month after its first, with features drawn from earlier months only.
 
-    A code has at most a row per branch and month, so one shuffle by code serves all steps. A
+    A code has at most a row per branch and month, so one shuffle by code serves all steps. Its
+    rows multiply and widen afterwards, which Spark cannot foresee, so it is given its `tasks`. A
     look-back that lies before the series began takes the mean of its life so far.
     """
     series = Window.partitionBy("branch", "code").orderBy("month")
@@ -55,7 +68,7 @@ def _examples(monthly: DataFrame) -> DataFrame:
     product = Window.partitionBy("code", "month")
     return (
         with_month_numbers(monthly, "quantity")
-        .repartition("code")
+        .repartition(tasks, "code")
         .withColumns({"sold_in": F.col("month"), "until": until})
         .withColumn("month", F.explode(F.sequence("sold_in", "until")))
         .withColumn("quantity", F.when(F.col("month") == F.col("sold_in"), F.col("quantity")))

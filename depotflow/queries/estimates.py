@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotflow.learning import classes, forecast, seasons, starter
 from depotflow.operators import sketches
 from depotflow.plans.replenishment import Replenishment
+from depotflow.session import sized_for
 
 
 def approx_products_sold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,9 @@ def approx_branch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's demand as predicted from earlier months, beside the form's average."""
-    return forecast.forecast_demand(Replenishment.open(spark, data_dir).monthly_sales)
+    flow = Replenishment.open(spark, data_dir)
+    with sized_for(spark, flow.sales.count()):
+        return forecast.forecast_demand(flow.monthly_sales)
 
 
 def starter_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
