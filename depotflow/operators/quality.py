@@ -10,6 +10,7 @@ from depotflow.operators.lookups import blocked_set, one_row_per_key
 from depotflow.operators.sales import SALE
 from depotflow.operators.sequences import number_rows
 from depotflow.operators.stock import in_chain, is_described
+from depotflow.session import materialize, sized_for
 from depotflow.sources.chain import Chain
 
 GRAND_TOTAL_LABEL = "Total"
@@ -119,6 +120,7 @@ def sales_quality(sales: DataFrame, report: DataFrame, chain: Chain) -> DataFram
 
     Rows are counted per day and code before the codes are looked up. A day's repeated rows are its
     rows less the sales first seen on it, so the copies of a sale are never brought together.
+    Nearly every row is a sale of its own, so the report is computed now, in tasks of bounded size.
     """
     loads = sales.withColumn("loaded_on", F.col("loaded_at").cast("date"))
     tests = {
@@ -148,8 +150,10 @@ def sales_quality(sales: DataFrame, report: DataFrame, chain: Chain) -> DataFram
         .groupBy("loaded_on")
         .agg(F.count("*").alias("new_sales"))
     )
-    return (
+    profile = (
         per_day.join(first_seen, "loaded_on", "left")
         .withColumn("repeated_rows", F.col("sale_rows") - zero_if_null("new_sales"))
         .drop("new_sales")
     )
+    with sized_for(sales.sparkSession, sales.count()):
+        return materialize(profile)

@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones. All sales here are made up for the tests."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from depotflow import Replenishment, session
 from depotflow.queries.catalog import QUERIES
+from tests.compare import STATEMENTS, assert_matches_sql
+from tests.plans import executed_nodes
 from tests.small_chain import LAYOUT, SHOP
 from tests.tables import write_tables
 
@@ -69,3 +72,11 @@ def test_forecast_tasks_allow_for_the_months_without_sales(coarse, tmp_path):
     series = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(series) == CODES
     assert max(series) * MONTHS < 2 * ROWS_PER_TASK
+
+
+def test_the_quality_report_groups_sales_in_bounded_tasks(coarse, year_dir, short_scans):
+    with executed_nodes(coarse) as nodes:
+        report = QUERIES["sales_quality_report"](coarse, year_dir)
+        assert_matches_sql(report, STATEMENTS["sales_quality_report"], year_dir)
+    by_sale = [re.search(r"hashpartitioning\(sold_at.*, (\d+)\)", n.description) for n in nodes]
+    assert {int(shuffle[1]) for shuffle in by_sale if shuffle} == {CODES * MONTHS // ROWS_PER_TASK}
