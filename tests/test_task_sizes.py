@@ -3,11 +3,14 @@
 import re
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow import Replenishment, session
+from depotflow import Replenishment, Store, session
+from depotflow.operators.sales import SALE
 from depotflow.queries.catalog import QUERIES
+from depotflow.streaming import backfill, sales
 from tests.compare import STATEMENTS, assert_matches_sql
 from tests.plans import executed_nodes
 from tests.small_chain import LAYOUT, SHOP
@@ -36,6 +39,7 @@ def year_dir(tmp_path_factory):
 def coarse(spark, monkeypatch):
     """A session that by itself would give a task half of the journal."""
     monkeypatch.setattr(session, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(backfill, "ROWS_PER_TASK", ROWS_PER_TASK)
     coarse = spark.newSession()
     coarse.conf.set(SCANS, "2")
     coarse.conf.set(SHUFFLES, "2")
@@ -80,3 +84,15 @@ def test_the_quality_report_groups_sales_in_bounded_tasks(coarse, year_dir, shor
         assert_matches_sql(report, STATEMENTS["sales_quality_report"], year_dir)
     by_sale = [re.search(r"hashpartitioning\(sold_at.*, (\d+)\)", n.description) for n in nodes]
     assert {int(shuffle[1]) for shuffle in by_sale if shuffle} == {CODES * MONTHS // ROWS_PER_TASK}
+
+
+def rows_per_file(folder):
+    return [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
+
+
+def test_distinct_sales_are_backfilled_in_bounded_tasks(coarse, year_dir, tmp_path):
+    store, journal = Store(coarse, str(tmp_path)), Replenishment.open(coarse, year_dir).sales
+    backfill.backfill_journal(journal, store, sales.distinct_sales_job, SALE)
+    assert max(rows_per_file(tmp_path / "distinct_sales")) <= ROWS_PER_TASK
+    distinct = store.table("distinct_sales").read()
+    assert_matches_sql(distinct, STATEMENTS["stream_distinct_sales"], year_dir)
